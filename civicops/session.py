@@ -47,16 +47,17 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Jobs write their intermediate and output tables under it. Raises when the
-    session has no such folder, because a machine-local default would not be
-    visible to other executors.
+    Jobs write their intermediate and output tables under it and cut lineage
+    with ``checkpoint()`` into it. When the session names no such folder, one is
+    placed under the session's warehouse folder (``spark.sql.warehouse.dir``),
+    which a cluster configures as shared storage, and registered as the
+    checkpoint folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job outputs")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_civicops_checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
