@@ -77,12 +77,14 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-POPULARITY = [F.col("like").desc(), F.col("comment_num").desc(), F.col("pv").desc(),
-              F.col("issue_time").desc_nulls_last(), F.col("post_id").asc()]
+def popularity() -> list[Column]:
+    """Likes, comments, views, issue time (newest, NULL last), then id."""
+    return [F.col("like").desc(), F.col("comment_num").desc(), F.col("pv").desc(),
+            F.col("issue_time").desc_nulls_last(), F.col("post_id").asc()]
 
 
 def top_posts(posts: DataFrame, k: int = 100, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    ranked = top_k(posts.where(is_issued(threshold)), POPULARITY, k)
+    ranked = top_k(posts.where(is_issued(threshold)), popularity(), k)
     return ranked.select(F.col("rank").cast("int"), "post_id", "like", "comment_num", "pv", "issue_time")
 
 
@@ -103,11 +105,12 @@ def paginate(df: DataFrame, order: list[Column], page: int, per_page: int,
         .withColumn("page_total", F.lit(page_total).cast("long"))
 
 
-NEWEST_FIRST = [F.col("issue_time").desc(), F.col("update_time").desc(), F.col("post_id").asc()]
+def newest_first() -> list[Column]:
+    return [F.col("issue_time").desc(), F.col("update_time").desc(), F.col("post_id").asc()]
 
 
 def post_page(posts: DataFrame, page: int = 3, per_page: int = 10, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    out = paginate(posts.where(is_issued(threshold)), NEWEST_FIRST, page, per_page)
+    out = paginate(posts.where(is_issued(threshold)), newest_first(), page, per_page)
     return out.select("position", "post_id", "issue_time", "data_total", "current_page", "page_total")
 
 
