@@ -10,15 +10,21 @@ last ``limit`` accepted times per key.
 
 from __future__ import annotations
 
+import sys
 from collections import deque
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+# Helpers in this module run inside Python workers; ship them by value so
+# executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def keep_last_n(df: DataFrame, key: str, order: Sequence[Column], n: int = 30, rank_col: str = "recency_rank") -> DataFrame:
     """The newest ``n`` rows per ``key`` with a 1-based rank (``order`` lists newest first)."""
