@@ -1,7 +1,10 @@
 """Moderation lifecycle predicates of posts, comments and accounts.
 
-A NULL in a tested field makes the test false. ``threshold`` is the audit score
-at or above which content counts as flagged (99 by default).
+A NULL in a tested field makes the test false: the predicates are written for
+``where`` and ``when``, where NULL already counts as false, and are left
+unwrapped so Parquet scans can take them as pushed filters. Use ``flag`` to
+turn one into a never-NULL boolean value. ``threshold`` is the audit score at
+or above which content counts as flagged (99 by default).
 """
 
 from __future__ import annotations
@@ -15,10 +18,15 @@ POST_STATUSES = ("is_issued", "not_audit", "unqualified", "draft", "no_issued",
 COMMENT_STATUSES = ("is_issued", "not_audit", "unqualified", "user_remove")
 
 
-def _f(expr: Column) -> Column:
+def flag(expr: Column) -> Column:
+    """A predicate as a boolean value, NULL read as false."""
     return F.coalesce(expr, F.lit(False))
 
 
+def _f(expr: Column) -> Column:
+    return expr
+
+
 def status_predicate(entity: str, status: str, threshold: int = DEFAULT_THRESHOLD) -> Column:
     """Predicate of one named status for ``post``, ``comment`` or ``user``."""
     issued, deleted = F.col("issued"), F.col("is_delete")
@@ -41,7 +49,7 @@ def status_predicate(entity: str, status: str, threshold: int = DEFAULT_THRESHOL
     if entity == "post":
         table = {
             "draft": (issued == 0) & (deleted == 0),
-            "no_issued": _f(issued == 0) | _f(deleted == 1) | _f((audited == 1) & (score >= threshold)),
+            "no_issued": (issued == 0) | (deleted == 1) | ((audited == 1) & (score >= threshold)),
             "recycle": deleted == 1,
             "user_remove": deleted.isin(2, 3),
         }

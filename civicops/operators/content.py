@@ -55,7 +55,7 @@ def visible_to(posts: DataFrame, viewer_id: str, is_admin: bool,
     if is_admin:
         kept = posts
     else:
-        kept = posts.where(is_issued(threshold) | (own & F.coalesce(F.col("is_delete") == 0, F.lit(False))))
+        kept = posts.where(is_issued(threshold) | ((F.col("user_id") == viewer_id) & (F.col("is_delete") == 0)))
     return kept.withColumn("own", own)
 
 
@@ -125,7 +125,7 @@ def unified_search(posts: DataFrame, accounts: DataFrame, pattern: str, per_page
                    threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Public posts and active accounts matching ``pattern``: a total and first page per entity."""
     p = keyword_search(posts, pattern, "is_issued", threshold)
-    a = accounts.where(F.coalesce(F.col("active") & ~F.col("is_delete"), F.lit(False))
+    a = accounts.where(F.col("active") & ~F.col("is_delete")
                        & keyword_match(pattern, ["username", "email", "custom_domain"]))
     return (first_page(p, "post", "post_id", [F.col("issue_time").desc(), F.col("post_id").asc()], per_page)
             .unionByName(first_page(a, "account", "user_id", [F.col("username").asc(), F.col("user_id").asc()],

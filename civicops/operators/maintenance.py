@@ -53,7 +53,7 @@ def retract_comments(comments: DataFrame, accounts: DataFrame, posts: DataFrame)
     Returns ``(next_comments, next_posts, report)``; the report has one row per
     post losing at least one counted (issued, live) comment.
     """
-    gone = accounts.where(F.coalesce(F.col("is_delete"), F.lit(False))).select("user_id")
+    gone = accounts.where(F.col("is_delete")).select("user_id")
     ids = comments.join(gone, "user_id", "left_semi").select("comment_id")
     direct = ids.select(F.col("comment_id").alias("_rid"), F.lit(True).alias("_r1"))
     own = ids.select(F.col("comment_id"), F.lit(True).alias("_r0"))
@@ -107,8 +107,8 @@ def cascade_purge(posts: DataFrame, comments: DataFrame, interactions: DataFrame
 def expire_rows(df: DataFrame, ts: str, ttl: dt.timedelta, as_of) -> tuple[DataFrame, DataFrame]:
     """Split into kept rows and rows strictly older than ``as_of - ttl`` (complementary filters)."""
     cutoff = instant_lit(parse_instant(as_of) - ttl)
-    expired = F.coalesce(F.col(ts) < cutoff, F.lit(False))
-    return df.where(~expired), df.where(expired)
+    t = F.col(ts)
+    return df.where((t >= cutoff) | t.isNull()), df.where(t < cutoff)
 
 
 def insert_unique(target: DataFrame, incoming: DataFrame, key_exprs: Sequence[tuple[str, Column]],

@@ -57,8 +57,7 @@ def post_daily_trend(posts: DataFrame, as_of, days: int = 7, threshold: int = DE
     start = day_start_before(as_of, days)
     start_ts = instant_lit(start)
     day = utc_date("update_time")
-    qualifies = F.coalesce(F.col("issue_time") >= start_ts, F.lit(False)) | \
-        F.coalesce(F.col("update_time") >= start_ts, F.lit(False))
+    qualifies = (F.col("issue_time") >= start_ts) | (F.col("update_time") >= start_ts)
     series = (F.when((F.col("issued") == 0) & (F.col("is_delete") == 0), "draft")
               .when(F.col("is_delete") == 1, "recycle")
               .when((F.col("issued") == 1) & (F.col("is_delete") == 0) & (F.col("audit_score") < threshold), "normal"))

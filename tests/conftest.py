@@ -41,4 +41,5 @@ def spark():
 
 @pytest.fixture()
 def scratch_dir(tmp_path) -> str:
-    return str(tmp_path)
+    """A folder path that does not exist yet, inside this test's own temporary folder."""
+    return str(tmp_path / "out")
