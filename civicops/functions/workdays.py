@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from civicops.operators.joins import broadcast_if_small
 
 SQL_FUNCTION_NAME = "workdays_between"
 
@@ -59,50 +58,56 @@ def register_sql_workdays(spark: SparkSession, name: str = SQL_FUNCTION_NAME) ->
     return name
 
 
-def days_off_calendar(days_off: DataFrame, first: Column | None = None, last: Column | None = None,
-                      extra_days: DataFrame | None = None, day_col: str = "day") -> DataFrame:
-    """Dense calendar ``(day, off_upto)`` where ``off_upto`` counts listed days off up to ``day``.
+def days_off_calendar(days_off: DataFrame, lo, hi, day_col: str = "day") -> DataFrame:
+    """Dense calendar ``(day, off_upto)`` over ``[lo - 1, hi]``; ``off_upto`` counts days off up to ``day``.
 
-    The calendar spans every listed day off and every date in ``extra_days``
-    (one column ``day``), one day earlier included, so lookups of those dates
-    always hit. Its size is bounded by the date span, not by the row volume.
+    One row per date of the covered span, so its size is set by the calendar,
+    not by the data it is applied to.
     """
     listed = (days_off.select(F.col(day_col).alias("day")).where(F.col("day").isNotNull())
               .distinct().withColumn("is_off", F.lit(1)))
-    days = listed.select("day")
-    if extra_days is not None:
-        days = days.unionByName(extra_days.select("day").where(F.col("day").isNotNull()))
-    span = days.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    dense = span.select(F.explode(F.sequence(F.date_sub("lo", 1), F.col("hi"))).alias("day"))
+    spark = days_off.sparkSession
+    dense = spark.range(1).select(F.explode(F.sequence(F.date_sub(F.lit(lo), 1), F.lit(hi))).alias("day"))
     marked = dense.join(listed, "day", "left")
-    # One row per date of the span: a single ordered window over it is small.
+    # A few hundred rows per covered year: one ordered window over them is small.
     w = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return marked.select("day", F.sum(F.coalesce("is_off", F.lit(0))).over(w).cast("int").alias("off_upto"))
 
 
 def calendar_workdays(df: DataFrame, start_day: str, end_day: str, days_off: DataFrame,
-                      out: str = "workdays", max_calendar_rows: int = 2_000_000) -> DataFrame:
+                      out: str = "workdays", max_broadcast_days: int = 2_000_000) -> DataFrame:
     """Add ``out``: dates from ``start_day`` to ``end_day`` inclusive that are not days off.
 
     An unlisted weekend day counts as working, dates outside the calendar's
     coverage count as working, a reversed range gives 0 and a NULL end gives
     NULL. The count is ``len - (off(end) - off(start - 1))``: two equi-joins to
-    a running count of days off, never a per-day expansion of the input. The
-    calendar is broadcast after its row count is checked.
+    a running count of days off, never a per-day expansion of the input. Dates
+    are clamped into the calendar's span, whose bounds are two scalars read from
+    the days-off table; the calendar's row count follows from them, so it is
+    broadcast without a counting pass when it is small enough.
     """
-    keyed = df.withColumn("_wd_s", F.col(start_day)).withColumn("_wd_e", F.col(end_day))
-    dates = (keyed.select(F.col("_wd_s").alias("day"))
-             .unionByName(keyed.select(F.col("_wd_e").alias("day"))))
-    bounds = dates.agg(F.min("day").alias("day")).unionByName(dates.agg(F.max("day").alias("day")))
-    cal = broadcast_if_small(days_off_calendar(days_off, extra_days=bounds), max_calendar_rows)
-    at_end = cal.select(F.col("day").alias("_wd_e"), F.col("off_upto").alias("_wd_off_e"))
-    before_start = cal.select(F.date_add("day", 1).alias("_wd_s"), F.col("off_upto").alias("_wd_off_s"))
-    joined = keyed.join(at_end, "_wd_e", "left").join(before_start, "_wd_s", "left")
-    length = F.datediff("_wd_e", "_wd_s") + 1
-    count = F.when(F.col("_wd_e") < F.col("_wd_s"), F.lit(0)).otherwise(
-        length - (F.col("_wd_off_e") - F.col("_wd_off_s")))
-    return (joined.withColumn(out, count.cast("int"))
-            .drop("_wd_s", "_wd_e", "_wd_off_e", "_wd_off_s"))
+    bounds = days_off.agg(F.min("day").alias("lo"), F.max("day").alias("hi")).first()
+    lo, hi = bounds["lo"], bounds["hi"]
+    if lo is None:
+        length = F.datediff(F.col(end_day), F.col(start_day)) + 1
+        return df.withColumn(out, F.when(F.col(end_day) < F.col(start_day), F.lit(0)).otherwise(length).cast("int"))
+    cal = days_off_calendar(days_off, lo, hi)
+    if (hi - lo).days + 2 <= max_broadcast_days:
+        cal = F.broadcast(cal)
+    first, last = F.date_sub(F.lit(lo), 1), F.lit(hi)
+
+    def clamp(c: Column) -> Column:
+        return F.least(F.greatest(c, first), last)
+
+    keyed = (df.withColumn("_wd_ke", clamp(F.col(end_day)))
+             .withColumn("_wd_ks", clamp(F.date_sub(F.col(start_day), 1))))
+    at_end = cal.select(F.col("day").alias("_wd_ke"), F.col("off_upto").alias("_wd_off_e"))
+    before_start = cal.select(F.col("day").alias("_wd_ks"), F.col("off_upto").alias("_wd_off_s"))
+    joined = keyed.join(at_end, "_wd_ke", "left").join(before_start, "_wd_ks", "left")
+    s, e = F.col(start_day), F.col(end_day)
+    length = F.datediff(e, s) + 1
+    count = F.when(e < s, F.lit(0)).otherwise(length - (F.col("_wd_off_e") - F.col("_wd_off_s")))
+    return joined.withColumn(out, count.cast("int")).drop("_wd_ke", "_wd_ks", "_wd_off_e", "_wd_off_s")
 
 
 def date_spine(df: DataFrame, start_day: str, end_day: str, out: str = "day") -> DataFrame:

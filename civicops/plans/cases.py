@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicops.operators import cases as C
-from civicops.session import ensure_utc, run_dir
+from civicops.session import ensure_utc, run_dir, shared_dir
 from civicops.sources.tables import read_table
 from civicops.functions.workdays import register_sql_workdays
 from civicops.functions.times import instant_lit
@@ -168,26 +170,33 @@ def report_frames(applications: DataFrame, cases: DataFrame, ratings: DataFrame)
     }
 
 
-def run_case_reports(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+def run_case_reports(spark: SparkSession, base: str, out_dir: str, parallel: int = 4) -> DataFrame:
     """The whole case-report run, writing into ``out_dir``.
 
     Reads the case tables with declared schemas, writes the joined case table
     (``out_dir/case_join``), then overwrites one table per report
-    (``out_dir/<report>``), each read from the written join so the join runs
-    once. Returns ``(report, row_count)`` counted from the written tables. A
-    rerun replaces every table.
+    (``out_dir/<report>``). Every report reads the written join, and the current
+    applications are checkpointed once, so neither is recomputed per report.
+    Reports are written by ``parallel`` concurrent jobs. Returns
+    ``(report, row_count)`` counted from the written tables; a rerun replaces
+    every table.
     """
     ensure_utc(spark)
+    shared_dir(spark)
     apply, accept, transact = _tables(spark, base)
     ratings = read_table(spark, base, "case_rating")
     C.case_join(apply, accept, transact).write.mode("overwrite").parquet(f"{out_dir}/case_join")
     cases = spark.read.parquet(f"{out_dir}/case_join")
-    apps = C.latest_applications(apply)
-    counts = []
-    for name, frame in report_frames(apps, cases, ratings).items():
-        frame.write.mode("overwrite").parquet(f"{out_dir}/{name}")
-        counts.append(spark.read.parquet(f"{out_dir}/{name}")
-                      .agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("report"), "row_count"))
+    apps = C.latest_applications(apply).checkpoint()
+    frames = report_frames(apps, cases, ratings)
+
+    def write(name: str) -> None:
+        frames[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, frames))
+    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("report"), "row_count") for name in frames]
     result = counts[0]
     for frame in counts[1:]:
         result = result.unionByName(frame)
