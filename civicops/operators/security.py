@@ -85,27 +85,39 @@ def _decide(batches: Iterator[pd.DataFrame], key: str, seconds: float, limit: in
     window = seconds * 1_000_000
     for pdf in batches:
         out = []
-        for k, t in zip(pdf[key].tolist(), pdf["_t"].tolist()):
-            if k != current:
-                current, accepted = k, deque()
+        for k, seg, t in zip(pdf[key].tolist(), pdf["_seg"].tolist(), pdf["_t"].tolist()):
+            if (k, seg) != current:
+                current, accepted = (k, seg), deque()
             while accepted and accepted[0] <= t - window:
                 accepted.popleft()
             ok = len(accepted) < limit
             if ok:
                 accepted.append(t)
             out.append(ok)
-        yield pdf.drop(columns=["_t"]).assign(accepted=out)
+        yield pdf.drop(columns=["_t", "_b", "_seg"]).assign(accepted=out)
 
 
 def rate_limit(events: DataFrame, key: str, ts: str, tie: str, seconds: float = 30, limit: int = 3) -> DataFrame:
     """Add ``accepted``: fewer than ``limit`` accepted events of the key lie in ``(t - seconds, t]``.
 
-    Refused events never count. Rows are hash-partitioned by key and sorted by
-    key, time and tie-breaker, then streamed through an Arrow-batched function
-    whose only state is the current key's last ``limit`` accepted times, so
-    memory stays bounded however many events a key has.
+    Refused events never count, so decisions are sequential within a key. They
+    are independent across idle gaps, though: time is cut into buckets of
+    ``seconds``, and after a bucket with no events of the key no earlier
+    acceptance can count. Runs of consecutive non-empty buckets (found on the
+    small distinct ``(key, bucket)`` table) become segments; segments are
+    hash-partitioned, sorted and streamed through an Arrow-batched function
+    whose only state is the segment's last ``limit`` accepted times. A busy key
+    is thus spread over many tasks wherever it pauses, and memory stays bounded.
     """
-    staged = events.where(F.col(key).isNotNull()).withColumn("_t", F.unix_micros(F.col(ts)))
-    ordered = staged.repartition(key).sortWithinPartitions(key, "_t", tie)
+    width = int(seconds * 1_000_000)
+    staged = (events.where(F.col(key).isNotNull()).withColumn("_t", F.unix_micros(F.col(ts)))
+              .withColumn("_b", F.floor(F.col("_t") / F.lit(width))))
+    buckets = staged.select(key, "_b").distinct()
+    step = F.when(F.col("_b") - F.lag("_b").over(Window.partitionBy(key).orderBy("_b")) == 1, 0).otherwise(1)
+    runs = buckets.withColumn("_start", step).withColumn(
+        "_seg", F.sum("_start").over(Window.partitionBy(key).orderBy("_b"))).drop("_start")
+    tagged = staged.join(runs, [key, "_b"])
+    ordered = tagged.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t", tie)
     schema = T.StructType(events.schema.fields + [T.StructField("accepted", T.BooleanType())])
-    return ordered.mapInPandas(lambda it: _decide(it, key, seconds, limit), schema)
+    return ordered.select(*events.columns, "_t", "_b", "_seg").mapInPandas(
+        lambda it: _decide(it, key, seconds, limit), schema)
