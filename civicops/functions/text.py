@@ -45,3 +45,13 @@ def mask_phone(c: Column) -> Column:
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(F.length(c) < 7, F.lit("****"))
             .otherwise(F.concat(F.substring(c, 1, 3), F.lit("****"), F.substring(c, -4, 4))))
+
+
+def url_host(c: Column) -> Column:
+    """Full host name of a URL, lower-cased; NULL when the URL has no parsable host."""
+    return F.lower(F.try_parse_url(c, F.lit("HOST")))
+
+
+def url_path(c: Column) -> Column:
+    """Path of a URL without the query."""
+    return F.try_parse_url(c, F.lit("PATH"))

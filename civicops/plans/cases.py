@@ -275,3 +275,6 @@ SELECT c.deptname, count(DISTINCT c.projid) AS cases, avg(t.actual_days) AS avg_
  CASE WHEN coalesce(max(r.ratings), 0) > 0 THEN max(r.sat)::DOUBLE / max(r.ratings) END AS satisfied_share
 FROM c JOIN t USING (projid) LEFT JOIN r ON r.deptname = c.deptname
 WHERE c.deptname IS NOT NULL GROUP BY c.deptname"""
+CASE_JOIN_SQL = JOINED_CASES_SQL
+CASE_SPLIT_BY_TYPE_SQL = f"""SELECT projid, trim(infotype) AS type_key, infotype, deptname, servicename, accept_time,
+ transact_time, promisevalue FROM ({JOINED_CASES_SQL}) WHERE trim(infotype) IN ('即办件', '承诺件')"""

@@ -114,9 +114,12 @@ def account_validation_quarantine(spark: SparkSession, base: str, out_dir: str |
     """Split accounts into valid and quarantined tables (with the first failed rule)."""
     checked = formats.validate(_t(spark, base, "accounts"), formats.account_rules())
     out = out_dir or run_dir(spark, "account_validation_quarantine")
-    checked.write.mode("errorifexists").partitionBy("valid").parquet(out)
-    back = spark.read.parquet(out)
-    return back.select("user_id", "valid", "reason")
+    checked.where("valid").drop("valid", "reason").write.mode("errorifexists").parquet(f"{out}/valid")
+    checked.where("NOT valid").drop("valid").write.mode("errorifexists").parquet(f"{out}/quarantine")
+    good = spark.read.parquet(f"{out}/valid").select("user_id", F.lit(True).alias("valid"),
+                                                       F.lit(None).cast("string").alias("reason"))
+    bad = spark.read.parquet(f"{out}/quarantine").select("user_id", F.lit(False).alias("valid"), "reason")
+    return good.unionByName(bad)
 
 
 def account_format_audit(spark: SparkSession, base: str) -> DataFrame:
@@ -235,3 +238,49 @@ BROADCAST_AUDIENCE_SQL = """SELECT user_id, 'email' AS channel, email AS address
  WHERE active AND NOT is_delete AND email IS NOT NULL AND regexp_replace(email, '\\s', '', 'g') <> ''
 UNION ALL SELECT user_id, 'sms', mphone_num FROM accounts
  WHERE active AND NOT is_delete AND mphone_num IS NOT NULL AND regexp_replace(mphone_num, '\\s', '', 'g') <> ''"""
+_VIEWER = """(SELECT p.user_id FROM posts p WHERE p.user_id IN (SELECT user_id FROM accounts)
+ GROUP BY p.user_id ORDER BY count(*) DESC, p.user_id LIMIT 1)"""
+_VIEWER_IS_ADMIN = f"""(SELECT count(*) > 0 FROM accounts WHERE user_id = {_VIEWER} AND role_id IN ('r_admin', 'r_root'))"""
+_VISIBLE = f"""SELECT post_id, user_id, coalesce(user_id = {_VIEWER}, false) AS own FROM posts
+WHERE {_VIEWER_IS_ADMIN} OR coalesce({_ISSUED}, false) OR coalesce(user_id = {_VIEWER} AND is_delete = 0, false)"""
+POST_VISIBLE_TO_VIEWER_SQL = f"SELECT post_id, own FROM ({_VISIBLE})"
+POST_VIEWER_FLAGS_SQL = f"""WITH vis AS ({_VISIBLE}),
+liked AS (SELECT target_id FROM interactions WHERE action = 'like' AND target_type = 'post' AND user_id = {_VIEWER}
+ GROUP BY target_id HAVING count(DISTINCT event_id) % 2 = 1),
+e AS (SELECT follower_id, followee_id FROM (
+ SELECT user_id AS follower_id, target_id AS followee_id, action,
+   row_number() OVER (PARTITION BY user_id, target_id ORDER BY event_time DESC, event_id DESC) AS rn
+ FROM interactions WHERE action IN ('follow', 'unfollow') AND target_type = 'user' AND user_id IS NOT NULL
+   AND user_id <> target_id AND user_id IN (SELECT user_id FROM accounts) AND target_id IN (SELECT user_id FROM accounts))
+ WHERE rn = 1 AND action = 'follow')
+SELECT post_id, post_id IN (SELECT target_id FROM liked) AS liked,
+ EXISTS (SELECT 1 FROM e WHERE e.follower_id = {_VIEWER} AND e.followee_id = vis.user_id) AS following_author
+FROM vis"""
+_LANTERN = "'lantern'"
+UNIFIED_SEARCH_SQL = f"""WITH p AS (SELECT post_id, row_number() OVER (ORDER BY issue_time DESC, post_id) AS position,
+   count(*) OVER () AS total FROM posts WHERE coalesce({_ISSUED}, false) AND (
+   coalesce(regexp_matches(title, {_LANTERN}, 'i'), false) OR coalesce(regexp_matches(content, {_LANTERN}, 'i'), false)
+   OR coalesce(regexp_matches(category, {_LANTERN}, 'i'), false)
+   OR coalesce(len(list_filter(tags, lambda t: regexp_matches(t, {_LANTERN}, 'i'))) > 0, false))),
+a AS (SELECT user_id, row_number() OVER (ORDER BY username, user_id) AS position, count(*) OVER () AS total
+  FROM accounts WHERE active AND NOT is_delete AND (coalesce(regexp_matches(username, {_LANTERN}, 'i'), false)
+   OR coalesce(regexp_matches(email, {_LANTERN}, 'i'), false) OR coalesce(regexp_matches(custom_domain, {_LANTERN}, 'i'), false)))
+SELECT 'post' AS entity, CAST(position AS INT) AS position, post_id AS item_id, total FROM p WHERE position <= 10
+UNION ALL SELECT 'account', CAST(position AS INT), user_id, total FROM a WHERE position <= 10"""
+COMMENT_NOTIFICATIONS_SQL = f"""WITH acc AS (SELECT c.comment_id, c.user_id, c.reply_user_id, p.user_id AS owner
+  FROM comments c LEFT JOIN posts p ON p.post_id = c.target_id
+  WHERE c.issued = 1 AND c.is_delete = 0 AND c.audit_score < 99),
+cand AS (SELECT comment_id, user_id, reply_user_id AS r, 'reply' AS kind FROM acc
+  WHERE reply_user_id IS NOT NULL AND regexp_replace(reply_user_id, '\\s', '', 'g') <> ''
+  UNION ALL SELECT comment_id, user_id, owner, 'comment' FROM acc WHERE owner IS NOT NULL)
+SELECT comment_id, r AS recipient_id, max(kind) AS kind FROM cand WHERE r <> user_id GROUP BY 1, 2
+UNION ALL SELECT comment_id, user_id, 'rejected' FROM comments
+ WHERE issued = 1 AND is_delete = 0 AND audited = 1 AND audit_score >= 99 AND user_id IS NOT NULL"""
+ACCOUNT_VALIDATION_QUARANTINE_SQL = r"""SELECT user_id, reason IS NULL AS valid, reason FROM (SELECT user_id, CASE
+ WHEN username IS NULL OR regexp_replace(username, '^\s+|\s+$', '', 'g') = '' THEN 'username_required'
+ WHEN length(regexp_replace(username, '^\s+|\s+$', '', 'g')) > 30 THEN 'username_length'
+ WHEN email IS NULL OR regexp_replace(email, '^\s+|\s+$', '', 'g') = '' THEN 'email_required'
+ WHEN NOT regexp_matches(email, '^[A-Za-z0-9_.\-]+@[A-Za-z0-9\-]+(\.[A-Za-z0-9\-]+)+$') THEN 'email_format'
+ WHEN mphone_num IS NOT NULL AND NOT regexp_matches(mphone_num, '^[0-9]{11}$') THEN 'phone_format'
+ WHEN role_id IS NULL OR role_id NOT IN ('r_member', 'r_author', 'r_editor', 'r_admin', 'r_root', 'r_guest') THEN 'role_unknown'
+ END AS reason FROM accounts)"""

@@ -17,7 +17,10 @@ T0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 
 @pytest.mark.parametrize("name,sql", [("login_history_last_n", P.LOGIN_HISTORY_LAST_N_SQL),
                                       ("login_failure_streak", P.LOGIN_FAILURE_STREAK_SQL),
-                                      ("request_url_hosts", P.REQUEST_URL_HOSTS_SQL)])
+                                      ("request_url_hosts", P.REQUEST_URL_HOSTS_SQL),
+                                      ("login_region_anomaly", P.LOGIN_REGION_ANOMALY_SQL),
+                                      ("web_log_ingest", P.WEB_LOG_INGEST_SQL),
+                                      ("request_rate_levels", P.REQUEST_RATE_LEVELS_SQL)])
 def test_matches_reference_sql(spark, sf001, name, sql):
     assert_same(getattr(P, name)(spark, sf001), sf001, sql)
 
