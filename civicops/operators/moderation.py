@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from civicops.functions.status import DEFAULT_THRESHOLD
 from civicops.operators.joins import broadcast_if_small
+from civicops.session import shared_dir
 
 # Scorer helpers run inside Python workers; ship them by value so executors
 # do not need this package installed.
@@ -98,9 +99,11 @@ def train_naive_bayes(docs: DataFrame, text_col: str, label_col: str, alpha: flo
     ``llr`` is the log-likelihood ratio of a token for the positive class with
     add-``alpha`` smoothing. Counting is one aggregate over exploded tokens.
     """
+    shared_dir(docs.sparkSession)  # checkpoints below need the shared folder
     exploded = docs.select(F.col(label_col).cast("int").alias("y"), F.explode(tokens(F.col(text_col))).alias("token"))
     counts = exploded.groupBy("token").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
-    counts = counts.where(F.col("pos") + F.col("neg") >= min_count)
+    # Checkpointed once: the totals, the weights and the broadcast check all read it.
+    counts = counts.where(F.col("pos") + F.col("neg") >= min_count).checkpoint()
     totals = counts.agg(F.sum("pos").alias("tp"), F.sum("neg").alias("tn"), F.count(F.lit(1)).alias("v"))
     classes = docs.agg(F.count_if(F.col(label_col).cast("int") == 1).alias("dp"),
                        F.count_if(F.col(label_col).cast("int") == 0).alias("dn"))
@@ -120,7 +123,8 @@ def apply_naive_bayes(items: DataFrame, id_cols: Sequence[str], text_col: str, w
     """Score items: ``score`` is the positive-class probability scaled to 0-100.
 
     Token weights are broadcast when the vocabulary's measured size allows,
-    which also keeps very common tokens from forming a skewed join key.
+    which also keeps very common tokens from forming a skewed join key; beyond
+    that, adaptive execution splits the skewed token partitions.
     """
     w = broadcast_if_small(weights, max_vocab_broadcast)
     toks = items.select(*id_cols, F.explode(tokens(F.col(text_col))).alias("token"))

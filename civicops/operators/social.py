@@ -156,7 +156,8 @@ def reply_tree(spark: SparkSession, comments: DataFrame, threshold: int = DEFAUL
     visible = comments.where(status_predicate("comment", "is_issued", threshold)).select(
         "comment_id", "target_id", "reply_id", "issue_time")
     roots = visible.where(is_blank(F.col("reply_id")))
-    children = visible.where(~is_blank(F.col("reply_id")))
+    # Read once into the checkpoint folder: every level joins against these replies.
+    children = visible.where(~is_blank(F.col("reply_id"))).select("comment_id", "target_id", "reply_id").checkpoint()
     level = roots.select("target_id", "comment_id", F.col("comment_id").alias("root_id"),
                          F.lit(0).alias("depth"), F.array("comment_id").alias("path"))
     levels = [level]
