@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from civicops.functions.text import strip_ws
 from civicops.functions.times import utc_date
@@ -168,6 +169,30 @@ def open_days(cases: DataFrame) -> DataFrame:
     return cases.select("projid", F.explode(F.when(e >= s, F.sequence(s, e))).alias("day"), "deptname")
 
 
+def daily_backlog(cases: DataFrame) -> DataFrame:
+    """Open cases per department and UTC date, from the first acceptance to the last completion date.
+
+    Same count as grouping ``open_days`` by department and day, but no case is
+    expanded into days: each case adds +1 on its acceptance date and -1 on the
+    day after its completion, the changes are summed per (department, date),
+    and a running sum over each department's change dates gives the backlog.
+    Dates between change dates carry the previous value, so a date spine per
+    department (bounded by its date span) fills them in.
+    """
+    s, e = utc_date("accept_time"), utc_date("transact_time")
+    valid = cases.where(e >= s)
+    changes = (valid.select("deptname", s.alias("day"), F.lit(1).alias("delta"))
+               .unionByName(valid.select("deptname", F.date_add(e, 1).alias("day"), F.lit(-1).alias("delta"))))
+    per_day = changes.groupBy("deptname", "day").agg(F.sum("delta").alias("delta"))
+    running = per_day.withColumn("open_cases", F.sum("delta").over(
+        Window.partitionBy("deptname").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    nxt = F.lead("day").over(Window.partitionBy("deptname").orderBy("day"))
+    spans = running.withColumn("_next", nxt).where(F.col("_next").isNotNull() & (F.col("open_cases") > 0))
+    filled = spans.select("deptname", F.explode(F.sequence(F.col("day"), F.date_sub("_next", 1))).alias("day"),
+                          "open_cases")
+    return filled.select("deptname", "day", F.col("open_cases").cast("long").alias("open_cases"))
+
+
 def calendar_turnaround(cases: DataFrame, days_off: DataFrame) -> DataFrame:
     """Working days per case by a calendar of days off."""
     dated = cases.select("projid", utc_date("accept_time").alias("accept_day"),

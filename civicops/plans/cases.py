@@ -108,6 +108,11 @@ def case_open_days(spark: SparkSession, base: str) -> DataFrame:
     return C.open_days(load_cases(spark, base))
 
 
+def case_daily_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Open cases per department and day (a case is open from acceptance to completion date)."""
+    return C.daily_backlog(load_cases(spark, base))
+
+
 def case_calendar_workdays(spark: SparkSession, base: str) -> DataFrame:
     return C.calendar_turnaround(load_cases(spark, base), read_table(spark, base, "days_off"))
 
@@ -278,3 +283,4 @@ WHERE c.deptname IS NOT NULL GROUP BY c.deptname"""
 CASE_JOIN_SQL = JOINED_CASES_SQL
 CASE_SPLIT_BY_TYPE_SQL = f"""SELECT projid, trim(infotype) AS type_key, infotype, deptname, servicename, accept_time,
  transact_time, promisevalue FROM ({JOINED_CASES_SQL}) WHERE trim(infotype) IN ('即办件', '承诺件')"""
+CASE_DAILY_BACKLOG_SQL = f"""SELECT deptname, day, count(*) AS open_cases FROM ({CASE_OPEN_DAYS_SQL}) GROUP BY deptname, day"""

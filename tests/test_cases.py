@@ -22,7 +22,7 @@ ORACLES = [
     ("case_department_totals", P.CASE_DEPARTMENT_TOTALS_SQL), ("case_service_catalog", P.CASE_SERVICE_CATALOG_SQL),
     ("case_rating_breakdown", P.CASE_RATING_BREAKDOWN_SQL), ("case_outcome_breakdown", P.CASE_OUTCOME_BREAKDOWN_SQL),
     ("case_sla_breach", P.CASE_SLA_BREACH_SQL), ("department_scorecard", P.DEPARTMENT_SCORECARD_SQL),
-    ("case_join", P.CASE_JOIN_SQL), ("case_split_by_type", P.CASE_SPLIT_BY_TYPE_SQL),
+    ("case_daily_backlog", P.CASE_DAILY_BACKLOG_SQL), ("case_join", P.CASE_JOIN_SQL), ("case_split_by_type", P.CASE_SPLIT_BY_TYPE_SQL),
 ]
 
 
