@@ -33,20 +33,35 @@ def keep_last_n(df: DataFrame, key: str, order: Sequence[Column], n: int = 30, r
 
 
 def failure_streak(attempts: DataFrame, key: str = "user_id", ts: str = "time", tie: str = "login_id",
-                   ok: str = "success", limit: int = 5) -> DataFrame:
+                   ok: str = "success", limit: int = 5, chunk_seconds: int = 86_400) -> DataFrame:
     """``streak_before``: failures since the key's latest earlier success; ``challenged`` at ``limit``.
 
-    Two running sums over one sort: failures before each row, and the failure
-    count as of the latest earlier success.
+    With ``F`` the running count of earlier failures, the streak is ``F`` minus
+    ``F`` at the latest earlier success. Both are prefix scans of associative
+    operations (sum and max), so they are computed in chunks: a scan inside each
+    (key, time chunk) in parallel, then a scan over the per-chunk totals, which
+    are few, supplies each chunk's offsets. A key with a third of all rows is
+    thereby spread over its chunks instead of one task.
     """
-    w = Window.partitionBy(key).orderBy(ts, tie)
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    failed = F.when(F.col(ok), 0).otherwise(1)
-    step = (attempts.withColumn("_fail_before", F.coalesce(F.sum(failed).over(before), F.lit(0)))
-            .withColumn("_mark", F.when(F.col(ok), F.col("_fail_before"))))
-    streak = F.col("_fail_before") - F.coalesce(F.max("_mark").over(before), F.lit(0))
-    return (step.withColumn("streak_before", streak.cast("int"))
-            .withColumn("challenged", F.col("streak_before") >= limit).drop("_fail_before", "_mark"))
+    width = chunk_seconds * 1_000_000
+    fail = F.when(F.col(ok), 0).otherwise(1)
+    staged = (attempts.withColumn("_c", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
+              .withColumn("_f", fail))
+    before = Window.partitionBy(key, "_c").orderBy(ts, tie).rowsBetween(Window.unboundedPreceding, -1)
+    local = (staged.withColumn("_lf", F.coalesce(F.sum("_f").over(before), F.lit(0)))
+             .withColumn("_lm", F.max(F.when(F.col(ok), F.col("_lf"))).over(before)))
+    succ_at = F.when(F.col(ok), F.col("_lf"))
+    chunks = local.groupBy(key, "_c").agg(F.sum("_f").alias("_tot"), F.max(succ_at).alias("_succ"))
+    earlier = Window.partitionBy(key).orderBy("_c").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (chunks.withColumn("_off", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)))
+              .withColumn("_prev", F.max(F.col("_off") + F.col("_succ")).over(earlier))
+              .select(F.col(key).alias("_k"), F.col("_c").alias("_kc"), "_off", "_prev"))
+    joined = local.join(chunks, F.col(key).eqNullSafe(F.col("_k")) & (F.col("_c") == F.col("_kc")))
+    last_success = F.greatest(F.col("_prev"), F.col("_off") + F.col("_lm"))
+    streak = F.col("_off") + F.col("_lf") - F.coalesce(last_success, F.lit(0))
+    return (joined.withColumn("streak_before", streak.cast("int"))
+            .withColumn("challenged", F.col("streak_before") >= limit)
+            .drop("_c", "_f", "_lf", "_lm", "_k", "_kc", "_off", "_prev"))
 
 
 def region_anomaly(logins: DataFrame, key: str = "user_id", ts: str = "time", tie: str = "login_id",

@@ -53,9 +53,11 @@ def test_rate_limit_matches_brute_force(spark, sf001):
     assert {r["comment_id"]: r["accepted"] for r in got.collect()} == expect
 
 
-def test_failure_streak_brute_force(spark, sf001):
+@pytest.mark.parametrize("chunk_seconds", [60, 86_400, 10 ** 9])
+def test_failure_streak_brute_force(spark, sf001, chunk_seconds):
     logs = spark.read.parquet(f"{sf001}/login_log.parquet")
-    got = {r["login_id"]: r["streak_before"] for r in X.failure_streak(logs, limit=2).collect()}
+    got = {r["login_id"]: r["streak_before"] for r in
+           X.failure_streak(logs, limit=2, chunk_seconds=chunk_seconds).collect()}
     per_user = defaultdict(list)
     for r in logs.collect():
         per_user[r["user_id"]].append((r["time"], r["login_id"], r["success"]))
