@@ -84,14 +84,26 @@ def region_anomaly(logins: DataFrame, key: str = "user_id", ts: str = "time", ti
 
 
 def call_frequency(calls: DataFrame, keys: Sequence[str], ts: str, seconds: int = 60, soft: int = 1,
-                   hard: int = 15) -> DataFrame:
-    """Calls with the same keys in the closed interval ``[t - seconds, t]`` and the resulting level."""
+                   hard: int = 15, chunk_seconds: int = 3_600) -> DataFrame:
+    """Calls with the same keys in the closed interval ``[t - seconds, t]`` and the resulting level.
+
+    Time is cut into chunks at least ``seconds`` wide and the window runs per
+    (keys, chunk), so a busy caller spreads over its chunks. Calls in the last
+    ``seconds`` of a chunk are copied into the next chunk as context rows: they
+    are counted there but not returned, which keeps every count exact.
+    """
+    width = max(seconds, chunk_seconds) * 1_000_000
+    span = seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
-    w = Window.partitionBy(*keys).orderBy(micros).rangeBetween(-seconds * 1_000_000, 0)
-    calls_n = F.count(F.lit(1)).over(w)
+    chunk = F.floor(micros / F.lit(width))
+    own = calls.withColumn("_c", chunk).withColumn("_own", F.lit(True))
+    context = (calls.where(micros >= (chunk + 1) * F.lit(width) - F.lit(span))
+               .withColumn("_c", chunk + 1).withColumn("_own", F.lit(False)))
+    w = Window.partitionBy(*keys, "_c").orderBy(micros).rangeBetween(-span, 0)
+    counted = own.unionByName(context).withColumn("calls", F.count(F.lit(1)).over(w)).where("_own")
     level = (F.when(F.col("calls") > hard, "block").when(F.col("calls") > soft + 1, "verify")
              .when(F.col("calls") > soft, "challenge").otherwise("allow"))
-    return calls.withColumn("calls", calls_n).withColumn("level", level)
+    return counted.withColumn("level", level).drop("_c", "_own")
 
 
 def _decide(batches: Iterator[pd.DataFrame], key: str, seconds: float, limit: int) -> Iterator[pd.DataFrame]:

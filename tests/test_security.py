@@ -136,3 +136,15 @@ def test_latency_quantiles_rank_bound(spark, sf001):
             last = n - vals[::-1].index(q[path][col])
             target = math.ceil(p * n)
             assert min(abs(rank - target), abs(last - target)) <= 0.01 * n or rank <= target <= last
+
+
+def test_call_frequency_chunks_do_not_change_counts(spark, sf001):
+    reqs = (P.web_log_ingest(spark, sf001).where("request_id IS NOT NULL AND st_time IS NOT NULL")
+            .withColumn("path", F.try_parse_url(F.col("url"), F.lit("PATH"))))
+    keys = ["path", "ip", "user_id"]
+
+    def counts(chunk):
+        out = X.call_frequency(reqs, keys, "st_time", seconds=3_600, chunk_seconds=chunk)
+        return sorted((r["request_id"], r["calls"]) for r in out.collect())
+
+    assert counts(3_600) == counts(10 ** 9)

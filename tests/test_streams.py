@@ -96,3 +96,30 @@ def test_publish_round_trip(spark, sf001, scratch_dir):
     events = P.batch_events(spark, sf001)
     fields = list(TR.EVENT_FIELDS)
     assert rows(back.select(*fields)) == rows(events.select(*fields))
+
+
+def test_stream_reports_resume_after_stop(spark, sf001, scratch_dir):
+    inter = read_table(spark, sf001, "interactions")
+    stage_in_chunks(inter, "ingest_time", f"{scratch_dir}/all", 4)
+    feed = f"{scratch_dir}/feed"
+    import shutil
+
+    def stream():
+        return spark.readStream.schema(SCHEMAS["interactions"]).option("maxFilesPerTrigger", 1).option(
+            "recursiveFileLookup", "true").parquet(feed)
+
+    def run():
+        counts = I.daily_action_counts(stream(), "30 days")
+        run_to_end(update_log_writer(counts, f"{scratch_dir}/log", f"{scratch_dir}/cp"))
+
+    # The first run sees two chunks and stops; the second resumes from the checkpoint with all four.
+    for i in (1, 2):
+        shutil.copytree(f"{scratch_dir}/all/chunk={i:03d}", f"{feed}/chunk={i:03d}")
+    run()
+    for i in (3, 4):
+        shutil.copytree(f"{scratch_dir}/all/chunk={i:03d}", f"{feed}/chunk={i:03d}")
+    run()
+    got = compact_log(spark, f"{scratch_dir}/log", ["action", "day"]).select("action", "day", "num")
+    batch = inter.dropDuplicates(["event_id"]).groupBy("action", utc_date("event_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("num"))
+    assert rows(got) == rows(batch.select("action", "day", "num"))
