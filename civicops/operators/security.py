@@ -64,23 +64,53 @@ def failure_streak(attempts: DataFrame, key: str = "user_id", ts: str = "time",
             .drop("_c", "_f", "_lf", "_lm", "_k", "_kc", "_off", "_prev"))
 
 
+def sequence_numbers(df: DataFrame, key: str, ts: str, tie: str, out: str = "_seq",
+                     chunk_seconds: int = 86_400) -> DataFrame:
+    """1-based position of each row within its key by (ts, tie), without one task per key.
+
+    Rows are numbered inside each (key, time chunk); chunk sizes are summed
+    over the key's earlier chunks (a scan over few rows) to give each chunk's offset.
+    """
+    width = chunk_seconds * 1_000_000
+    chunked = df.withColumn("_sc", F.floor(F.unix_micros(F.col(ts)) / F.lit(width)))
+    local = chunked.withColumn("_sl", F.row_number().over(Window.partitionBy(key, "_sc").orderBy(ts, tie)))
+    sizes = chunked.groupBy(key, "_sc").agg(F.count(F.lit(1)).alias("_sn"))
+    earlier = Window.partitionBy(key).orderBy("_sc").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col(key).alias("_sk"), F.col("_sc").alias("_skc"),
+                           F.coalesce(F.sum("_sn").over(earlier), F.lit(0)).alias("_so"))
+    joined = local.join(offsets, F.col(key).eqNullSafe(F.col("_sk")) & (F.col("_sc") == F.col("_skc")))
+    return joined.withColumn(out, F.col("_so") + F.col("_sl")).drop("_sc", "_sl", "_sk", "_skc", "_so")
+
+
 def region_anomaly(logins: DataFrame, key: str = "user_id", ts: str = "time", tie: str = "login_id",
-                   region: str = "region", history: int = 29) -> DataFrame:
+                   region: str = "region", history: int = 29, block: int = 1_000) -> DataFrame:
     """Flag a sign-in whose known region is unusual among the previous ``history`` ones.
 
     Abnormal when at least two earlier entries have a known region different
     from it and fewer than ``floor(n / 3)`` match it; unknown regions count in
-    ``n`` only. The frame is bounded, so each row looks at most ``history`` rows back.
+    ``n`` only. Rows are numbered per key, grouped into blocks of ``block``
+    numbers, and the last ``history`` rows of each block are copied into the
+    next block as context, so the bounded frame is evaluated per (key, block)
+    and a busy key spreads over its blocks. Counts are exact.
     """
-    frame = Window.partitionBy(key).orderBy(ts, tie).rowsBetween(-history, -1)
+    if block < history:
+        raise ValueError("block must be at least history")
+    seq = sequence_numbers(logins, key, ts, tie)
+    g = F.floor((F.col("_seq") - 1) / block)
+    in_tail = F.pmod(F.col("_seq") - 1, F.lit(block)) >= block - history
+    copies = F.when(in_tail, F.array(F.struct(g.alias("g"), F.lit(True).alias("own")),
+                                     F.struct((g + 1).alias("g"), F.lit(False).alias("own")))
+                    ).otherwise(F.array(F.struct(g.alias("g"), F.lit(True).alias("own"))))
+    both = seq.withColumn("_x", F.explode(copies)).withColumn("_g", F.col("_x.g")).withColumn(
+        "_own", F.col("_x.own")).drop("_x")
+    frame = Window.partitionBy(key, "_g").orderBy("_seq").rowsBetween(-history, -1)
     r = F.col(region)
-    seen = F.collect_list(r).over(frame)  # NULL regions are skipped here
-    n = F.count(F.lit(1)).over(frame)
-    out = logins.withColumn("_seen", seen).withColumn("n", n.cast("int"))
+    out = (both.withColumn("_seen", F.collect_list(r).over(frame))  # NULL regions skipped
+           .withColumn("n", F.count(F.lit(1)).over(frame).cast("int")).where("_own"))
     differ = F.size(F.filter("_seen", lambda x: x != r))
     same = F.size(F.filter("_seen", lambda x: x == r))
     abnormal = r.isNotNull() & (differ >= 2) & (same < F.floor(F.col("n") / 3))
-    return out.withColumn("abnormal", F.coalesce(abnormal, F.lit(False))).drop("_seen")
+    return out.withColumn("abnormal", F.coalesce(abnormal, F.lit(False))).drop("_seen", "_seq", "_g", "_own")
 
 
 def call_frequency(calls: DataFrame, keys: Sequence[str], ts: str, seconds: int = 60, soft: int = 1,
@@ -96,11 +126,14 @@ def call_frequency(calls: DataFrame, keys: Sequence[str], ts: str, seconds: int
     span = seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
     chunk = F.floor(micros / F.lit(width))
-    own = calls.withColumn("_c", chunk).withColumn("_own", F.lit(True))
-    context = (calls.where(micros >= (chunk + 1) * F.lit(width) - F.lit(span))
-               .withColumn("_c", chunk + 1).withColumn("_own", F.lit(False)))
+    near_end = micros >= (chunk + 1) * F.lit(width) - F.lit(span)
+    copies = F.when(near_end, F.array(F.struct(chunk.alias("c"), F.lit(True).alias("own")),
+                                      F.struct((chunk + 1).alias("c"), F.lit(False).alias("own")))
+                    ).otherwise(F.array(F.struct(chunk.alias("c"), F.lit(True).alias("own"))))
+    both = calls.withColumn("_x", F.explode(copies)).withColumn("_c", F.col("_x.c")).withColumn(
+        "_own", F.col("_x.own")).drop("_x")
     w = Window.partitionBy(*keys, "_c").orderBy(micros).rangeBetween(-span, 0)
-    counted = own.unionByName(context).withColumn("calls", F.count(F.lit(1)).over(w)).where("_own")
+    counted = both.withColumn("calls", F.count(F.lit(1)).over(w)).where("_own")
     level = (F.when(F.col("calls") > hard, "block").when(F.col("calls") > soft + 1, "verify")
              .when(F.col("calls") > soft, "challenge").otherwise("allow"))
     return counted.withColumn("level", level).drop("_c", "_own")

@@ -79,8 +79,10 @@ def test_region_anomaly_examples(spark):
     assert got[("x", 3)] is True and got[("y", 2)] is False
 
 
-def test_region_anomaly_brute_force(spark, sf001):
-    out = P.login_region_anomaly(spark, sf001).collect()
+@pytest.mark.parametrize("block", [29, 40, 1_000])
+def test_region_anomaly_brute_force(spark, sf001, block):
+    ok = spark.read.parquet(f"{sf001}/login_log.parquet").where("success").withColumn("region", F.col("geo.region"))
+    out = X.region_anomaly(ok, block=block).collect()
     logs = spark.read.parquet(f"{sf001}/login_log.parquet").where("success").collect()
     per_user = defaultdict(list)
     for r in logs:
