@@ -16,26 +16,43 @@ from pyspark.sql.window import Window
 
 
 def latest_match(attempts: DataFrame, issued: DataFrame, key: str, ts: str, value: str, attempt_id: str,
-                 ttl_seconds: int = 600) -> DataFrame:
+                 ttl_seconds: int = 600, chunk_seconds: int = 86_400) -> DataFrame:
     """For each attempt, the newest issued record of its key at or before it.
 
-    Adds ``issued_at``, ``issued_value``, ``age_s`` and ``valid`` (values equal ignoring case and
-    age under ``ttl_seconds``). Both sides are unioned and one running
-    ``last(..., ignorenulls)`` per key carries the newest issued record forward,
-    so no pair of rows is ever formed.
+    Adds ``issued_at``, ``issued_value``, ``age_s`` and ``valid`` (values equal
+    ignoring case and age under ``ttl_seconds``). Both sides are unioned and the
+    newest issued record is carried forward with ``last(..., ignorenulls)``, so
+    no pair of rows is ever formed. The carry runs per (key, time chunk); the
+    newest record of each earlier chunk comes from a scan over per-chunk
+    summaries, so a busy key spreads over its chunks.
     """
+    width = chunk_seconds * 1_000_000
     a = attempts.select(F.col(key), F.col(ts).alias("_t"), F.lit(1).alias("_side"), F.col(attempt_id).alias("_aid"),
                         F.col(value).alias("_v"), F.lit(None).cast("struct<t:timestamp,v:string>").alias("_iss"))
-    i = issued.select(F.col(key), F.col(ts).alias("_t"), F.lit(0).alias("_side"), F.lit(None).cast(attempts.schema[attempt_id].dataType).alias("_aid"),
+    i = issued.select(F.col(key), F.col(ts).alias("_t"), F.lit(0).alias("_side"),
+                      F.lit(None).cast(attempts.schema[attempt_id].dataType).alias("_aid"),
                       F.lit(None).cast("string").alias("_v"),
                       F.struct(F.col(ts).alias("t"), F.col(value).cast("string").alias("v")).alias("_iss"))
-    w = Window.partitionBy(key).orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = a.unionByName(i).withColumn("_last", F.last("_iss", ignorenulls=True).over(w)).where(F.col("_side") == 1)
-    age = F.unix_micros("_t") - F.unix_micros(F.col("_last.t"))
-    valid = F.coalesce((F.lower(F.col("_v")) == F.lower(F.col("_last.v"))) & (age < ttl_seconds * 1_000_000), F.lit(False))
-    return carried.select(F.col("_aid").alias(attempt_id), key, F.col("_t").alias(ts), F.col("_v").alias(value),
-                          F.col("_last.t").alias("issued_at"), F.col("_last.v").alias("issued_value"),
-                          (age / 1_000_000).alias("age_s"), valid.alias("valid"))
+    both = a.unionByName(i).withColumn("_c", F.floor(F.unix_micros("_t") / F.lit(width)))
+    w = Window.partitionBy(key, "_c").orderBy("_t", "_side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = both.withColumn("_last", F.last("_iss", ignorenulls=True).over(w)).where(F.col("_side") == 1)
+    newest = (both.where(F.col("_side") == 0).groupBy(key, "_c")
+              .agg(F.max(F.struct(F.col("_t").alias("k"), F.col("_iss").alias("iss"))).alias("_m")))
+    # Attempt chunks with no issued record of their own still need the carry: add them as empty summaries.
+    att_chunks = local.select(F.col(key).alias("_ck"), F.col("_c").alias("_cc")).distinct()
+    all_chunks = (newest.select(F.col(key).alias("_ck"), F.col("_c").alias("_cc"), F.col("_m.iss").alias("_own"))
+                  .unionByName(att_chunks.withColumn("_own", F.lit(None).cast("struct<t:timestamp,v:string>"))))
+    carried = all_chunks.groupBy("_ck", "_cc").agg(F.max("_own").alias("_own")).withColumn(
+        "_prev", F.last("_own", ignorenulls=True).over(
+            Window.partitionBy("_ck").orderBy("_cc").rowsBetween(Window.unboundedPreceding, -1))).drop("_own")
+    joined = local.join(carried, F.col(key).eqNullSafe(F.col("_ck")) & (F.col("_c") == F.col("_cc")), "left")
+    last = F.coalesce(F.col("_last"), F.col("_prev"))
+    age = F.unix_micros("_t") - F.unix_micros(last.getField("t"))
+    valid = F.coalesce((F.lower(F.col("_v")) == F.lower(last.getField("v"))) & (age < ttl_seconds * 1_000_000),
+                       F.lit(False))
+    return joined.select(F.col("_aid").alias(attempt_id), key, F.col("_t").alias(ts), F.col("_v").alias(value),
+                         last.getField("t").alias("issued_at"), last.getField("v").alias("issued_value"),
+                         (age / 1_000_000).alias("age_s"), valid.alias("valid"))
 
 
 def ipv4_number(c: Column) -> Column:

@@ -150,3 +150,29 @@ def test_call_frequency_chunks_do_not_change_counts(spark, sf001):
         return sorted((r["request_id"], r["calls"]) for r in out.collect())
 
     assert counts(3_600) == counts(10 ** 9)
+
+
+def test_latest_match_ttl_boundary(spark):
+    from civicops.operators.lookups import latest_match
+    # Made-up verification codes: one issued, then attempts 599 s and 600 s later, and one with no code.
+    issued = spark.createDataFrame([("u", T0, "AbC")], "user_id string, time timestamp, code string")
+    attempts = spark.createDataFrame([(1, "u", T0 + dt.timedelta(seconds=599), "abc"),
+                                      (2, "u", T0 + dt.timedelta(seconds=600), "abc"),
+                                      (3, "v", T0, "abc")], "id int, user_id string, time timestamp, code string")
+    got = {r["id"]: r["valid"] for r in latest_match(attempts, issued, "user_id", "time", "code", "id", 600).collect()}
+    assert got == {1: True, 2: False, 3: False}
+
+
+def test_latest_match_chunks_do_not_change_results(spark, sf001):
+    from civicops.operators.lookups import latest_match
+    logs = spark.read.parquet(f"{sf001}/login_log.parquet")
+    issued = logs.where("NOT success").select("user_id", "time", F.col("login_id").cast("string").alias("code"))
+    attempts = logs.where("success").select("login_id", "user_id", "time", F.lit("x").alias("code"))
+
+    def result(chunk):
+        out = latest_match(attempts, issued, "user_id", "time", "code", "login_id", chunk_seconds=chunk)
+        return sorted((r["login_id"], r["issued_value"]) for r in out.collect())
+
+    small, whole = result(3_600), result(10 ** 9)
+    assert small == whole
+    assert sum(1 for _, v in whole if v is not None) > 0
