@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from civicops.functions.status import DEFAULT_THRESHOLD, is_issued, status_predicate
 from civicops.functions.text import is_blank
 from civicops.functions.times import utc_date
+from civicops.operators.scans import chunked_row_number
 from civicops.session import shared_dir
 
 
@@ -83,9 +84,10 @@ def follow_degrees(accounts: DataFrame, edges: DataFrame) -> DataFrame:
 
 def follow_lists(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each follower's followees in follow order, with both sides' public names."""
-    pos = F.row_number().over(Window.partitionBy("follower_id").orderBy("since", "followee_id"))
     names = accounts.select("user_id", "username")
-    out = (edges.withColumn("position", pos.cast("int"))
+    ranked = chunked_row_number(edges, ["follower_id"], "since", [F.col("since").asc(), F.col("followee_id").asc()],
+                                "position")
+    out = (ranked
            .join(names.withColumnRenamed("user_id", "follower_id").withColumnRenamed("username", "follower_name"),
                  "follower_id", "left")
            .join(names.withColumnRenamed("user_id", "followee_id").withColumnRenamed("username", "followee_name"),
@@ -180,11 +182,12 @@ def reply_tree(spark: SparkSession, comments: DataFrame, threshold: int = DEFAUL
     for lv in levels[1:]:
         tree = tree.unionByName(lv)
     info = visible.select("comment_id", "reply_id", "issue_time")
-    tree = tree.join(info, "comment_id")
-    parent_key = F.when(F.col("depth") == 0, F.lit(None).cast("string")).otherwise(F.col("reply_id"))
-    w = Window.partitionBy("target_id", parent_key).orderBy(F.col("issue_time").desc(), F.col("comment_id").asc())
-    return tree.select("target_id", "comment_id", "root_id", F.col("depth").cast("int"), "path",
-                       F.row_number().over(w).cast("int").alias("sibling_rank"))
+    tree = tree.join(info, "comment_id").withColumn(
+        "_parent", F.when(F.col("depth") == 0, F.lit(None).cast("string")).otherwise(F.col("reply_id")))
+    ranked = chunked_row_number(tree, ["target_id", "_parent"], "issue_time",
+                                [F.col("issue_time").desc(), F.col("comment_id").asc()], "sibling_rank",
+                                descending=True)
+    return ranked.select("target_id", "comment_id", "root_id", F.col("depth").cast("int"), "path", "sibling_rank")
 
 
 def broadcast_audience(accounts: DataFrame, usernames: Sequence[str] | None = None,

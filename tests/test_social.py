@@ -100,3 +100,29 @@ def test_heavy_hitters_are_the_top_targets(spark, sf001):
     counts = {(r[0], r[1]): r[2] for r in exact.collect()}
     for k, v in got.items():
         assert counts[k] <= v <= counts[k] + total / 1000
+
+
+def test_sibling_ranks_match_brute_force(spark, sf001):
+    comments = spark.read.parquet(f"{sf001}/comments.parquet")
+    tree = {r["comment_id"]: r for r in PC.comment_reply_tree(spark, sf001).collect()}
+    info = {r["comment_id"]: r for r in comments.collect()}
+    groups = {}
+    for cid, r in tree.items():
+        parent = None if r["depth"] == 0 else info[cid]["reply_id"]
+        groups.setdefault((r["target_id"], parent), []).append(cid)
+    for members in groups.values():
+        members.sort(key=lambda c: (-info[c]["issue_time"].timestamp(), c))
+        assert [tree[c]["sibling_rank"] for c in members] == list(range(1, len(members) + 1))
+
+
+def test_chunked_row_number_is_chunk_invariant(spark, sf001):
+    from pyspark.sql import functions as F
+    from civicops.operators.scans import chunked_row_number
+    inter = spark.read.parquet(f"{sf001}/interactions.parquet").dropDuplicates(["event_id"])
+    order = [F.col("event_time").desc(), F.col("event_id").asc()]
+
+    def ranks(chunk):
+        out = chunked_row_number(inter, ["target_id"], "event_time", order, "rn", descending=True, chunk_seconds=chunk)
+        return sorted((r["event_id"], r["rn"]) for r in out.collect())
+
+    assert ranks(3_600) == ranks(10 ** 9)
