@@ -126,3 +126,31 @@ def test_chunked_row_number_is_chunk_invariant(spark, sf001):
         return sorted((r["event_id"], r["rn"]) for r in out.collect())
 
     assert ranks(3_600) == ranks(10 ** 9)
+
+
+def test_counts_on_a_skewed_log(spark):
+    import random
+
+    import pandas as pd
+    from pyspark.sql import functions as F
+    # Made-up interaction log: one post draws a third of all rows, and some rows are redelivered copies.
+    rng = random.Random(3)
+    rows = []
+    for i in range(6000):
+        target = "hot" if i % 3 == 0 else f"p{rng.randint(0, 200)}"
+        action = rng.choice(["view", "view", "like"])
+        rows.append((i, f"u{rng.randint(0, 50)}", f"s{rng.randint(0, 300)}", action, "post", target))
+    rows += rows[:500]
+    schema = "event_id long, user_id string, session_id string, action string, target_type string, target_id string"
+    df = spark.createDataFrame(rows, schema).repartition(8)
+    pdf = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")]).drop_duplicates("event_id")
+    views = pdf[pdf.action == "view"].groupby("target_id").agg(views=("event_id", "nunique"), sessions=("session_id", "nunique"))
+    got = {r["post_id"]: (r["views"], r["sessions"]) for r in S.unique_views(df).collect()}
+    assert got == {k: (v.views, v.sessions) for k, v in views.iterrows()}
+    toggles = pdf[pdf.action == "like"].groupby(["target_id", "user_id"]).event_id.nunique()
+    likes = (toggles % 2 == 1).groupby(level=0).sum()
+    got_likes = {r["target_id"]: r["like_count"] for r in S.like_state(df).collect()}
+    assert got_likes == {k: int(v) for k, v in likes.items()}
+    top = S.heavy_hitters(df, 1).first()
+    assert top["target_id"] == "hot" and top["approx_events"] == int((pdf.target_id == "hot").sum())
+    assert df.where(F.col("target_id") == "hot").count() > 2000
