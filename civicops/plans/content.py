@@ -284,3 +284,11 @@ ACCOUNT_VALIDATION_QUARANTINE_SQL = r"""SELECT user_id, reason IS NULL AS valid,
  WHEN mphone_num IS NOT NULL AND NOT regexp_matches(mphone_num, '^[0-9]{11}$') THEN 'phone_format'
  WHEN role_id IS NULL OR role_id NOT IN ('r_member', 'r_author', 'r_editor', 'r_admin', 'r_root', 'r_guest') THEN 'role_unknown'
  END AS reason FROM accounts)"""
+POST_DAILY_TREND_SQL = """WITH q AS (SELECT CAST(timezone('UTC', update_time) AS DATE) AS day,
+   CASE WHEN issued = 0 AND is_delete = 0 THEN 'draft' WHEN is_delete = 1 THEN 'recycle'
+        WHEN issued = 1 AND is_delete = 0 AND audit_score < 99 THEN 'normal' END AS series
+ FROM posts WHERE issue_time >= TIMESTAMPTZ '2026-06-23 00:00:00+00' OR update_time >= TIMESTAMPTZ '2026-06-23 00:00:00+00'),
+c AS (SELECT series, day, count(*) AS num FROM q WHERE series IS NOT NULL AND day >= DATE '2026-06-23' GROUP BY 1, 2),
+s AS (SELECT series, CAST(unnest(generate_series(DATE '2026-06-23', last, INTERVAL 1 DAY)) AS DATE) AS day
+ FROM (SELECT series, max(day) AS last FROM c GROUP BY series))
+SELECT s.series, s.day, coalesce(c.num, 0) AS num FROM s LEFT JOIN c USING (series, day)"""

@@ -22,7 +22,7 @@ ORACLES = [
     ("content_activity_summary", P.CONTENT_ACTIVITY_SUMMARY_SQL), ("comment_daily_trend", P.COMMENT_DAILY_TREND_SQL),
     ("broadcast_audience", P.BROADCAST_AUDIENCE_SQL), ("post_visible_to_viewer", P.POST_VISIBLE_TO_VIEWER_SQL),
     ("post_viewer_flags", P.POST_VIEWER_FLAGS_SQL), ("unified_search", P.UNIFIED_SEARCH_SQL),
-    ("comment_notifications", P.COMMENT_NOTIFICATIONS_SQL),
+    ("comment_notifications", P.COMMENT_NOTIFICATIONS_SQL), ("post_daily_trend", P.POST_DAILY_TREND_SQL),
     ("account_validation_quarantine", P.ACCOUNT_VALIDATION_QUARANTINE_SQL),
 ]
 
