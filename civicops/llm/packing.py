@@ -7,7 +7,10 @@ squared counts, which keeps few sequences open and fills them to the brim.
 
 from __future__ import annotations
 
+import re
 import sys
+import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,21 +31,47 @@ CACHED_WORDS = 1_000_000
 
 
 class WordTokens(dict):
-    """The token ids of words, as bytes; encodes what it has not seen."""
+    """The token ids of words, as bytes; encodes what it has not seen.
+
+    Most words are letters in lower case, perhaps with a sign at the end. Byte-level
+    vocabularies take these as they are, so their model is asked directly; other words
+    go through the whole tokenizer.
+    """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4")
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        new = list(set().union(*texts).difference(self))
-        if len(self) + len(new) > CACHED_WORDS:
+        self.model = self.tokenizer.model
+        self.code = "H" if self.tokenizer.get_vocab_size() <= 65536 else "I"
+        self.plain = re.compile(r"([^\W\d_]+)([^\w\s]*)")
+        # Byte-level vocabularies write a byte as its character if that is visible, else as one from 256 on.
+        hidden = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+        self.visible = {b: 256 + i for i, b in enumerate(hidden)}
+        self.direct = all(self.ask_model(w) == self.encode(w) for w in ("word", "größe"))
+        self.lower = self.encode("WORD") == self.encode("word")
+
+    def encode(self, word: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def ids(self, text: bytes) -> bytes:
+        """The ids of a whole text. Case is dropped early where no special token can be meant."""
+        return b"".join(map(self.__getitem__, (text.lower() if self.lower and b"<|" not in text else text).split()))
+
+    def ask_model(self, letters: str) -> bytes:
+        name = letters if letters.isascii() else letters.encode().decode("latin-1").translate(self.visible)
+        return array(self.code, [t.id for t in self.model.tokenize(name)]).tobytes()
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        parts = self.direct and self.plain.fullmatch(text)
+        if parts and parts[1].isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text):
+            ids = self[parts[1].encode()] + self[parts[2].encode()] if parts[2] else self.ask_model(text)
+        else:
+            ids = self.encode(text)
+        if len(self) >= CACHED_WORDS:
             self.clear()
-            new = list(set().union(*texts))
-        for word, code in zip(new, self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in new],
-                                                                    add_special_tokens=False)):
-            self[word] = np.array(code.ids, self.kind).tobytes()
+        self[word] = ids
+        return ids
 
 
 def tokenise(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, end_id: int, length: int) -> DataFrame:
@@ -55,15 +84,14 @@ def tokenise(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, e
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokens(tokenizer_path)
-        end, step = np.array([end_id], words.kind).tobytes(), length * words.kind.itemsize
+        width = array(words.code).itemsize
+        end, step = array(words.code, [end_id]).tobytes(), length * width
         for part in slices(batches):
-            split = [t.split() for t in part.column(1).to_pylist()]
-            words.learn(split)
             rows = []
-            for i, text in enumerate(split):
-                ids = b"".join(map(words.__getitem__, text)) + end
-                total = len(ids) // words.kind.itemsize
-                rows += [(i, at // words.kind.itemsize, ids[at:at + step], total) for at in range(0, len(ids), step)]
+            for i, text in enumerate(part.column(1).to_pylist()):
+                ids = words.ids(text) + end
+                total = len(ids) // width
+                rows += [(i, at // width, ids[at:at + step], total) for at in range(0, len(ids), step)]
             at, starts, ids, totals = zip(*rows)
             yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(at)), pa.array(starts, pa.int64()),
                                               pa.array(ids, pa.binary()), pa.array(totals, pa.int64())],
