@@ -12,8 +12,8 @@ from civicops.functions.text import is_blank, strip_ws
 # Format rules as regular expressions (Java dialect, ASCII classes).
 NAME_FORBIDDEN = r"[.*#?]"
 HANDLE = r"[A-Za-z0-9]{4}"
-EMAIL = r"^[A-Za-z0-9_.\-]+@[A-Za-z0-9\-]+(\.[A-Za-z0-9\-]+)+$"
-PHONE = r"^[0-9]{11}$"
+EMAIL = r"^[A-Za-z0-9_.\-]+@[A-Za-z0-9\-]+(\.[A-Za-z0-9\-]+)+\z"
+PHONE = r"^[0-9]{11}\z"
 URL = r"https?://[A-Za-z0-9\-]+(\.[A-Za-z0-9\-]+)+"
 
 KNOWN_ROLES = ("r_member", "r_author", "r_editor", "r_admin", "r_root", "r_guest")

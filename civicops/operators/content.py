@@ -158,9 +158,10 @@ def prepare_posts(posts: DataFrame, title_max: int = 50, content_max: int = 5000
 
 
 _COMMENT = r"(?s)<!--.*?-->"
-_IMAGE = (r"(?i)<img\b[^>]*?\bsrc\s*=\s*(?:\"[^\"]*\"|'[^']*'|[^\s\"'>]+)[^>]*>"
-          r"|!\[[^\]]*\]\([^)]*\)")
-_HTML_SRC = r"(?i)\bsrc\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))"
+# An img tag up to the value of its attribute named exactly src; quoted values of other attributes may hold anything.
+_HTML_SRC = (r"(?i)<img(?=[\s/])(?:[\s/]*+(?!src\s*=)[^\s=/>\"']++(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s\"'>]++))?+)*+[\s/]*+"
+             r"src\s*+=\s*+(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
+_IMAGE = _HTML_SRC + r"(?:[^\"'>]|\"[^\"]*\"|'[^']*')*+>|!\[[^\]]*\]\([^)]*\)"
 _MD_SRC = r"!\[[^\]]*\]\(\s*([^)\s]*)"
 
 

@@ -1,14 +1,12 @@
-"""General table operators: field selection, document-style filters, recency, first row per key,
-staged SQL, follow-set updates and time normalisation."""
+"""General table operators: field selection, recency, first row per key, staged SQL, follow-set
+updates and time normalisation."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from civicops.functions.times import day_start_before, instant_lit
 from civicops.operators.cases import pick_per_key
@@ -37,65 +35,6 @@ def select_fields(df: DataFrame, fields: Sequence[str] | None = None, unwanted:
     return out
 
 
-def _field_type(df: DataFrame, path: str) -> T.DataType:
-    dtype: T.DataType = df.schema
-    for part in path.split("."):
-        dtype = dtype[part].dataType if isinstance(dtype, T.StructType) else dtype
-    return dtype
-
-
-def condition(df: DataFrame, spec: Mapping[str, Any]) -> Column:
-    """A predicate from a document-style condition.
-
-    ``{"field": value}`` is equality (containment for an array field);
-    ``{"field": {"$ne"|"$gt"|"$gte"|"$lt"|"$lte"|"$in"|"$nin"|"$exists": v}}``
-    compare; ``{"$and": [...]}`` and ``{"$or": [...]}`` combine. Not-equal and
-    not-in keep rows whose field is NULL unless NULL is among the values.
-    """
-    parts: list[Column] = []
-    for key, value in spec.items():
-        if key in ("$and", "$or"):
-            subs = [condition(df, s) for s in value]
-            combined = subs[0]
-            for s in subs[1:]:
-                combined = (combined & s) if key == "$and" else (combined | s)
-            parts.append(combined)
-            continue
-        col = F.col(key)
-        is_array = isinstance(_field_type(df, key), T.ArrayType)
-        ops = value if isinstance(value, Mapping) and all(str(k).startswith("$") for k in value) else {"$eq": value}
-        for op, arg in ops.items():
-            if op == "$eq":
-                test = (F.array_contains(col, arg) if is_array else col.eqNullSafe(F.lit(arg)))
-            elif op == "$ne":
-                test = ~(F.coalesce(F.array_contains(col, arg), F.lit(False)) if is_array else col.eqNullSafe(F.lit(arg)))
-            elif op in ("$gt", "$gte", "$lt", "$lte"):
-                test = {"$gt": col > arg, "$gte": col >= arg, "$lt": col < arg, "$lte": col <= arg}[op]
-            elif op in ("$in", "$nin"):
-                values = [v for v in arg if v is not None]
-                has_null = len(values) < len(arg)
-                hit = (F.exists(col, lambda x: x.isin(*values)) if is_array else col.isin(*values)) if values else F.lit(False)
-                hit = F.coalesce(hit, F.lit(False)) | (col.isNull() if has_null else F.lit(False))
-                test = hit if op == "$in" else ~hit
-            elif op == "$exists":
-                test = col.isNotNull() if arg else col.isNull()
-            else:
-                raise ValueError(f"unknown operator {op}")
-            parts.append(test)
-    out = parts[0] if parts else F.lit(True)
-    for p in parts[1:]:
-        out = out & p
-    return out
-
-
-def filter_documents(df: DataFrame, *conditions: Mapping[str, Any]) -> DataFrame:
-    """Rows meeting every condition (see ``condition``)."""
-    out = df
-    for spec in conditions:
-        out = out.where(condition(df, spec))
-    return out
-
-
 def recent_filter(df: DataFrame, ts: str, days: int, as_of) -> DataFrame:
     """Rows strictly after UTC midnight ``days - 1`` days before the date of ``as_of``."""
     return df.where(F.col(ts) > instant_lit(day_start_before(as_of, days - 1)))

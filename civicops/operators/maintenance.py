@@ -154,7 +154,8 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, version: str, keep_f
 
     Columns in ``keep_from_target`` keep their stored values on update (counters)
     and take ``insert_defaults`` on insert; columns in ``first_nonzero`` keep the
-    stored value once it is set (a first issue time).
+    stored value once it is set (a first issue time). Columns that the changes do
+    not have keep their stored values too.
     """
     latest = changes.groupBy(key).agg(F.max_by(F.struct(*[F.col(c) for c in changes.columns]), F.col(version)).alias("_c"))
     latest = latest.select("_c.*")
@@ -167,7 +168,7 @@ def upsert(target: DataFrame, changes: DataFrame, key: str, version: str, keep_f
         stored, new = F.col(f"_t_{c}"), (F.col(c) if c in changes.columns else F.lit(None))
         if c == key:
             value = F.coalesce(new, stored)
-        elif c in keep_from_target:
+        elif c in keep_from_target or c not in changes.columns:
             value = F.when(stored.isNotNull() | F.col(f"_t_{key}").isNotNull(), stored).otherwise(
                 defaults.get(c, F.lit(None)))
         elif c in first_nonzero:
@@ -203,7 +204,7 @@ def sync_snapshot(stored: DataFrame, declared: DataFrame, keys: Sequence[str], k
     joined = s.join(declared, cond, "full_outer")
     in_s = F.col(f"_s_{keys[0]}").isNotNull()
     in_d = F.col(keys[0]).isNotNull()
-    prot = F.lit(False) if protect is None else F.coalesce(protect, F.lit(False))
+    prot = F.lit(False) if protect is None else F.coalesce(protect, F.lit(False))  # read on the merged columns
     cols = []
     for c in declared.columns:
         if c in keys:
@@ -213,8 +214,8 @@ def sync_snapshot(stored: DataFrame, declared: DataFrame, keys: Sequence[str], k
         else:
             fallback = F.col(f"_s_{c}") if c in stored.columns else F.lit(None)
             cols.append(F.when(in_d, F.col(c)).otherwise(fallback).alias(c))
-    action = (F.when(in_d & ~in_s, "added").when(in_d, "kept").when(prot, "kept").otherwise("dropped"))
-    return joined.select(*cols, action.alias("sync_action"))
+    merged = joined.select(*cols, F.when(in_d & ~in_s, "added").when(in_d, "kept").alias("sync_action"))
+    return merged.withColumn("sync_action", F.coalesce("sync_action", F.when(prot, "kept").otherwise("dropped")))
 
 
 def version_snapshot(history: DataFrame, edits: DataFrame, version: str, keys: Sequence[str], value_cols: Sequence[str],
@@ -224,13 +225,13 @@ def version_snapshot(history: DataFrame, edits: DataFrame, version: str, keys: S
     Versions are ranked with a distinct-and-rank over the version column only
     (one row per version), so the retention rule costs one small aggregate.
     """
-    newest = history.agg(F.max(version).alias("_v"))
-    current = history.join(newest, F.col(version) == F.col("_v"), "left_semi")
+    newest = history.agg(F.max(version)).first()[0] or 0
+    current = history.where(F.col(version) == newest)
     upd = edits.select(*keys, *[F.col(c).alias(f"_e_{c}") for c in value_cols])
-    applied = current.join(upd, list(keys), "left")
+    applied = current.join(upd, list(keys), "full_outer")  # an edit may name a new key
     for c in value_cols:
         applied = applied.withColumn(c, F.coalesce(F.col(f"_e_{c}"), F.col(c))).drop(f"_e_{c}")
-    new_rows = applied.withColumn(version, F.col(version) + 1)
+    new_rows = applied.withColumn(version, F.lit(newest + 1).cast(history.schema[version].dataType))
     combined = history.unionByName(new_rows.select(*history.columns))
     versions = combined.select(version).distinct()
     ranked = versions.withColumn("_r", F.row_number().over(Window.orderBy(F.col(version).desc())))

@@ -35,7 +35,12 @@ def daily_action_counts(events: DataFrame, delay: str = "1 day") -> DataFrame:
 
 
 def daily_unique_views(events: DataFrame, delay: str = "1 day") -> DataFrame:
-    """Distinct viewing sessions per post and UTC day, de-duplication state bounded by ``delay``."""
+    """Distinct viewing sessions per post and UTC day.
+
+    A session may view a post again until the day ends, so sessions are remembered
+    for a day at least, also with a shorter ``delay``.
+    """
+    delay = max(delay, "1 day", key=pd.Timedelta)
     views = (events.where((F.col("action") == "view") & (F.col("target_type") == "post"))
              .withColumn("day", utc_date("event_time")).withWatermark("event_time", delay))
     firsts = views.dropDuplicatesWithinWatermark(["target_id", "day", "session_id"])

@@ -16,20 +16,6 @@ def test_select_fields(spark):
     assert dropped.columns == ["id", "s"] and dropped.schema["s"].dataType.fieldNames() == ["p"]
 
 
-def test_filter_documents(spark):
-    # Made-up documents, one with a missing (NULL) status.
-    df = spark.createDataFrame([("1", "a", ["t1"], 5), ("2", None, ["t2"], 7), ("3", "b", None, 9)],
-                               "id string, status string, tags array<string>, n int")
-    def ids(*c):
-        return sorted(r["id"] for r in G.filter_documents(df, *c).collect())
-
-    assert ids({"tags": "t1"}) == ["1"]
-    assert ids({"status": {"$ne": "a"}}) == ["2", "3"]
-    assert ids({"status": {"$nin": ["a", None]}}) == ["3"]
-    assert ids({"n": {"$gte": 7}}, {"status": {"$exists": True}}) == ["3"]
-    assert ids({"$or": [{"status": "a"}, {"n": {"$gt": 8}}]}) == ["1", "3"]
-
-
 def test_recent_filter(spark):
     t = dt.datetime
     df = spark.createDataFrame([(t(2026, 1, 9, 0, 0),), (t(2026, 1, 9, 0, 0, 1),), (t(2026, 1, 10, 5),)], "ts timestamp")

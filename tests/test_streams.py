@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +14,7 @@ from civicops.operators.security import rate_limit
 from civicops.plans import streams as P
 from civicops.sources.tables import SCHEMAS, read_table
 from civicops.streaming import interactions as I
+from civicops.streaming import transit as TR
 from civicops.streaming.runner import compact_log, run_to_end, update_log_writer
 
 
@@ -123,3 +127,47 @@ def test_stream_reports_resume_after_stop(spark, sf001, scratch_dir):
     batch = inter.dropDuplicates(["event_id"]).groupBy("action", utc_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("num"))
     assert rows(got) == rows(batch.select("action", "day", "num"))
+
+
+def message(uid, **changes):
+    """A transit message made up for the test."""
+    fields = {"uid": uid, "event_time": "1767225600000", "city_no": "1", "line_no": 7, "dept_no": 1.0, "group_no": "2", "fila_no": 3}
+    return json.dumps(fields | changes)
+
+
+def test_late_and_odd_messages_are_not_lost(spark, scratch_dir):
+    start = dt.datetime(2026, 1, 10)
+    feed = f"{scratch_dir}/feed_raw.parquet"  # a table stored as a folder of files
+
+    def arrive(*messages):
+        rows = [("t", part, offset, start + dt.timedelta(days=day), value) for part, offset, day, value in messages]
+        spark.createDataFrame(rows, SCHEMAS["feed_raw"]).coalesce(1).write.mode("append").parquet(feed)
+
+    arrive((0, 1, 5, message("a")), (0, 2, 5, message("b", city_no=None, group_no=None)))
+    out = f"{scratch_dir}/out"
+    assert P.transit_event_ingest(spark, scratch_dir, out).count() == 2
+    # After a restart: a partition that lags by days, a copy, and a time beyond any calendar.
+    arrive((1, 1, 2, message("c")), (1, 2, 2, message("a")), (1, 3, 2, message("d", event_time="9" * 23)), (1, 4, 2, message("e", event_time="9" * 18)))
+    found = {r["uid"]: r for r in P.transit_event_ingest(spark, scratch_dir, out).collect()}
+    assert sorted(found) == ["a", "b", "c"] and found["a"]["partition"] == 0 and found["b"]["city_no"] is None
+    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_event_time"] * 2
+
+
+def test_published_events_read_back(spark):
+    event = spark.sql("SELECT 'a' uid, timestamp_millis(1767225600123) event_time, CAST(NULL AS STRING) city_no, 7 line_no, "
+                      "1.5D dept_no, CAST(NULL AS STRING) group_no, 3 fila_no")
+    back = TR.parse_messages(TR.to_messages(event).select("value"))
+    assert back.select(*TR.EVENT_FIELDS).collect() == event.collect() and back.first()["reason"] is None
+
+
+def test_unique_views_with_a_short_delay(spark, scratch_dir):
+    times = [0, 3, 9, 20, 23, 26]  # one session views a post all day, and once the next day
+    for i, hour in enumerate(times):
+        row = {"event_id": i, "session_id": "s", "action": "view", "target_type": "post", "target_id": "p",
+               "event_time": dt.datetime(2026, 1, 1) + dt.timedelta(hours=hour)}
+        spark.createDataFrame([tuple(row.get(c) for c in SCHEMAS["interactions"].names)], SCHEMAS["interactions"]).coalesce(1).write.mode(
+            "append").parquet(f"{scratch_dir}/interactions.parquet")
+    stream = P.table_stream(spark, scratch_dir, "interactions", max_files_per_trigger=1)
+    run_to_end(update_log_writer(I.daily_unique_views(stream, "1 hour"), f"{scratch_dir}/log", f"{scratch_dir}/cp"))
+    found = compact_log(spark, f"{scratch_dir}/log", ["post_id", "day"]).select("day", "sessions")
+    assert rows(found) == [(dt.date(2026, 1, 1), 1), (dt.date(2026, 1, 2), 1)]
