@@ -23,10 +23,6 @@ def flag(expr: Column) -> Column:
     return F.coalesce(expr, F.lit(False))
 
 
-def _f(expr: Column) -> Column:
-    return expr
-
-
 def status_predicate(entity: str, status: str, threshold: int = DEFAULT_THRESHOLD) -> Column:
     """Predicate of one named status for ``post``, ``comment`` or ``user``."""
     issued, deleted = F.col("issued"), F.col("is_delete")
@@ -38,14 +34,14 @@ def status_predicate(entity: str, status: str, threshold: int = DEFAULT_THRESHOL
             "inactive": (~F.col("is_delete")) & (~F.col("active")),
             "cancelled": F.col("is_delete"),
         }
-        return _f(table[status])
+        return table[status]
     common = {
         "is_issued": live & (score < threshold),
         "not_audit": live & (audited == 0) & (score >= threshold),
         "unqualified": live & (audited == 1) & (score >= threshold),
     }
     if status in common:
-        return _f(common[status])
+        return common[status]
     if entity == "post":
         table = {
             "draft": (issued == 0) & (deleted == 0),
@@ -59,7 +55,7 @@ def status_predicate(entity: str, status: str, threshold: int = DEFAULT_THRESHOL
         raise ValueError(f"unknown entity {entity!r}")
     if status not in table:
         raise ValueError(f"unknown status {status!r} for {entity}")
-    return _f(table[status])
+    return table[status]
 
 
 def is_issued(threshold: int = DEFAULT_THRESHOLD) -> Column:

@@ -20,6 +20,7 @@ from civicops.functions.workdays import calendar_workdays, weekdays_between
 IMMEDIATE = "即办件"   # handled on the spot
 PROMISED = "承诺件"    # handled within a promised time
 CASE_TYPES = (IMMEDIATE, PROMISED)
+CALENDAR_DAYS = "自然日"  # a promise counted in calendar days
 
 BOOKKEEPING_COLUMNS = (
     "areacode", "belongsystem", "dataversion", "sync_status", "create_time", "sync_time",
@@ -98,7 +99,7 @@ def daily_volume(cases: DataFrame, infotype: str | None = None) -> DataFrame:
     """Cases per department and UTC acceptance date; days without cases give no row."""
     kept = of_type(cases, infotype).where(F.col("accept_time").isNotNull())
     return (kept.groupBy(utc_date("accept_time").alias("day"), "deptname")
-            .agg(F.count_distinct("projid").alias("num")))
+            .agg(F.count("projid").alias("num")))
 
 
 def spread_stats(counts: DataFrame, key: str = "deptname") -> DataFrame:
@@ -111,7 +112,7 @@ def daily_state_volume(cases: DataFrame, infotype: str | None = None) -> DataFra
     """Cases per department, handling state and UTC acceptance date."""
     kept = of_type(cases, infotype).where(F.col("accept_time").isNotNull())
     return (kept.groupBy("deptname", "handlestate", utc_date("accept_time").alias("day"))
-            .agg(F.count_distinct("projid").alias("num")))
+            .agg(F.count("projid").alias("num")))
 
 
 def turnaround(cases: DataFrame, infotype: str | None = IMMEDIATE) -> DataFrame:
@@ -131,7 +132,7 @@ def turnaround_stats(turnarounds: DataFrame) -> DataFrame:
 
 
 def department_totals(cases: DataFrame) -> DataFrame:
-    return cases.groupBy("deptname").agg(F.count_distinct("projid").alias("num"))
+    return cases.groupBy("deptname").agg(F.count("projid").alias("num"))
 
 
 def service_catalog(cases: DataFrame) -> DataFrame:
@@ -201,10 +202,55 @@ def calendar_turnaround(cases: DataFrame, days_off: DataFrame) -> DataFrame:
     return out.select("projid", "accept_day", "transact_day", "workdays", "promisevalue")
 
 
-def sla_breach(cases: DataFrame, workdays: DataFrame) -> DataFrame:
-    """Per department: measured cases, cases later than promised, and their share."""
-    measured = (workdays.select("projid", "workdays").join(cases.select("projid", "deptname", "promisevalue"), "projid")
-                .where(F.col("workdays").isNotNull() & F.col("promisevalue").isNotNull()))
+def overdue_cases(applications: DataFrame, acceptances: DataFrame, completions: DataFrame, days_off: DataFrame,
+                  as_of: str) -> DataFrame:
+    """Accepted cases without a completion whose promised days have passed on ``as_of``.
+
+    Days run from acceptance to ``as_of``, both included. A promise in calendar
+    days counts all of them, any other only those that are no days off.
+    """
+    still_open = (latest_applications(applications).select("projid", "deptname", "servicename")
+                  .join(first_acceptance(acceptances).where("promisevalue IS NOT NULL"), "projid")
+                  .join(completions.select("projid"), "projid", "left_anti")
+                  .select("projid", "deptname", "servicename", utc_date("accept_time").alias("accept_day"), "promisevalue",
+                          "promisetype", F.lit(as_of).cast("date").alias("as_of")).where("accept_day <= as_of"))
+    counted = calendar_workdays(still_open, "accept_day", "as_of", days_off)
+    all_days = F.datediff("as_of", "accept_day") + 1
+    elapsed = F.when(F.col("promisetype") == CALENDAR_DAYS, all_days).otherwise(F.col("workdays"))
+    return (counted.withColumn("elapsed_days", elapsed).where("elapsed_days > promisevalue")
+            .select("projid", "deptname", "servicename", "accept_day", "promisevalue", "elapsed_days",
+                    (F.col("elapsed_days") - F.col("promisevalue")).alias("days_over")))
+
+
+def source_problems(applications: DataFrame, acceptances: DataFrame, completions: DataFrame) -> DataFrame:
+    """``(projid, problem)``: why the reports would lose or misdate a case.
+
+    Each source is reduced to one row per case before they meet. Exact copies of
+    an acceptance count once.
+    """
+    applied = applications.select("projid").distinct().withColumn("applied", F.lit(True))
+    accepted = acceptances.distinct().groupBy("projid").agg(F.count(F.lit(1)).alias("acceptances"),
+                                                            F.min("accept_time").alias("accept_time"))
+    done = completions.groupBy("projid").agg(F.min("transact_time").alias("transact_time"),
+                                             F.bool_or(F.col("transact_time").isNull()).alias("endless"))
+    cases = applied.join(accepted, "projid", "full").join(done, "projid", "full").where("projid IS NOT NULL")
+    problems = {
+        "no_application": F.col("applied").isNull(),
+        "no_acceptance": F.col("acceptances").isNull(),
+        "no_completion": F.col("endless").isNull(),
+        "no_end_time": F.col("endless"),
+        "ended_early": F.col("transact_time") < F.col("accept_time"),
+        "repeat_acceptance": F.col("acceptances") > 1,
+    }
+    found = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in problems.items()]))
+    return cases.select("projid", F.explode(found).alias("problem"))
+
+
+def sla_breach(cases: DataFrame, days_off: DataFrame) -> DataFrame:
+    """Per department: measured cases, cases later than promised by working days, and their share."""
+    dated = cases.where("promisevalue IS NOT NULL").select("deptname", "promisevalue", utc_date("accept_time").alias("accept_day"),
+                                                           utc_date("transact_time").alias("transact_day"))
+    measured = calendar_workdays(dated, "accept_day", "transact_day", days_off).where("workdays IS NOT NULL")
     agg = measured.groupBy("deptname").agg(
         F.count(F.lit(1)).alias("measured"),
         F.count_if(F.col("workdays") > F.col("promisevalue")).alias("late"))
@@ -220,7 +266,7 @@ def department_scorecard(cases: DataFrame, ratings: DataFrame) -> DataFrame:
     turn = weekdays_between(utc_date("accept_time"), utc_date("transact_time"))
     load = (cases.where(F.col("deptname").isNotNull())
             .groupBy("deptname")
-            .agg(F.count_distinct("projid").alias("cases"), F.avg(turn).alias("avg_actual_days")))
+            .agg(F.count("projid").alias("cases"), F.avg(turn).alias("avg_actual_days")))
     rated = (ratings.where((F.col("object_type") == "部门") & F.col("evaluate_result").isNotNull())
              .groupBy(F.col("object_name").alias("deptname"))
              .agg(F.count(F.lit(1)).alias("ratings"),

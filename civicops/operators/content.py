@@ -19,6 +19,8 @@ from civicops.functions.text import any_element_matches, contains_match, mask_ph
 ADMIN_ROLES = ("r_admin", "r_root")
 STAFF_ROLES = ("r_editor", "r_admin", "r_root")
 MAX_PER_PAGE = 30
+#: What separates the words of an upload key and of a lower-cased text.
+WORD_BREAK = "[^a-z0-9]+"
 
 
 def status_sets(posts: DataFrame, comments: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
@@ -207,17 +209,28 @@ def public_copy(accounts: DataFrame, secret_cols: Sequence[str] = ("email", "per
 def orphan_uploads(posts: DataFrame) -> DataFrame:
     """Uploads (``imgs`` keys) not referenced in any post text of the same owner.
 
-    A left semi join on the owner with a substring residual: it emits no pairs,
-    and adaptive skew handling splits an owner with many uploads across tasks.
+    A word inside a key, with other characters on both sides, is a whole word of
+    any text that holds the key. So texts are looked up by the longest such word,
+    and only those that have it are searched for the whole key. Keys without such
+    a word, like ``a.png``, are searched for in all texts of their owner.
     """
     uploads = posts.select(F.col("user_id").alias("owner_id"), "post_id",
                            F.explode("imgs").alias("img")).select("owner_id", "post_id", F.col("img.key").alias("key"))
-    texts = posts.select(F.col("user_id").alias("t_owner"), F.lower("content").alias("t_text"))
-    cond = (F.col("owner_id") == F.col("t_owner")) & F.col("key").isNotNull() & \
-        (F.instr(F.col("t_text"), F.lower(F.col("key"))) > 0)
-    referenced = uploads.join(texts, cond, "left_semi").select("post_id", "key", F.lit(False).alias("orphan"))
-    return (uploads.join(referenced.dropDuplicates(["post_id", "key"]), ["post_id", "key"], "left")
-            .select("owner_id", "post_id", "key", F.coalesce("orphan", F.lit(True)).alias("orphan")))
+    words = F.split(F.lower("key"), WORD_BREAK)
+    inner = F.filter(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), lambda w: w != "")
+    keys = (uploads.where("key IS NOT NULL").select("owner_id", "key").distinct()
+            .withColumn("word", F.array_max(F.transform(inner, lambda w: F.struct(F.length(w), w.alias("word"))))["word"]))
+    texts = posts.select(F.col("user_id").alias("t_owner"), F.col("post_id").alias("t_post"), F.lower("content").alias("t_text"))
+    text_words = texts.select("t_owner", "t_post", F.explode(F.array_distinct(F.split("t_text", WORD_BREAK))).alias("t_word"))
+    holds = F.instr(F.col("t_text"), F.lower(F.col("key"))) > 0
+    by_word = (keys.join(text_words, (F.col("owner_id") == F.col("t_owner")) & (F.col("word") == F.col("t_word")))
+               .select("owner_id", "key", F.col("t_post").alias("in_post"))
+               .join(texts, (F.col("in_post") == F.col("t_post")) & holds, "left_semi").select("owner_id", "key"))
+    by_text = (keys.where("word IS NULL").join(texts, (F.col("owner_id") == F.col("t_owner")) & holds, "left_semi")
+               .select("owner_id", "key"))
+    referenced = by_word.unionByName(by_text).distinct().withColumn("referenced", F.lit(True))
+    return (uploads.join(referenced, ["owner_id", "key"], "left")
+            .select("owner_id", "post_id", "key", F.col("referenced").isNull().alias("orphan")))
 
 
 def rule_screen(comments: DataFrame, accounts: DataFrame, rules: Sequence[str],

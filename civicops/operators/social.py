@@ -144,50 +144,33 @@ def comment_notifications(comments: DataFrame, posts: DataFrame, threshold: int
     return notify.unionByName(rej.where(F.col("recipient_id").isNotNull()))
 
 
-def reply_tree(spark: SparkSession, comments: DataFrame, threshold: int = DEFAULT_THRESHOLD,
-               checkpoint_every: int = 1, max_depth: int | None = None) -> DataFrame:
+def reply_tree(spark: SparkSession, comments: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
     """Visible comment threads expanded to any depth as flat rows.
 
-    Breadth-first: each level joins the previous level's comments to their
-    visible replies. Levels are unioned and the lineage is cut with a reliable
-    checkpoint every few levels, so deep threads neither grow the plan without
-    bound nor depend on one task. A hidden comment stops its subtree because
-    only visible comments join.
+    Each comment knows the way up to some ancestor. In every round it is joined
+    to that ancestor and takes over its way, which doubles the distance, so a
+    thread of depth ``d`` needs about ``log2(d)`` rounds. A comment whose way meets
+    a hidden or unknown comment finds no row and is dropped, as is one that
+    meets itself. The rows of each round are checkpointed.
     """
     shared_dir(spark)  # make sure checkpoints have a shared home
-    visible = comments.where(status_predicate("comment", "is_issued", threshold)).select(
-        "comment_id", "target_id", "reply_id", "issue_time")
-    roots = visible.where(is_blank(F.col("reply_id")))
-    # Read once into the checkpoint folder: every level joins against these replies.
-    children = visible.where(~is_blank(F.col("reply_id"))).select("comment_id", "target_id", "reply_id").checkpoint()
-    level = roots.select("target_id", "comment_id", F.col("comment_id").alias("root_id"),
-                         F.lit(0).alias("depth"), F.array("comment_id").alias("path"))
-    levels = [level]
-    depth = 0
-    while True:
-        depth += 1
-        if max_depth is not None and depth > max_depth:
-            break
-        parents = level.select(F.col("comment_id").alias("reply_id"), "root_id", F.col("path").alias("_pp"))
-        nxt = children.join(parents, "reply_id").select(
-            "target_id", "comment_id", "root_id", F.lit(depth).alias("depth"),
-            F.concat("_pp", F.array("comment_id")).alias("path"))
-        if depth % checkpoint_every == 0:
-            nxt = nxt.checkpoint()
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        level = nxt
-    tree = levels[0]
-    for lv in levels[1:]:
-        tree = tree.unionByName(lv)
-    info = visible.select("comment_id", "reply_id", "issue_time")
-    tree = tree.join(info, "comment_id").withColumn(
-        "_parent", F.when(F.col("depth") == 0, F.lit(None).cast("string")).otherwise(F.col("reply_id")))
-    ranked = chunked_row_number(tree, ["target_id", "_parent"], "issue_time",
+    visible = comments.where(status_predicate("comment", "is_issued", threshold))
+    parent = F.when(~is_blank(F.col("reply_id")), F.col("reply_id"))
+    state = visible.select("target_id", "comment_id", "issue_time", parent.alias("parent_id"), parent.alias("up"),
+                           F.array("comment_id").alias("path"))
+    waiting = True
+    while waiting:
+        above = state.select(F.col("comment_id").alias("_above"), F.col("up").alias("_next"), F.col("path").alias("_way"))
+        climbed = (state.join(above, F.col("up") == F.col("_above")).where(~F.array_contains("_way", F.col("comment_id")))
+                   .select("target_id", "comment_id", "issue_time", "parent_id", F.col("_next").alias("up"),
+                           F.concat("_way", "path").alias("path")))
+        state = state.where("up IS NULL").unionByName(climbed).checkpoint()
+        waiting = not state.where("up IS NOT NULL").isEmpty()
+    ranked = chunked_row_number(state, ["target_id", "parent_id"], "issue_time",
                                 [F.col("issue_time").desc(), F.col("comment_id").asc()], "sibling_rank",
                                 descending=True)
-    return ranked.select("target_id", "comment_id", "root_id", F.col("depth").cast("int"), "path", "sibling_rank")
+    return ranked.select("target_id", "comment_id", F.element_at("path", 1).alias("root_id"),
+                         (F.size("path") - 1).alias("depth"), "path", "sibling_rank")
 
 
 def broadcast_audience(accounts: DataFrame, usernames: Sequence[str] | None = None,

@@ -117,10 +117,16 @@ def case_calendar_workdays(spark: SparkSession, base: str) -> DataFrame:
     return C.calendar_turnaround(load_cases(spark, base), read_table(spark, base, "days_off"))
 
 
+def case_overdue_list(spark: SparkSession, base: str, as_of: str = "2026-06-30") -> DataFrame:
+    return C.overdue_cases(*_tables(spark, base), read_table(spark, base, "days_off"), as_of)
+
+
+def case_source_reconcile(spark: SparkSession, base: str) -> DataFrame:
+    return C.source_problems(*_tables(spark, base))
+
+
 def case_sla_breach(spark: SparkSession, base: str) -> DataFrame:
-    cases = load_cases(spark, base)
-    days = C.calendar_turnaround(cases, read_table(spark, base, "days_off"))
-    return C.sla_breach(cases, days)
+    return C.sla_breach(load_cases(spark, base), read_table(spark, base, "days_off"))
 
 
 def department_scorecard(spark: SparkSession, base: str) -> DataFrame:
@@ -284,3 +290,19 @@ CASE_JOIN_SQL = JOINED_CASES_SQL
 CASE_SPLIT_BY_TYPE_SQL = f"""SELECT projid, trim(infotype) AS type_key, infotype, deptname, servicename, accept_time,
  transact_time, promisevalue FROM ({JOINED_CASES_SQL}) WHERE trim(infotype) IN ('即办件', '承诺件')"""
 CASE_DAILY_BACKLOG_SQL = f"""SELECT deptname, day, count(*) AS open_cases FROM ({CASE_OPEN_DAYS_SQL}) GROUP BY deptname, day"""
+CASE_OVERDUE_LIST_SQL = f"""WITH o AS (SELECT l.projid, l.deptname, l.servicename, CAST(timezone('UTC', a.accept_time) AS DATE) AS accept_day,
+  a.promisevalue, a.promisetype FROM ({LATEST_APPLICATIONS_SQL}) l
+ JOIN (SELECT * FROM case_accept QUALIFY row_number() OVER (PARTITION BY projid ORDER BY accept_time NULLS LAST) = 1) a USING (projid)
+ WHERE l.projid NOT IN (SELECT projid FROM case_transact WHERE projid IS NOT NULL)),
+e AS (SELECT * EXCLUDE (promisetype), CAST(DATE '2026-06-30' - accept_day + 1 - CASE WHEN promisetype = '自然日' THEN 0
+  ELSE (SELECT count(DISTINCT day) FROM days_off WHERE day BETWEEN accept_day AND DATE '2026-06-30') END AS INT) AS elapsed_days
+ FROM o WHERE accept_day <= DATE '2026-06-30')
+SELECT *, elapsed_days - promisevalue AS days_over FROM e WHERE elapsed_days > promisevalue"""
+CASE_SOURCE_RECONCILE_SQL = """WITH p AS (SELECT projid FROM case_apply UNION SELECT projid FROM case_accept UNION SELECT projid FROM case_transact),
+a AS (SELECT projid, count(*) AS n, min(accept_time) AS first FROM (SELECT DISTINCT * FROM case_accept) GROUP BY projid)
+SELECT projid, 'no_application' AS problem FROM p WHERE projid NOT IN (SELECT projid FROM case_apply)
+UNION ALL SELECT projid, 'no_acceptance' FROM p WHERE projid NOT IN (SELECT projid FROM case_accept)
+UNION ALL SELECT projid, 'no_completion' FROM p WHERE projid NOT IN (SELECT projid FROM case_transact)
+UNION ALL SELECT projid, 'no_end_time' FROM case_transact WHERE transact_time IS NULL
+UNION ALL SELECT t.projid, 'ended_early' FROM case_transact t JOIN a USING (projid) WHERE t.transact_time < a.first
+UNION ALL SELECT projid, 'repeat_acceptance' FROM a WHERE n > 1"""

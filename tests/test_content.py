@@ -131,3 +131,15 @@ def test_daily_trend_gap_rule(spark):
     df = spark.createDataFrame([(t(2026, 1, 8, 1),), (t(2026, 1, 8, 2),), (t(2026, 1, 1),)], "issue_time timestamp")
     got = {r["day"]: r["num"] for r in daily_trend(df, "issue_time", "2026-01-10 12:00:00", 3).collect()}
     assert got == {dt.date(2026, 1, 7): 0, dt.date(2026, 1, 8): 2}
+
+
+def test_orphan_uploads_match_plain_search(spark):
+    # Made-up uploads of two owners: long and short keys, one in upper case, one inside a longer word, one missing.
+    keys = ["img/ab12-0.jpg", "img/ab12-1.jpg", "a.png", "b", "IMG/Cd34.PNG", "-x-", "", None, "img/zz99.jpg"]
+    texts = ["see img/AB12-0.jpg here", "xa.pngx and img/cd34.png", "ab12-1.jpg only", "-x- img/zz99.jpeg"]
+    posts = [(f"p{i}", "u" if i % 3 else "v", texts[i % len(texts)], keys[i % len(keys):][:2]) for i in range(18)]
+    df = spark.createDataFrame([(p, u, t, [(k,) for k in ks]) for p, u, t, ks in posts],
+                               "post_id string, user_id string, content string, imgs array<struct<key: string>>")
+    expect = sorted((u, p, str(k), k is None or not any(k.lower() in t.lower() for _, o, t, _ in posts if o == u))
+                    for p, u, _, ks in posts for k in ks)
+    assert sorted((r["owner_id"], r["post_id"], str(r["key"]), r["orphan"]) for r in C.orphan_uploads(df).collect()) == expect

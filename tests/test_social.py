@@ -154,3 +154,14 @@ def test_counts_on_a_skewed_log(spark):
     top = S.heavy_hitters(df, 1).first()
     assert top["target_id"] == "hot" and top["approx_events"] == int((pdf.target_id == "hot").sum())
     assert df.where(F.col("target_id") == "hot").count() > 2000
+
+
+def test_reply_tree_of_a_long_chain_and_a_cycle(spark):
+    # Made-up threads: 300 comments that each answer the one before, and three that answer each other in a circle.
+    rows = [(f"c{i:03}", f"c{i - 1:03}" if i else "") for i in range(300)]
+    rows += [("x", "y"), ("y", "z"), ("z", "x"), ("below", "x")]
+    df = spark.createDataFrame(rows, "comment_id string, reply_id string").selectExpr(
+        "*", "'p' AS target_id", "1 AS issued", "0 AS is_delete", "0 AS audit_score", "timestamp'2026-01-01' AS issue_time")
+    got = {r["comment_id"]: r for r in S.reply_tree(spark, df).collect()}
+    assert len(got) == 300
+    assert all(got[f"c{i:03}"]["path"] == [f"c{j:03}" for j in range(i + 1)] and got[f"c{i:03}"]["depth"] == i for i in range(300))
