@@ -65,22 +65,23 @@ def ipv4_number(c: Column) -> Column:
 
 
 def geo_enrich(logins: DataFrame, ranges: DataFrame, ip_col: str = "ip", bucket_bits: int = 16) -> DataFrame:
-    """Attach the geo columns of the address range holding each login's IP; no match gives NULL.
+    """Attach the geo columns of the narrowest address range holding each login's IP; no match gives NULL.
 
-    Ranges are expanded into the /16 buckets they touch, so the join is an
-    equi-join on the bucket plus a ``between`` residual instead of a
-    nested-loop join over all ranges.
+    Each different address is looked up once. Ranges are expanded into the /16
+    buckets they touch, so the lookup is an equi-join on the bucket plus a
+    ``between`` residual instead of a nested-loop join over all ranges.
     """
     geo_cols = [c for c in ranges.columns if c not in ("start_num", "end_num")]
     shift = 2 ** (32 - bucket_bits)
-    r = ranges.select("start_num", "end_num", *geo_cols).withColumn(
+    r = ranges.where("start_num <= end_num").withColumn(
         "_b", F.explode(F.sequence(F.floor(F.col("start_num") / shift), F.floor(F.col("end_num") / shift))))
-    r = r.select(*[F.col(c).alias(f"_g_{c}") for c in r.columns])
-    num = ipv4_number(F.col(ip_col))
-    keyed = logins.withColumn("_ipn", num).withColumn("_b", F.floor(F.col("_ipn") / shift))
-    cond = (F.col("_b") == F.col("_g__b")) & F.col("_ipn").between(F.col("_g_start_num"), F.col("_g_end_num"))
-    out = keyed.join(r, cond, "left")
-    return out.select(*logins.columns, *[F.col(f"_g_{c}").alias(c) for c in geo_cols])
+    ips = (logins.select(F.col(ip_col).alias("_ip")).distinct().withColumn("_n", ipv4_number(F.col("_ip")))
+           .withColumn("_b", F.floor(F.col("_n") / shift)))
+    width = (F.col("end_num") - F.col("start_num")).alias("width")
+    found = (ips.join(r, "_b").where(F.col("_n").between(F.col("start_num"), F.col("end_num"))).groupBy("_ip")
+             .agg(F.min(F.struct(width, "start_num", *geo_cols)).alias("_geo")))
+    return logins.join(found, F.col(ip_col) == F.col("_ip"), "left").select(
+        *logins.columns, *[F.col(f"_geo.{c}").alias(c) for c in geo_cols])
 
 
 def unreferenced_rows(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str,

@@ -219,19 +219,22 @@ def sync_snapshot(stored: DataFrame, declared: DataFrame, keys: Sequence[str], k
 
 
 def version_snapshot(history: DataFrame, edits: DataFrame, version: str, keys: Sequence[str], value_cols: Sequence[str],
-                     keep: int = 15) -> DataFrame:
-    """Copy the newest version, apply ``edits`` (by ``keys``) as a new version, keep ``keep`` versions.
+                     keep: int = 15, next_version: str | int | None = None) -> DataFrame:
+    """Copy the newest version, apply ``edits`` (by ``keys``) as a new version, keep ``keep`` older versions.
+
+    The new version is ``next_version``, or the newest number plus one.
 
     Versions are ranked with a distinct-and-rank over the version column only
     (one row per version), so the retention rule costs one small aggregate.
     """
-    newest = history.agg(F.max(version)).first()[0] or 0
+    newest = history.agg(F.max(version)).first()[0]
+    following = next_version if next_version is not None else (newest or 0) + 1
     current = history.where(F.col(version) == newest)
     upd = edits.select(*keys, *[F.col(c).alias(f"_e_{c}") for c in value_cols])
     applied = current.join(upd, list(keys), "full_outer")  # an edit may name a new key
     for c in value_cols:
         applied = applied.withColumn(c, F.coalesce(F.col(f"_e_{c}"), F.col(c))).drop(f"_e_{c}")
-    new_rows = applied.withColumn(version, F.lit(newest + 1).cast(history.schema[version].dataType))
+    new_rows = applied.withColumn(version, F.lit(following).cast(history.schema[version].dataType))
     combined = history.unionByName(new_rows.select(*history.columns))
     versions = combined.select(version).distinct()
     ranked = versions.withColumn("_r", F.row_number().over(Window.orderBy(F.col(version).desc())))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TYPE_TAGS = ("int", "float", "bool", "string", "list", "object")
+#: Other names of type tags.
+TAG_NAMES = {"dict": "object", "password": "string"}
 
 
 def coerce_values(df: DataFrame, value: str = "value", type_tag: str = "type") -> DataFrame:
@@ -16,6 +18,8 @@ def coerce_values(df: DataFrame, value: str = "value", type_tag: str = "type") -
     Exactly one of the typed columns is set when ``error`` is NULL.
     """
     v, tag = F.col(value), F.lower(F.col(type_tag))
+    for name, same in TAG_NAMES.items():
+        tag = F.when(tag == name, same).otherwise(tag)
     text = F.trim(v)
     as_int = text.try_cast("long")
     as_float = text.try_cast("double")

@@ -35,10 +35,13 @@ def file_inventory(spark: SparkSession, path: str, pattern: str | None = None, k
 
 
 def checksum_reconcile(expected: DataFrame, stored: DataFrame, key: str = "key", digest: str = "sha256") -> DataFrame:
-    """Mark each expected object as ``match``, ``different`` or ``missing`` (left join on the key)."""
-    s = stored.select(F.col(key), F.col(digest).alias("_stored"))
+    """Mark each expected object as ``match``, ``different`` or ``missing`` (left join on the key).
+
+    A stored object without a digest could not be read, which counts as different.
+    """
+    s = stored.select(F.col(key), F.col(digest).alias("_stored"), F.lit(True).alias("_there"))
     out = expected.join(s, key, "left")
-    status = (F.when(F.col("_stored").isNull(), "missing").when(F.col("_stored") == F.col(digest), "match")
+    status = (F.when(F.col("_there").isNull(), "missing").when(F.col("_stored") == F.col(digest), "match")
               .otherwise("different"))
     return out.select(key, F.col(digest).alias("expected_digest"), F.col("_stored").alias("stored_digest"),
                       status.alias("status"))

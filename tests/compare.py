@@ -11,7 +11,8 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ("case_apply", "case_accept", "case_transact", "case_rating", "days_off", "accounts", "posts",
-          "comments", "interactions", "login_log", "web_log", "feed_raw", "platform_log", "platform_items")
+          "comments", "interactions", "login_log", "web_log", "feed_raw", "platform_log", "platform_items",
+          "settings", "post_edits")
 
 
 def duckdb_rows(base: str, sql: str) -> tuple[list[str], list[tuple]]:
