@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from civicops.operators.joins import broadcast_if_small
+from civicops.session import shared_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -25,11 +26,14 @@ def slices(batches: Iterable[pa.RecordBatch], rows: int = 256) -> Iterator[pa.Re
             yield batch.slice(start, rows)
 
 
-def without_keys(df: DataFrame, dropped: DataFrame, key: str) -> DataFrame:
+def without_keys(df: DataFrame, dropped: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Rows of ``df`` whose ``key`` is not in ``dropped``; rows with a null key stay.
 
-    ``dropped`` has the one column ``key``. A small set is sent to every task, so
-    the wide rows of ``df`` are not shuffled; a large one is joined by a shuffle.
+    ``dropped`` has the one column ``key`` and is computed once. A set of at most
+    ``max_broadcast`` keys is sent to every task, so the wide rows of ``df`` are not
+    shuffled; a larger one is joined by a shuffle.
     """
-    keys = broadcast_if_small(dropped.select(F.col(key).alias("_dropped_key")).distinct(), MAX_BROADCAST_KEYS)
+    shared_dir(df.sparkSession)
+    stored = dropped.select(F.col(key).alias("_dropped_key")).distinct().checkpoint()
+    keys = broadcast_if_small(stored, max_broadcast)
     return df.join(keys, df[key] == keys["_dropped_key"], "left_anti")

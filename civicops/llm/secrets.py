@@ -40,6 +40,8 @@ RULES = (
 )
 #: Change this when ``RULES`` change: all blobs are then scanned anew.
 RULES_VERSION = "1"
+#: Known blobs that are sent to every task at most, about 20 MB of their hashes and paths.
+MAX_BROADCAST_BLOBS = 200_000
 SPANS = "array<struct<start: bigint, kind: int, end: bigint>>"
 LEDGER = f"rules string, blob string, spans {SPANS}"
 
@@ -78,7 +80,7 @@ def scan_versions(versions: DataFrame, ledger_dir: str, path_col: str = "path",
     seen = (paths.join(readers, F.col("blob") == F.col("of")).join(ledger(), F.col("blob") == F.col("known"), "left")
             .where(~F.col("path").eqNullSafe(F.col("reader")) | F.col("known").isNotNull()))
     key = F.concat_ws(" ", "blob", F.col("path").cast("string"))
-    unseen = without_keys(rows.select(key.alias("key"), "blob", "text"), seen.select(key.alias("key")), "key")
+    unseen = without_keys(rows.select(key.alias("key"), "blob", "text"), seen.select(key.alias("key")), "key", MAX_BROADCAST_BLOBS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         span = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64())]))
