@@ -3,17 +3,20 @@
 * ``latest_match``: as-of join of attempts to the newest earlier issued record.
 * ``geo_enrich``: address-range join through an equi-join on a /16 bucket.
 * ``unreferenced_rows``: parents no live child refers to (anti join).
+* ``role_access``: which roles meet a rule's bit mask.
 * ``unread_counts`` and ``named_counters``: message counters in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from civicops.operators.joins import broadcast_if_small
+
 
 def latest_match(attempts: DataFrame, issued: DataFrame, key: str, ts: str, value: str, attempt_id: str,
                  ttl_seconds: int = 600, chunk_seconds: int = 86_400) -> DataFrame:
@@ -91,6 +94,24 @@ def unreferenced_rows(parents: DataFrame, children: DataFrame, parent_key: str,
     return parents.join(kids.select(F.col(child_key).alias(parent_key)).distinct(), parent_key, "left_anti")
 
 
+def role_access(rules: DataFrame, roles: DataFrame, accounts: DataFrame, permissions: Mapping[str, int]) -> DataFrame:
+    """One row per rule and role: what the rule requires, whether the role has it, and how many live accounts that admits.
+
+    A rule's ``custom_permission`` replaces its ``permission`` unless it is null or 0. A role is
+    allowed if it shares a bit with what is required, or if nothing is. The result has every pair,
+    so each rule meets the roles, of which a platform has few.
+    """
+    required = F.coalesce(F.when(F.col("custom_permission") != 0, F.col("custom_permission")), "permission", F.lit(0)).cast("long")
+    names = F.array_compact(F.array(*[F.when(F.col("required").bitwiseAND(F.lit(bit).cast("long")) != 0, name)
+                                      for name, bit in sorted(permissions.items())]))
+    live = accounts.where("active AND NOT is_delete").groupBy(F.col("role_id").alias("of")).agg(F.count(F.lit(1)).alias("live"))
+    held = roles.select("role_id", F.coalesce("permission", F.lit(0)).alias("held")).join(live, F.col("role_id") == F.col("of"), "left")
+    allowed = (F.col("required") == 0) | (F.col("required").bitwiseAND(F.col("held")) != 0)
+    return (rules.select("rule_id", required.alias("required")).crossJoin(broadcast_if_small(held, 10_000))
+            .select("rule_id", "role_id", "required", allowed.alias("allowed"), names.alias("permission_names"),
+                    F.when(allowed, F.coalesce("live", F.lit(0))).otherwise(0).cast("long").alias("live_accounts")))
+
+
 def unread_counts(messages: DataFrame, user: str = "user_id", label: str = "label", status: str = "status",
                   read_value: str = "have_read") -> DataFrame:
     """Messages per user and label whose status is not read; a missing status counts as unread."""

@@ -8,9 +8,11 @@ trained and applied with joins and aggregates, so it scales with the corpus.
 from __future__ import annotations
 
 import math
+import re
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from civicops.functions.status import DEFAULT_THRESHOLD
-from civicops.operators.joins import broadcast_if_small
 from civicops.session import shared_dir
 
 # Scorer helpers run inside Python workers; ship them by value so executors
@@ -35,15 +36,15 @@ VERDICT = T.StructType([
 
 def keyword_scorer(words: Sequence[str], hit_score: int = 100, review_score: int = 60) -> Scorer:
     """A simple scorer: full score when any word occurs twice or more, review on one hit."""
-    lowered = [w.lower() for w in words]
+    patterns = [re.escape(w.lower()) for w in words]
 
     def score(texts: pd.Series) -> pd.DataFrame:
         t = texts.fillna("").str.lower()
-        hits = sum(t.str.count(w) for w in lowered) if lowered else pd.Series(0, index=t.index)
-        s = hits.map(lambda h: hit_score if h >= 2 else (review_score if h == 1 else 0)).astype("int32")
-        label = hits.map(lambda h: "keyword" if h else "clean")
-        suggestion = hits.map(lambda h: "block" if h >= 2 else ("review" if h == 1 else "pass"))
-        return pd.DataFrame({"score": s, "label": label, "suggestion": suggestion})
+        hits = sum((t.str.count(p) for p in patterns), pd.Series(0, index=t.index))
+        level = np.minimum(hits.to_numpy(), 2)
+        return pd.DataFrame({"score": np.array([0, review_score, hit_score], "int32")[level],
+                             "label": np.array(["clean", "keyword", "keyword"], object)[level],
+                             "suggestion": np.array(["pass", "review", "block"], object)[level]})
 
     return score
 
@@ -87,49 +88,44 @@ def moderate(df: DataFrame, text_col: str, scorer: Scorer | None, enabled: bool
 TOKEN = r"\p{IsHan}|[\p{L}\p{N}]+"
 
 
-def tokens(text: Column) -> Column:
-    """Lower-cased word tokens; each Han character is its own token."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+#: Tokens are hashed into this many weights, so that the weights always fit a broadcast.
+BUCKETS = 1 << 18
 
 
-def train_naive_bayes(docs: DataFrame, text_col: str, label_col: str, alpha: float = 1.0,
-                      min_count: int = 1) -> tuple[DataFrame, float]:
-    """Multinomial naive Bayes: ``(weights(token, llr), log_prior_ratio)``.
+def token_buckets(text: Column) -> Column:
+    """The weight that each lower-cased word of a text adds; each Han character is its own word."""
+    words = F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    return F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)))
 
-    ``llr`` is the log-likelihood ratio of a token for the positive class with
-    add-``alpha`` smoothing. Counting is one aggregate over exploded tokens.
+
+def train_naive_bayes(docs: DataFrame, text_col: str, label_col: str, alpha: float = 1.0) -> tuple[DataFrame, float]:
+    """Multinomial naive Bayes: ``(weights(bucket, llr), log_prior_ratio)``.
+
+    ``llr`` is the log-likelihood ratio of a bucket's tokens for the positive class
+    with add-``alpha`` smoothing. Rows without a label or text add nothing.
     """
-    shared_dir(docs.sparkSession)  # checkpoints below need the shared folder
-    exploded = docs.select(F.col(label_col).cast("int").alias("y"), F.explode(tokens(F.col(text_col))).alias("token"))
-    counts = exploded.groupBy("token").agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg"))
-    # Checkpointed once: the totals, the weights and the broadcast check all read it.
-    counts = counts.where(F.col("pos") + F.col("neg") >= min_count).checkpoint()
-    totals = counts.agg(F.sum("pos").alias("tp"), F.sum("neg").alias("tn"), F.count(F.lit(1)).alias("v"))
-    classes = docs.agg(F.count_if(F.col(label_col).cast("int") == 1).alias("dp"),
-                       F.count_if(F.col(label_col).cast("int") == 0).alias("dn"))
-    # Four scalars (token and document totals per class) come back to the driver.
-    t = totals.first()
-    c = classes.first()
-    tp, tn, v = (t["tp"] or 0), (t["tn"] or 0), (t["v"] or 0)
-    dp, dn = c["dp"] or 0, c["dn"] or 0
-    denom_p = tp + alpha * max(v, 1)
-    denom_n = tn + alpha * max(v, 1)
-    weights = counts.select("token", (F.log((F.col("pos") + alpha) / denom_p) - F.log((F.col("neg") + alpha) / denom_n)).alias("llr"))
-    return weights, math.log((dp + 1) / (dn + 1))
-
-
-def apply_naive_bayes(items: DataFrame, id_cols: Sequence[str], text_col: str, weights: DataFrame, log_prior: float,
-                      max_vocab_broadcast: int = 2_000_000) -> DataFrame:
+    shared_dir(docs.sparkSession)  # the checkpoint below needs the shared folder
+    y = F.col(label_col).cast("int")
+    counts = (docs.select(y.alias("y"), F.explode(token_buckets(F.col(text_col))).alias("bucket")).groupBy("bucket")
+              .agg(F.count_if(F.col("y") == 1).alias("pos"), F.count_if(F.col("y") == 0).alias("neg")).checkpoint())
+    # Sums of tokens and documents per class come back to the driver.
+    seen = counts.agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.count(F.lit(1)).alias("buckets")).first()
+    classes = docs.agg(F.count_if(y == 1).alias("pos"), F.count_if(y == 0).alias("neg")).first()
+
+    def log_share(side: str) -> Column:
+        return F.log((F.col(side) + alpha) / ((seen[side] or 0) + alpha * max(seen["buckets"], 1)))
+
+    weights = counts.select("bucket", (log_share("pos") - log_share("neg")).alias("llr"))
+    return weights, math.log((classes["pos"] + 1) / (classes["neg"] + 1))
+
+
+def apply_naive_bayes(items: DataFrame, id_cols: Sequence[str], text_col: str, weights: DataFrame, log_prior: float) -> DataFrame:
     """Score items: ``score`` is the positive-class probability scaled to 0-100.
 
-    Token weights are broadcast when the vocabulary's measured size allows,
-    which also keeps very common tokens from forming a skewed join key; beyond
-    that, adaptive execution splits the skewed token partitions.
+    An item without words gets the score of the prior alone. The sums combine before the shuffle.
     """
-    w = broadcast_if_small(weights, max_vocab_broadcast)
-    toks = items.select(*id_cols, F.explode(tokens(F.col(text_col))).alias("token"))
-    summed = toks.join(w, "token").groupBy(*id_cols).agg(F.sum("llr").alias("_llr"))
-    scored = items.select(*id_cols).join(summed, list(id_cols), "left")
-    logit = F.lit(log_prior) + F.coalesce(F.col("_llr"), F.lit(0.0))
+    found = items.select(*id_cols, F.explode_outer(token_buckets(F.col(text_col))).alias("bucket")).join(
+        F.broadcast(weights), "bucket", "left")
+    logit = F.lit(log_prior) + F.coalesce(F.sum("llr"), F.lit(0.0))
     prob = 1 / (1 + F.exp(-F.greatest(F.least(logit, F.lit(700.0)), F.lit(-700.0))))
-    return scored.select(*id_cols, (prob * 100).alias("score"))
+    return found.groupBy(*id_cols).agg((prob * 100).alias("score"))

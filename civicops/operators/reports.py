@@ -1,7 +1,7 @@
 """Dashboard reports: activity counters, daily trends, report recency and roll-ups.
 
 Every report is one or two aggregates with map-side partial combination; gap
-filling joins a date spine whose length is bounded by the report window.
+filling looks up each day of the report window in the counts.
 """
 
 from __future__ import annotations
@@ -44,12 +44,15 @@ def activity_summary(posts: DataFrame, comments: DataFrame, accounts: DataFrame,
 
 
 def fill_daily(counts: DataFrame, start_day: dt.date, series: str | None = None) -> DataFrame:
-    """Zero-fill ``(series?, day, num)`` from ``start_day`` to each series' last counted day."""
+    """Zero-fill ``(series?, day, num)`` from ``start_day`` to each series' last counted day.
+
+    A series has one count per day of the window, so its counts fit one map and the table is read once.
+    """
     keys = [series] if series else []
-    last = counts.groupBy(*keys).agg(F.max("day").alias("_last"))
-    spine = last.select(*keys, F.explode(F.sequence(F.lit(start_day), F.col("_last"))).alias("day"))
-    out = spine.join(counts, keys + ["day"], "left")
-    return out.select(*keys, "day", F.coalesce("num", F.lit(0)).cast("long").alias("num"))
+    per_series = counts.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("day", "num"))).alias("nums"),
+                                           F.max("day").alias("last"))
+    days = per_series.select(*keys, "nums", F.explode(F.sequence(F.lit(start_day), F.col("last"))).alias("day"))
+    return days.select(*keys, "day", F.coalesce(F.try_element_at("nums", "day"), F.lit(0)).cast("long").alias("num"))
 
 
 def post_daily_trend(posts: DataFrame, as_of, days: int = 7, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:

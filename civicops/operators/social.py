@@ -30,11 +30,15 @@ def unique_views(interactions: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("views"), F.count(F.lit(1)).alias("sessions"))
 
 
-def approx_distinct_viewers(interactions: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct sessions per post and UTC day (sketches merge map-side)."""
+def approx_distinct_viewers(interactions: DataFrame, log_size: int = 12) -> DataFrame:
+    """HyperLogLog estimate of distinct sessions per post and UTC day.
+
+    A sketch starts small and grows to at most ``2 ** log_size`` slots; 12 keeps the
+    relative standard error under 2%. Sketches merge before the shuffle.
+    """
     views = interactions.where((F.col("action") == "view") & (F.col("target_type") == "post"))
     return views.groupBy(F.col("target_id").alias("post_id"), utc_date("event_time").alias("day")).agg(
-        F.approx_count_distinct("session_id", rsd).alias("approx_sessions"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("session_id", log_size)).alias("approx_sessions"))
 
 
 def heavy_hitters(interactions: DataFrame, k: int = 20) -> DataFrame:

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civicops.operators import cases as C
 from civicops.session import ensure_utc, run_dir, shared_dir
-from civicops.sources.tables import read_table
+from civicops.sources.tables import read_table, write_reports
 from civicops.functions.workdays import register_sql_workdays
 from civicops.functions.times import instant_lit
 
@@ -199,19 +197,7 @@ def run_case_reports(spark: SparkSession, base: str, out_dir: str, parallel: int
     C.case_join(apply, accept, transact).write.mode("overwrite").parquet(f"{out_dir}/case_join")
     cases = spark.read.parquet(f"{out_dir}/case_join")
     apps = C.latest_applications(apply).checkpoint()
-    frames = report_frames(apps, cases, ratings)
-
-    def write(name: str) -> None:
-        frames[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        list(pool.map(write, frames))
-    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(name).alias("report"), "row_count") for name in frames]
-    result = counts[0]
-    for frame in counts[1:]:
-        result = result.unionByName(frame)
-    return result
+    return write_reports(spark, report_frames(apps, cases, ratings), out_dir, parallel)
 
 
 def case_report_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicops.functions.status import DEFAULT_THRESHOLD
 from civicops.operators import moderation as MOD
 from civicops.operators.content import STAFF_ROLES
 from civicops.session import ensure_utc
@@ -38,11 +37,17 @@ def moderation_route(spark: SparkSession, base: str, words: Sequence[str] = DEFA
     return out.select("entity", "item_id", "audit_score", "audit_label", "route", "flagged")
 
 
-def moderation_score_model(spark: SparkSession, base: str, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Train on manually audited items (flagged when the stored score reaches ``threshold``), score the unaudited."""
-    items = _items(spark, base)
-    labelled = items.where(F.col("audited") == 1).withColumn("y", (F.col("audit_score") >= threshold).cast("int"))
-    weights, prior = MOD.train_naive_bayes(labelled, "text", "y")
-    pending = items.where(F.coalesce(F.col("audited"), F.lit(0)) == 0)
+def audited_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Texts submitted for audit: ``(entity, item_id, text, violation)``; ``violation`` is null for waiting ones."""
+    log = read_table(spark, base, "platform_log").where(F.col("kind").isin("audit_post", "audit_comment"))
+    return log.select(F.col("kind").alias("entity"), F.col("record_id").cast("string").alias("item_id"), "text", "violation")
+
+
+def moderation_score_model(spark: SparkSession, base: str) -> DataFrame:
+    """Learn from all audit decisions; score what waits for one: submitted texts, and posts and comments not audited."""
+    texts = audited_texts(spark, base)
+    weights, prior = MOD.train_naive_bayes(texts.where("violation IS NOT NULL"), "text", "violation")
+    pending = _items(spark, base).where(F.coalesce("audited", F.lit(0)) == 0).select("entity", "item_id", "text").unionByName(
+        texts.where("violation IS NULL").drop("violation"))
     scored = MOD.apply_naive_bayes(pending, ["entity", "item_id"], "text", weights, prior)
     return scored.withColumn("suggestion", F.when(F.col("score") >= 50, "review").otherwise("pass"))

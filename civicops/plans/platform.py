@@ -16,6 +16,12 @@ MEDIA_TYPES = ("image", "text", "video", "audio", "other")
 INBOX = ("notice", "private_letter")
 AVATAR_TYPES = ("image/png", "image/jpeg", "image/jpg", "image/gif")
 AVATAR_BYTES = 10 * 1024 * 1024
+#: The permission that each bit of a role's or an address's mask stands for.
+PERMISSIONS = {
+    "USER": 1, "STAFF": 128, "REPORT": 256, "EDITOR": 512, "AUDIT": 1024, "USER_MANAGE": 2048, "ORDER": 4096, "FINANCE": 8192,
+    "DATA_MANAGE": 16384, "WEB_SETTING": 32768, "SYS_SETTING": 65536, "ADMIN": 134217728, "IMPORTANT_DATA_DEL": 536870912,
+    "ROOT": 2147483648,
+}
 
 
 def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -56,6 +62,19 @@ def unused_roles(spark: SparkSession, base: str) -> DataFrame:
     return L.unreferenced_rows(roles, _t(spark, base, "accounts"), "role_id", "role_id", live=~F.col("is_delete"))
 
 
+def url_role_access(spark: SparkSession, base: str) -> DataFrame:
+    """Which roles may call each registered address, under its custom permission where it has one, and how many accounts hold them."""
+    rules = _items(spark, base, "url_rule").select(F.col("key").alias("rule_id"), "permission", "custom_permission")
+    roles = _items(spark, base, "role").select(F.col("key").alias("role_id"), "permission")
+    return L.role_access(rules, roles, _t(spark, base, "accounts"), PERMISSIONS)
+
+
+def media_file_inventory(spark: SparkSession, base: str, pattern: str | None = None, keep: bool = True,
+                         prefix: str | None = None) -> DataFrame:
+    """Key, size, time and hash of the stored files, without or with only those that ``prefix`` and ``pattern`` select."""
+    return files.file_inventory(_items(spark, base, "stored_file"), pattern, keep, prefix)
+
+
 def category_rename_propagate(spark: SparkSession, base: str) -> DataFrame:
     """Posts whose copied category name is an old one get the current name."""
     renamed = _items(spark, base, "category").where("type = 'post' AND old_name IS NOT NULL")
@@ -158,6 +177,17 @@ MESSAGE_UNREAD_COUNTS_SQL = """SELECT user_id, label, count(*) AS unread FROM pl
 WHERE kind IN ('notice', 'private_letter') AND status IS DISTINCT FROM 'have_read' GROUP BY user_id, label"""
 UNUSED_ROLES_SQL = """SELECT key AS role_id, name AS role_name FROM platform_items WHERE kind = 'role'
 AND key NOT IN (SELECT role_id FROM accounts WHERE NOT is_delete AND role_id IS NOT NULL)"""
+_PERMISSION_ROWS = ", ".join(f"('{name}', {bit})" for name, bit in PERMISSIONS.items())
+URL_ROLE_ACCESS_SQL = f"""WITH u AS (SELECT key AS rule_id, coalesce(nullif(custom_permission, 0), permission, 0) AS required
+ FROM platform_items WHERE kind = 'url_rule'),
+r AS (SELECT key AS role_id, coalesce(permission, 0) AS held FROM platform_items WHERE kind = 'role'),
+p AS (SELECT *, required = 0 OR required & held <> 0 AS allowed FROM u, r)
+SELECT rule_id, role_id, required, allowed,
+ (SELECT coalesce(list(name ORDER BY name), []) FROM (VALUES {_PERMISSION_ROWS}) n(name, bit) WHERE bit & required <> 0) AS permission_names,
+ CASE WHEN allowed THEN (SELECT count(*) FROM accounts a WHERE a.role_id = p.role_id AND active AND NOT is_delete) ELSE 0 END AS live_accounts
+FROM p"""
+MEDIA_FILE_INVENTORY_SQL = """SELECT key, octet_length(content) AS size, time AS mtime, sha256(content) AS sha256
+FROM platform_items WHERE kind = 'stored_file'"""
 CATEGORY_RENAME_PROPAGATE_SQL = """SELECT post_id, coalesce(c.name, category) AS category, coalesce(c.name <> category, false) AS renamed
 FROM posts LEFT JOIN (SELECT old_name, min(name) AS name FROM platform_items WHERE kind = 'category' AND type = 'post'
  AND old_name IS NOT NULL GROUP BY old_name) c ON c.old_name = category"""

@@ -15,17 +15,14 @@ def document_scan(spark: SparkSession, path: str, schema: T.StructType,
     """Read JSON lines against ``schema``: ``(documents, corrupt)``.
 
     Corrupt lines are set aside with their text (``raw``) instead of failing
-    the read; a field missing from a document becomes NULL. The read is cached
-    once because Spark requires it before the corrupt-record column is queried
-    on its own.
+    the read; a field missing from a document becomes NULL. Blank lines are skipped.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    raw = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-           .option("columnNameOfCorruptRecord", CORRUPT).option("timestampFormat", timestamp_format)
-           .json(path)).cache()
-    good = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    bad = raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("raw"))
-    return good, bad
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "timestampFormat": timestamp_format}
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    parsed = lines.select("value", F.from_json("value", with_corrupt, options).alias("doc"))
+    corrupt = F.col("doc").isNull() | F.col(f"doc.{CORRUPT}").isNotNull()
+    return parsed.where(~corrupt).select("doc.*").drop(CORRUPT), parsed.where(corrupt).select(F.col("value").alias("raw"))
 
 
 def documents_to_json(df: DataFrame, timestamp_format: str = ISO_MICROS) -> DataFrame:

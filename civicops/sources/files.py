@@ -2,36 +2,39 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def file_inventory(spark: SparkSession, path: str, pattern: str | None = None, keep: bool = True,
-                   prefix: str | None = None, with_hash: bool = True, glob: str | None = None) -> DataFrame:
-    """Table of stored files: key (path under ``path``), size, modification time and SHA-256.
+def folder_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """All files below ``path`` as ``key`` (the path under it), ``content`` and ``time`` of the last change.
 
-    ``prefix`` or ``pattern`` (a regex on the key) select files; ``keep=False``
-    drops the selected ones instead. Contents are read only when hashes are
-    requested, and then by the tasks that list them, never on the driver.
+    Spark's file reader leaves out empty files.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(path)
-    root = path.rstrip("/")
-    key = F.substring_index(F.col("path"), root.split("/")[-1] + "/", -1)
-    sel = F.lit(True)
+    folder = re.sub(r"^\w+:(//[^/]*)?", "", path.rstrip("/")) + "/"
+    inside = F.split("path", re.escape(folder), 2)[1]
+    return reader.load(path).select(inside.alias("key"), "content", F.col("modificationTime").alias("time"))
+
+
+def file_inventory(files: DataFrame, pattern: str | None = None, keep: bool = True, prefix: str | None = None) -> DataFrame:
+    """Table of stored files: key, size in bytes, time and SHA-256.
+
+    ``prefix`` and ``pattern`` (a regex on the key) select files; ``keep=False``
+    drops the selected ones instead.
+    """
+    selected = F.lit(True)
     if prefix is not None:
-        sel = sel & key.startswith(prefix)
+        selected = selected & F.col("key").startswith(prefix)
     if pattern is not None:
-        sel = sel & key.rlike(pattern)
-    chosen = files.where(sel if keep else ~sel)
-    cols = [key.alias("key"), F.col("length").alias("size"), F.col("modificationTime").alias("mtime")]
-    if with_hash:
-        cols.append(F.sha2(F.col("content"), 256).alias("sha256"))
-    return chosen.select(*cols)
+        selected = selected & F.col("key").rlike(pattern)
+    return files.where(selected if keep else ~selected).select(
+        "key", F.octet_length("content").cast("long").alias("size"), F.col("time").alias("mtime"), F.sha2("content", 256).alias("sha256"))
 
 
 def checksum_reconcile(expected: DataFrame, stored: DataFrame, key: str = "key", digest: str = "sha256") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the stored tables and a reader that applies them.
+"""Declared schemas of the stored tables, a reader that applies them, and a writer of report tables.
 
 Reading with a declared schema keeps column types stable across files and lets
 Parquet prune columns and push filters down to the scan.
@@ -6,7 +6,11 @@ Parquet prune columns and push filters down to the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FILE_REF = T.StructType([
@@ -164,3 +168,18 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(base, name))
+
+
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], out_dir: str, parallel: int = 4) -> DataFrame:
+    """Overwrite one table per report, ``out_dir/<name>``, in ``parallel`` concurrent jobs.
+
+    Returns ``(report, row_count)`` counted from the written tables; a report without rows counts 0.
+    """
+    def write(name: str) -> None:
+        reports[name].write.mode("overwrite").parquet(f"{out_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, reports))
+    counts = [spark.read.parquet(f"{out_dir}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("report"), "row_count") for name in reports]
+    return reduce(DataFrame.unionByName, counts)

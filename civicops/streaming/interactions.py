@@ -57,6 +57,7 @@ STATE_SCHEMA = T.StructType([
     T.StructField("accepted", T.ArrayType(T.LongType())),
     T.StructField("buf_ids", T.ArrayType(T.LongType())),
     T.StructField("buf_ts", T.ArrayType(T.LongType())),
+    T.StructField("buf_told", T.ArrayType(T.BooleanType())),
 ])
 
 
@@ -78,10 +79,10 @@ def _rate_limit_state(seconds: float, limit: int):
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         user = key[0]
         if state.exists:
-            accepted, ids, ts = state.get
-            accepted, buf = list(accepted or []), dict(zip(ids or [], ts or []))
+            accepted, ids, ts, flags = state.get
+            accepted, buf, told = list(accepted or []), dict(zip(ids or [], ts or [])), dict(zip(ids or [], flags or []))
         else:
-            accepted, buf = [], {}
+            accepted, buf, told = [], {}, {}
         for pdf in pdfs:
             micros = (pdf["event_time"].astype("int64") // 1000).tolist() if len(pdf) else []
             for eid, t in zip(pdf["event_id"].tolist(), micros):
@@ -94,21 +95,20 @@ def _rate_limit_state(seconds: float, limit: int):
         pending_ok, _ = decide(accepted, pending)
         keep_from = wm - window
         accepted = [t for t in accepted if t > keep_from][-limit:]
-        rows = final + pending
-        flags = final_ok + pending_ok
+        changed = [(t, i, ok) for (t, i), ok in zip(final + pending, final_ok + pending_ok) if told.get(i) != ok]
         if pending:
-            state.update((accepted, [i for _, i in pending], [t for t, _ in pending]))
+            state.update((accepted, [i for _, i in pending], [t for t, _ in pending], pending_ok))
             state.setTimeoutTimestamp(max(t for t, _ in pending) // 1000 + 1)
         elif accepted:
-            state.update((accepted, [], []))
+            state.update((accepted, [], [], []))
             state.setTimeoutTimestamp(max(accepted) // 1000 + int(seconds * 1000) + 1)
         else:
             state.remove()
-        if rows:
+        if changed:
             yield pd.DataFrame({
-                "event_id": [i for _, i in rows], "user_id": [user] * len(rows),
-                "event_time": pd.to_datetime([t for t, _ in rows], unit="us", utc=True),
-                "accepted": flags})
+                "event_id": [i for _, i, _ in changed], "user_id": [user] * len(changed),
+                "event_time": pd.to_datetime([t for t, _, _ in changed], unit="us", utc=True),
+                "accepted": [ok for _, _, ok in changed]})
 
     return fn
 
@@ -118,8 +118,9 @@ def stream_rate_limit(events: DataFrame, seconds: float = 30, limit: int = 3, de
 
     Per user the state holds the last accepted times and the events not yet
     behind the watermark. Events behind it are decided for good; newer ones are
-    decided provisionally from that state and re-emitted as data arrives, so the
-    newest decision per event equals the batch decision once the stream drains.
+    decided provisionally from that state and sent out again when the decision
+    changes, so the newest decision per event equals the batch decision once the
+    stream drains.
     """
     likes = (events.where((F.col("action") == "like") & F.col("user_id").isNotNull())
              .select("event_id", "user_id", "event_time").withWatermark("event_time", delay))

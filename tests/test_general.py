@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from civicops.operators import general as G
+from civicops.sources.documents import document_scan
 
 
 def test_select_fields(spark):
@@ -48,3 +50,13 @@ def test_normalize_times(spark):
     assert out[0]["t"] == dt.datetime(2026, 1, 13, 11, 33, 31) and out[0]["d"] == dt.datetime(2026, 1, 13)
     assert out[1]["s"] == dt.datetime(1970, 1, 1, 0, 0, 1, 500000) and out[1]["m"] is None and out[1]["t"] is None
     assert out[1]["d"] is None
+
+
+def test_documents_with_broken_lines(spark, tmp_path):
+    # Lines made up for the test: a full document, one without a field, a broken one, a blank one and one of a wrong type.
+    lines = ['{"id": "a", "n": 1, "extra": true}', '{"id": "b"}', '{"id": ', "", '{"id": "c", "n": "x"}']
+    (tmp_path / "docs.json").write_text("\n".join(lines))
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("n", T.LongType())])
+    good, corrupt = document_scan(spark, str(tmp_path), schema)
+    assert sorted(map(tuple, good.collect())) == [("a", 1), ("b", None)]
+    assert sorted(r["raw"] for r in corrupt.collect()) == sorted([lines[2], lines[4]])

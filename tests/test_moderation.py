@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from civicops.operators import moderation as MOD
+from civicops.plans.moderation import audited_texts
 
 
 def test_routing_rules(spark):
@@ -47,3 +49,17 @@ def test_learned_score_beats_majority_on_held_out_items(spark):
     r = scored.agg(F.avg(((F.col("score") >= 50).cast("int") == F.col("y")).cast("double")).alias("acc"),
                    F.avg("y").alias("pos")).first()
     assert r["acc"] > max(r["pos"], 1 - r["pos"]) + 0.05
+
+
+def test_learned_score_agrees_with_held_out_decisions(spark, sf001):
+    texts = audited_texts(spark, sf001).where("violation IS NOT NULL").withColumn("y", F.col("violation").cast("int"))
+    held_out = F.crc32("item_id") % 5 == 0
+    weights, prior = MOD.train_naive_bayes(texts.where(~held_out), "text", "y")
+    scored = MOD.apply_naive_bayes(texts.where(held_out), ["item_id", "y"], "text", weights, prior)
+    r = scored.agg(F.avg(((F.col("score") >= 50).cast("int") == F.col("y")).cast("double")).alias("right"), F.avg("y").alias("share")).first()
+    assert r["right"] > max(r["share"], 1 - r["share"]) + 0.05
+
+
+def test_scorer_reads_words_literally():
+    found = MOD.keyword_scorer(["a.b"])(pd.Series(["axb axb", "A.B", None, "a.b a.b"]))
+    assert found["score"].tolist() == [0, 60, 0, 100] and found["suggestion"].tolist() == ["pass", "review", "pass", "block"]

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 
 import pytest
 
+from civicops.plans import dashboard
 from civicops.plans import platform as P
+from civicops.sources import files
 from tests.compare import assert_same
 
 QUERIES = ["message_failure_summary", "message_unread_counts", "unused_roles", "category_rename_propagate", "code_verify_match",
-           "login_geo_enrich", "object_checksum_reconcile", "settings_sync", "settings_version_snapshot"]
+           "login_geo_enrich", "object_checksum_reconcile", "url_role_access", "media_file_inventory", "settings_sync", "settings_version_snapshot"]
 
 
 @pytest.mark.parametrize("name", QUERIES)
@@ -20,6 +23,27 @@ def test_matches_reference_sql(spark, request, name, table_set):
     assert_same(getattr(P, name)(spark, base), base, getattr(P, f"{name.upper()}_SQL"))
 
 
+def test_dashboard_run_replaces_its_tables(spark, odd, scratch_dir):
+    first = sorted(map(tuple, dashboard.dashboard_report_job(spark, odd, scratch_dir).collect()))
+    assert sorted(map(tuple, dashboard.dashboard_report_job(spark, odd, scratch_dir).collect())) == first
+    assert dict(first) == {name: report(spark, odd).count() for name, report in dashboard.REPORTS.items()}
+    stored = spark.read.parquet(f"{scratch_dir}/message_failure_summary")
+    assert_same(stored, odd, P.MESSAGE_FAILURE_SUMMARY_SQL)
+
+
+def test_files_of_a_folder(spark, tmp_path):
+    root = tmp_path / "docs"
+    for name, content in {"a.txt": b"one", "docs/b c.png": b"b", "docs/d.txt": b"two"}.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content)
+    found = files.folder_files(spark, str(root))
+    assert {r["key"]: (r["size"], r["sha256"]) for r in files.file_inventory(found).collect()} == {
+        "a.txt": (3, hashlib.sha256(b"one").hexdigest()), "docs/b c.png": (1, hashlib.sha256(b"b").hexdigest()),
+        "docs/d.txt": (3, hashlib.sha256(b"two").hexdigest())}
+    assert [r["key"] for r in files.file_inventory(found, r"\.txt$", prefix="docs/").collect()] == ["docs/d.txt"]
+    assert {r["key"] for r in files.file_inventory(found, r"\.txt$", keep=False).collect()} == {"docs/b c.png"}
+
+
 def test_settings_map_holds_the_newest_values(spark, sf001):
     stored = [r for r in spark.read.parquet(f"{sf001}/settings.parquet").where("source = 'stored'").collect()]
     newest = max(r["conf_version"] for r in stored)

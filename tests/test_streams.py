@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -81,15 +80,37 @@ def test_stream_rate_limit_equals_batch(spark, sf001, scratch_dir):
 
     run_to_end(decisions.writeStream.outputMode("append").option("checkpointLocation", f"{scratch_dir}/cp")
                .foreachBatch(append))
+    log = spark.read.parquet(f"{scratch_dir}/log")
+    before = F.lag("accepted").over(Window.partitionBy("event_id").orderBy("_batch_id"))
+    assert log.select("accepted", before.alias("before")).where("accepted = before").count() == 0  # only changes are sent again
     got = compact_log(spark, f"{scratch_dir}/log", ["event_id"]).select("event_id", "user_id", "event_time", "accepted")
     likes = inter.where("action = 'like' AND user_id IS NOT NULL").dropDuplicates(["event_id"]).select(
         "event_id", "user_id", "event_time")
     assert rows(got) == rows(rate_limit(likes, "user_id", "event_time", "event_id", seconds=86400, limit=3))
 
 
-@pytest.mark.parametrize("name", ["stream_unique_views", "transit_line_counts_stream"])
-def test_stream_reports_run(spark, sf001, name, scratch_dir):
-    assert getattr(P, name)(spark, sf001, out_dir=scratch_dir).count() > 0
+def line_counts(events):
+    return events.groupBy("line_no", F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count(F.lit(1)).alias("events"))
+
+
+def test_line_counts_equal_batch(spark, sf001, scratch_dir):
+    got = P.transit_line_counts_stream(spark, sf001, out_dir=f"{scratch_dir}/job")
+    expect = rows(line_counts(P.batch_events(spark, sf001)))
+    assert rows(got.select("line_no", "window_start", "events")) == expect
+    assert got.where("window_end <> window_start + INTERVAL 1 HOUR").count() == 0
+    # The same over several micro-batches.
+    stage_in_chunks(spark.read.parquet(f"{scratch_dir}/job/ingest/events"), "event_time", f"{scratch_dir}/feed", 4)
+    schema = spark.read.parquet(f"{scratch_dir}/job/ingest/events").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/feed")
+    run_to_end(update_log_writer(TR.hourly_line_counts(stream, "30 days"), f"{scratch_dir}/log", f"{scratch_dir}/cp"))
+    found = compact_log(spark, f"{scratch_dir}/log", ["line_no", "window_start"])
+    assert rows(found.select("line_no", "window_start", "events")) == expect
+
+
+def test_unique_views_equal_batch(spark, sf001, scratch_dir):
+    views = read_table(spark, sf001, "interactions").where("action = 'view' AND target_type = 'post'")
+    expect = views.groupBy("target_id", utc_date("event_time").alias("day")).agg(F.count_distinct("session_id").alias("sessions"))
+    assert rows(P.stream_unique_views(spark, sf001, out_dir=scratch_dir)) == rows(expect)
 
 
 def test_publish_round_trip(spark, sf001, scratch_dir):
