@@ -258,3 +258,14 @@ def test_exact_duplicates_plan_is_native(spark):
     docs = table(spark, ODD).withColumn("text", F.col("text"))
     plan = exact_dedup.exact_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan and not re.search("Python|Arrow|Pandas", plan)
+
+
+def test_toxicity_agrees_with_held_out_labels(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    grades = toxicity.severity_grades(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    found = toxicity.predict_severity(docs.where(held_out), toxicity.learn_severity(docs, grades.where(~held_out)))
+    r = found.drop("grade").join(grades, "doc_id").agg(
+        F.expr("avg(int(toxic)) FILTER (WHERE grade > 0)").alias("caught"),
+        F.expr("avg(int(toxic)) FILTER (WHERE grade = 0)").alias("false_alarms")).first()
+    assert r["caught"] > 0.8 and r["false_alarms"] < 0.02
