@@ -3,7 +3,9 @@
 The pages of a host share a template. Their element trees are merged into one
 style tree; a node that looks the same and says the same on most pages has low
 entropy and belongs to the template. Such branches are removed from each page,
-as are the elements that HTML itself marks as menus, forms, adverts and the like.
+as are the elements that HTML itself marks as menus, forms and the like. A class or
+id that speaks of an advert or a sidebar only makes a branch less important, as
+wrappers of the main text often have such names too.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import html
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -38,33 +40,53 @@ RAW = frozenset("script style template noscript iframe object svg math textarea
 #: Elements and roles that are never part of the main text.
 APART = frozenset("nav footer aside form button dialog menu".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
-#: Words in a class or id that mark such parts.
+#: Words in a class or id that hint at such parts.
 APART_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu sidebar footer "
     "notice notices alert cookie cookies consent gdpr comment comments respond disqus share sharing social related breadcrumb "
     "breadcrumbs newsletter subscribe signup popup modal overlay pagination pager toolbar widget masthead".split())
+#: Those of them that name readers' replies, which may be longer than the text they reply to.
+REPLY_WORDS = frozenset("comment comments respond disqus".split())
+#: With one of these, a name tells how the page is laid out or set, as in "no-sidebar" and "comments-open".
+STATE_WORDS = frozenset("no has with without open closed enabled disabled".split())
+#: Characters from which on a branch with a hint can be the main text for its length.
+STORY_CHARS = 200
+#: What the importance of a node in or under a branch with a hint is multiplied by.
+HINTED = 0.5
 #: Start tags that end an open element of the same row, but none outside its container.
 ENDS = {"p": ({"p"}, ()), "li": ({"p", "li"}, ("ul", "ol", "menu")), "dt": ({"p", "dt", "dd"}, ("dl",)),
         "dd": ({"p", "dt", "dd"}, ("dl",)), "tr": ({"p", "td", "th", "tr"}, ("table",)), "td": ({"p", "td", "th"}, ("tr", "table")),
         "th": ({"p", "td", "th"}, ("tr", "table")), "option": ({"option"}, ("select",))}
 
 
-def page_blocks(page: str) -> list[tuple[str, str]]:
-    """The blocks of text of a page's main part: ``(path in the element tree, text)``.
+def hints(marks: str) -> frozenset[str]:
+    """The words in a class and id that hint at a part beside the main text."""
+    found: set[str] = set()
+    for name in marks.split():
+        parts = set(re.split(r"[_-]+", name))
+        if STATE_WORDS.isdisjoint(parts):
+            found |= APART_WORDS & parts
+    return frozenset(found)
 
-    The main part is what stands in article elements, else in a main element, else
-    the body, without parts that are marked as apart from it.
+
+def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[tuple[str, frozenset[str], tuple[int, ...]]]]:
+    """The blocks of text of a page and its branches of note, without elements that HTML marks as apart.
+
+    A block is ``(path in the element tree, text, branches around it)``. A branch of note
+    is an article, a main element or one with hints: ``(kind, hints, branches around it and itself)``.
+    In a path, "!" stands before an element with hints.
     """
-    blocks: list[tuple[int, str, str]] = []
-    stack: list[tuple[str, str, bool, int]] = [("", "", False, 0)]  # tag, path, whether apart, 2 in an article and 1 in main
+    blocks: list[tuple[str, str, tuple[int, ...]]] = []
+    branches: list[tuple[str, frozenset[str], tuple[int, ...]]] = []
+    stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]  # tag, path, whether apart, in the main part, branches
     words: list[str] = []
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
-        _, path, apart, level = stack[-1]
+        _, path, apart, _, around = stack[-1]
         if text and not apart:
-            blocks.append((level, path, text))
+            blocks.append((path, text, around))
 
     at, skipped = 0, None
     for tag in TAG.finditer(page):
@@ -104,21 +126,82 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
         if name in VOID:
             continue
         attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(tag[3])} if tag[3].strip() else {}
-        _, path, apart, level = stack[-1]
+        _, path, apart, inside, around = stack[-1]
         marks = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
+        role, hinted = attributes.get("role", "").lower(), frozenset()
         if name not in ("html", "body", "main"):
-            apart = (apart or name in APART or name == "header" and level == 0 or "hidden" in tag[3].lower().split()
-                     or attributes.get("role", "").lower() in APART_ROLES or not APART_WORDS.isdisjoint(re.split(r"[\s_-]+", marks)))
-        level = max(level, 2 if name == "article" else 1 if name == "main" or attributes.get("role") == "main" else 0)
+            apart = (apart or name in APART or name == "header" and not inside or "hidden" in tag[3].lower().split()
+                     or role in APART_ROLES)
+            hinted = hints(marks)
+        kind = "article" if name == "article" else "main" if name == "main" or role == "main" else ""
+        if (kind or hinted) and not apart:
+            around = (*around, len(branches))
+            branches.append((kind, hinted, around))
         if marks.strip():
             name_path = f"{name}.{'.'.join(re.sub(r'[0-9]+', '0', marks).split())}"
         else:
             name_path = name
-        stack.append((name, f"{path}/{name_path}", apart, level))
+        stack.append((name, f"{path}/{'!' if hinted else ''}{name_path}", apart, inside or bool(kind), around))
     words.append(page[at:])
     flush()
-    best = max((b[0] for b in blocks), default=0)
-    return [(path, text) for level, path, text in blocks if level == best]
+    return blocks, branches
+
+
+def beside(blocks: list[tuple[str, str, tuple[int, ...]]], branches: list[tuple[str, frozenset[str], tuple[int, ...]]]) -> set[int]:
+    """The branches whose hints hold: those without the main element, the page's article or most of its text.
+
+    A hint that most of the text has, in whatever many branches, tells nothing apart
+    on this page. Replies count as the main text only if there is hardly anything else.
+    """
+    sizes, total = [0] * len(branches), 0
+    for _, text, around in blocks:
+        total += len(text)
+        for b in around:
+            sizes[b] += len(text)
+    spared: set[int] = set()
+    articles = [b for b, (kind, hinted, _) in enumerate(branches) if kind == "article" and REPLY_WORDS.isdisjoint(hinted)]
+    longest = max(articles, key=sizes.__getitem__, default=-1)
+    for b, (kind, hinted, around) in enumerate(branches):
+        if kind == "main" or b == longest and 4 * sizes[b] >= total:
+            spared.update(around)
+        elif sizes[b] >= STORY_CHARS and sizes[b] >= total * (0.5 if REPLY_WORDS.isdisjoint(hinted) else 0.8):
+            spared.add(b)
+    left = {b: hinted for b, (_, hinted, _) in enumerate(branches) if hinted and b not in spared}
+    shares: dict[str, int] = {}
+    for _, text, around in blocks:
+        for word in frozenset().union(*(left[b] for b in around if b in left)):
+            shares[word] = shares.get(word, 0) + len(text)
+    common = {w for w, n in shares.items() if n >= STORY_CHARS and 2 * n >= total} - REPLY_WORDS
+    return {b for b, hinted in left.items() if hinted - common}
+
+
+def main_blocks(blocks: list[tuple[str, str, tuple[int, ...]]], branches: list[tuple[str, frozenset[str], tuple[int, ...]]],
+                template: Collection[str] = ()) -> list[tuple[str, str]]:
+    """The blocks of a page's main part: ``(path, text)``, without the nodes of its site's template.
+
+    The main part is what stands in article elements, else in a main element, else the body.
+    """
+    if template:
+        blocks = [b for b in blocks if b[0] not in template]
+    kinds = [kind for kind, _, _ in branches]
+    if any(hinted for _, hinted, _ in branches):
+        apart = beside(blocks, branches)
+        # Where all text has hints, they tell nothing.
+        blocks = [b for b in blocks if apart.isdisjoint(b[2])] or [b for b in blocks if not any(kinds) or any(kinds[i] for i in b[2])]
+    for wanted in ("article", "main"):
+        sizes: dict[int, int] = {}
+        for _, text, around in blocks:
+            top = next((b for b in around if kinds[b] == wanted), -1)
+            sizes[top] = sizes.get(top, 0) + len(text)
+        sizes.pop(-1, 0)
+        if sizes:
+            return [(path, text) for path, text, around in blocks if any(kinds[b] == wanted for b in around)]
+    return [(path, text) for path, text, _ in blocks]
+
+
+def page_blocks(page: str, template: Collection[str] = ()) -> list[tuple[str, str]]:
+    """The blocks of text of a page's main part: ``(path in the element tree, text)``."""
+    return main_blocks(*page_tree(page), template)
 
 
 def template_nodes(pages: DataFrame, host: Column, html_col: str, min_pages: int, min_importance: float) -> DataFrame:
@@ -130,16 +213,17 @@ def template_nodes(pages: DataFrame, host: Column, html_col: str, min_pages: int
     * the entropy of its looks, with logarithms to base ``m``;
     * the mean over its different texts of ``1 - log_m(pages with the text)``.
 
-    Its importance is low if both are. Exact copies of a page count once.
+    Its importance is the greater of both, and less where a class or id hints at a
+    part beside the main text. Pages with the same main part count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = []
             for name, page in zip(part.column(0).to_pylist(), part.column(1).to_pylist()):
-                blocks = page_blocks(page or "")
-                same = xxhash.xxh64_intdigest("\n".join(t for _, t in blocks)) >> 1
+                blocks, branches = page_tree(page or "")
+                same = xxhash.xxh64_intdigest("\n".join(t for _, t in main_blocks(blocks, branches))) >> 1
                 counts: dict[str, int] = {}
-                for path, text in blocks:
+                for path, text, _ in blocks:
                     counts[path] = counts.get(path, 0) + 1
                     rows.append((name, path, True, xxhash.xxh64_intdigest(text) >> 1, same))
                 rows += [(name, path, False, n, same) for path, n in counts.items()]
@@ -157,7 +241,8 @@ def template_nodes(pages: DataFrame, host: Column, html_col: str, min_pages: int
         F.avg(F.when(texts, F.log("n"))).alias("repeated")).where(F.col("m") >= min_pages)
     look = 1 - F.col("alike") / F.col("m") / F.log("m")
     said = 1 - F.col("repeated") / F.log("m")
-    return node.where(F.greatest(look, said) < min_importance).groupBy("host").agg(F.collect_set("node").alias("nodes"))
+    weight = F.when(F.col("node").contains("/!"), HINTED).otherwise(1.0)
+    return node.where(F.greatest(look, said) * weight < min_importance).groupBy("host").agg(F.collect_set("node").alias("nodes"))
 
 
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = 10,
@@ -178,7 +263,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = ["\n".join(text for path, text in page_blocks(page or "") if path not in (nodes or ()))
+            texts = ["\n".join(text for _, text in page_blocks(page or "", frozenset(nodes or ())))
                      for page, nodes in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])

@@ -26,6 +26,28 @@ def test_blocks_of_a_full_page():
     assert text == ["Tea & cake", "First line second", "Third — <p>", "one", "two"]
 
 
+STORY = "The ferry to the island leaves at nine. " * 12
+
+
+def told(page):
+    return [t for _, t in site_style.page_blocks(page)]
+
+
+def test_names_of_wrappers_do_not_drop_the_story():
+    # Made-up pages whose wrappers have the class names of common page builders.
+    story, ad = STORY.strip(), '<div class="ad">Buy now</div>'
+    for page in (f'<div class="content-sidebar-wrap">{ad}<main><p>{story}</main></div>',
+                 f'<div class="no-sidebar">{ad}<article><p>{story}</article></div>',
+                 f'<div class="elementor-widget-theme-post-content"><p>{story}</div>{ad}',
+                 f'{ad}<article class="post comments-open"><p>{story}</article>',
+                 f'{ad}<div class="sidebar-layout"><article><p>Short.</article></div>'):
+        assert told(page) == [story if story in page else "Short."]
+    parts = [f"{i} {story}" for i in range(5)]
+    assert told(ad + "".join(f'<div class="text-widget"><p>{p}</div>' for p in parts)) == parts
+    replies = "".join(f'<li class="comment"><p>{i} {story}' for i in range(9))
+    assert told(f'<div><p>{story}</div><div id="comments"><ol>{replies}</ol></div>') == [story]
+
+
 def test_main_text(spark):
     body = "<body><div class='top'>Welcome to our site</div><div class='text'><p>Story {0}<p>More of {0}</div><div class='end'>Thanks</div></body>"
     rows = [(i, "http://a.example/x", body.format(i)) for i in range(12)] + [
