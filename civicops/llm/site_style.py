@@ -179,7 +179,8 @@ def main_blocks(blocks: list[tuple[str, str, tuple[int, ...]]], branches: list[t
                 template: Collection[str] = ()) -> list[tuple[str, str]]:
     """The blocks of a page's main part: ``(path, text)``, without the nodes of its site's template.
 
-    The main part is what stands in article elements, else in a main element, else the body.
+    Articles are the main part if one of them has more text than all that stands
+    outside articles, else the main element if it has more than the rest, else the body.
     """
     if template:
         blocks = [b for b in blocks if b[0] not in template]
@@ -193,8 +194,8 @@ def main_blocks(blocks: list[tuple[str, str, tuple[int, ...]]], branches: list[t
         for _, text, around in blocks:
             top = next((b for b in around if kinds[b] == wanted), -1)
             sizes[top] = sizes.get(top, 0) + len(text)
-        sizes.pop(-1, 0)
-        if sizes:
+        outside = sizes.pop(-1, 0)
+        if max(sizes.values(), default=0) > outside:
             return [(path, text) for path, text, around in blocks if any(kinds[b] == wanted for b in around)]
     return [(path, text) for path, text, _ in blocks]
 

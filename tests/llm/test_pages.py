@@ -48,6 +48,14 @@ def test_names_of_wrappers_do_not_drop_the_story():
     assert told(f'<div><p>{story}</div><div id="comments"><ol>{replies}</ol></div>') == [story]
 
 
+def test_an_article_card_does_not_replace_the_story():
+    story, card = STORY.strip(), "<article><h3>Another story</h3></article>"
+    assert told(f"<main><p>{story}</p>{card}</main>") == [story, "Another story"]
+    assert told(f"<div><p>{story}</p></div>{card}") == [story, "Another story"]
+    assert told(f"<main><p>{story}</p></main>{card}") == [story]
+    assert told(f"<main><p>Home</p><article><p>{story}</article></main>") == [story]
+
+
 def test_main_text(spark):
     body = "<body><div class='top'>Welcome to our site</div><div class='text'><p>Story {0}<p>More of {0}</div><div class='end'>Thanks</div></body>"
     rows = [(i, "http://a.example/x", body.format(i)) for i in range(12)] + [
