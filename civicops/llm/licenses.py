@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 import re
 import sys
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Sequence
 
@@ -44,6 +45,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
 TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
+#: Terms in less than this share of the texts weigh no more than those at it, whatever the number of texts.
+LEAST_SHARE = 0.001
 #: Base names, without an ending, of files that license their folder.
 LICENSE_FILES = ("license", "licence", "copying")
 
@@ -56,26 +59,50 @@ class Matcher:
     """Finds notices in texts. ``seen`` has the number of texts with each template term, of ``total`` texts."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], seen: dict[str, int], total: int, rare: float = 0.05):
-        self.total, self.seen = total, seen
+        self.foreign = 1 - math.log(LEAST_SHARE)
+        self.weights = {t: 1 - math.log(max(n / max(total, 1), LEAST_SHARE)) for t, n in seen.items()}
         self.unit = [(name, self.vector(terms(text))) for name, text in templates]
-        self.finder = ahocorasick.Automaton()
-        for word in {t for _, text in templates for t in terms(text) if len(t) > 3 and seen.get(t, 0) <= max(rare * total, 1)
-                     or t.startswith("licen")}:
-            self.finder.add_word(word, word)
-        self.finder.make_automaton()
+        self.words, self.runs = ahocorasick.Automaton(), ahocorasick.Automaton()
+        places: dict[tuple[str, ...], list[tuple[int, int, int]]] = {}  # of each searched run: template, place there, template's length
+        for number, (_, text) in enumerate(templates):
+            row = TERM.findall(text.lower())
+            for at, term in enumerate(row):
+                if len(term) > 3 and seen.get(term, 0) <= max(rare * total, 1) or term.startswith("licen"):
+                    self.words.add_word(term, term)
+                    places.setdefault((term,), []).append((number, at, len(row)))
+        for run, where in places.items():
+            self.runs.add_word(f" {' '.join(run)} ", (len(run), where))
+        self.words.make_automaton()
+        self.runs.make_automaton()
 
     def vector(self, counts: Counter) -> dict[str, float]:
-        """Unit vector of term counts; a term that no template has counts as one of a single text."""
-        found = {t: n * (1 + math.log((1 + self.total) / (1 + self.seen.get(t, 0)))) for t, n in counts.items()}
+        """Unit vector of term counts; a term that no template has counts as a rare one."""
+        found = {t: n * self.weights.get(t, self.foreign) for t, n in counts.items()}
         size = math.sqrt(sum(v * v for v in found.values())) or 1.0
         return {t: v / size for t, v in found.items()}
 
     def best(self, text: str) -> tuple[str | None, float]:
-        """The template most like any run of lines that holds a rare template term, and their cosine."""
+        """The template most like a part of the text, and their cosine.
+
+        Parts are the lines with a searched term or run of terms, neighbouring ones also
+        together, and for each template as many terms as it has, laid over the place of the
+        hit, so that what stands before and after a notice does not matter.
+        """
         low, name, score = text.lower(), None, 0.0
-        ends = sorted({low.count("\n", 0, end) for end, _ in self.finder.iter(low)}) if len(self.finder) else []
+        row = TERM.findall(low)
+        joined, at, count = f" {' '.join(row)} ", 0, 0
+        windows, hits = set(), set()
+        for end, (size, where) in self.runs.iter(joined) if len(self.runs) else ():
+            count, at = count + joined.count(" ", at, end), end
+            hits.add(count - size)
+            windows.update((number, count - size - place, length) for number, place, length in where)
+        ends = {end for end, _ in self.words.iter(low)} if len(self.words) else set()
+        if hits:
+            ends.update(m.start() for i, m in enumerate(TERM.finditer(low)) if i in hits)
         if not ends:
             return None, 0.0
+        breaks = [m.start() for m in re.finditer("\n", low)]
+        ends = sorted({bisect_left(breaks, end) for end in ends})
         lines, runs = low.split("\n"), [[ends[0], ends[0]]]
         for e in ends[1:]:
             if e <= runs[-1][1] + 1:
@@ -89,6 +116,12 @@ class Matcher:
                     cosine = sum(v * mine.get(t, 0.0) for t, v in unit.items())
                     if cosine > score + 1e-9:
                         name, score = template, cosine
+        for number, start, length in sorted(windows):
+            template, unit = self.unit[number]
+            mine = self.vector(Counter(row[max(start, 0):start + length]))
+            cosine = sum(v * mine.get(t, 0.0) for t, v in unit.items())
+            if cosine > score + 1e-9:
+                name, score = template, cosine
         return name, min(score, 1.0)
 
 

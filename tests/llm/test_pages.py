@@ -103,3 +103,15 @@ def test_licenses_are_inherited(spark):
     assert by["z.py"] == by["q/r/s.py"] == by["ab/x.py"] == ("MIT", False, "")
     assert by[None] == (None, False, None) and found.count() == len(files)
     assert licenses.file_licenses(spark.createDataFrame([], "path string, text string")).count() == 0
+
+
+def matcher(files, shares):
+    return licenses.Matcher(licenses.TEMPLATES, {t: int(files * s) for t, s in shares.items()}, files)
+
+
+def test_a_notice_is_found_in_tables_of_any_size():
+    shares = {"the": 0.6, "under": 0.03, "licensed": 0.02, "license": 0.02, "version": 0.014, "apache": 0.006, "2.0": 0.006}
+    for after in ("", " foo", " foo bar", " see the file beside this one for more"):
+        found = [matcher(n, shares).best(f"# Licensed under the Apache License, Version 2.0.{after}\nprint(1)") for n in (1000, 100_000, 10_000_000)]
+        assert {f[0] for f in found} == {"Apache-2.0"} and min(f[1] for f in found) > 0.95
+        assert max(f[1] for f in found) - min(f[1] for f in found) < 1e-6
