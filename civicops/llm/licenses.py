@@ -47,6 +47,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 #: Terms in less than this share of the texts weigh no more than those at it, whatever the number of texts.
 LEAST_SHARE = 0.001
+#: Terms in a row that are searched for wherever a template has them, however common they are.
+PHRASE = 3
 #: Base names, without an ending, of files that license their folder.
 LICENSE_FILES = ("license", "licence", "copying")
 
@@ -70,6 +72,8 @@ class Matcher:
                 if len(term) > 3 and seen.get(term, 0) <= max(rare * total, 1) or term.startswith("licen"):
                     self.words.add_word(term, term)
                     places.setdefault((term,), []).append((number, at, len(row)))
+                if at <= max(len(row) - PHRASE, 0):
+                    places.setdefault(tuple(row[at:at + PHRASE]), []).append((number, at, len(row)))
         for run, where in places.items():
             self.runs.add_word(f" {' '.join(run)} ", (len(run), where))
         self.words.make_automaton()

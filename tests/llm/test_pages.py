@@ -115,3 +115,14 @@ def test_a_notice_is_found_in_tables_of_any_size():
         found = [matcher(n, shares).best(f"# Licensed under the Apache License, Version 2.0.{after}\nprint(1)") for n in (1000, 100_000, 10_000_000)]
         assert {f[0] for f in found} == {"Apache-2.0"} and min(f[1] for f in found) > 0.95
         assert max(f[1] for f in found) - min(f[1] for f in found) < 1e-6
+
+
+def test_common_wording_is_still_found():
+    shares = {t: 0.3 for _, text in licenses.TEMPLATES for t in licenses.terms(text)}
+    grant = ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software\n"
+             "and associated documentation files, to deal in the Software without restriction.")
+    terms = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."
+    for text, name in ((grant, "MIT"), (terms, "BSD-3-Clause")):
+        for share in (0.01, 0.3):
+            found = matcher(1000, dict.fromkeys(shares, share)).best(f"x = 1\n{text}\ny = 2")
+            assert found[0] == name and found[1] > 0.7
