@@ -2,7 +2,8 @@
 
 An item with an error budget of ``k`` edits is cut into ``k + 1`` pieces. In any
 copy within the budget at least one piece is unchanged, so exact hits of the
-pieces give all candidates; each is verified with Myers' bit-parallel edit distance.
+pieces give all candidates. Most are chance hits of ordinary wording, which a look at
+the next piece rules out; the others are verified with Myers' bit-parallel edit distance.
 """
 
 from __future__ import annotations
@@ -35,6 +36,29 @@ def pieces(item: str, budget: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(cuts, cuts[1:])]
 
 
+def neighbours(item: str, budget: int) -> list[tuple[tuple[int, str], ...]]:
+    """For each piece, what must partly stand near it: halves of pieces, with their distance from the piece's end.
+
+    Pieces go in pairs, the last three together if their number is odd. In a copy within
+    the budget, some pair has one edit at most, or the three have two. Then one of the pieces
+    is unchanged and another has one edit at most, so that a half of it is unchanged too
+    and at most two characters off its place.
+    """
+    parts = pieces(item, budget)
+    near = []
+    for i, (start, piece) in enumerate(parts):
+        first = min(i - i % 2, max(len(parts) - 3, 0)) if len(parts) % 2 else i - i % 2
+        last = len(parts) if len(parts) % 2 and first >= len(parts) - 3 else first + 2
+        end, halves = start + len(piece), []
+        for j in range(first, min(last, len(parts))):
+            if j != i:
+                at, other = parts[j]
+                middle = len(other) // 2
+                halves += [(at - end, other[:middle]), (at + middle - end, other[middle:])]
+        near.append(tuple(halves))
+    return near
+
+
 def letter_bits(item: str) -> dict[str, int]:
     """For each character, the bits of the places where the item has it."""
     bits: dict[str, int] = {}
@@ -65,12 +89,27 @@ def best_match(bits: dict[str, int], length: int, text: str) -> tuple[int, int]:
     return best, end
 
 
+def piece_finder(items: list[tuple]) -> ahocorasick.Automaton:
+    """Finds the pieces of all items; each has the items with it, its end there and its neighbours."""
+    owners: dict[str, list[tuple[int, int, tuple]]] = {}
+    for number, (_, item, budget, _) in enumerate(items):
+        for (place, piece), near in zip(pieces(item, budget), neighbours(item, budget)):
+            owners.setdefault(piece, []).append((number, place + len(piece), near))
+    finder = ahocorasick.Automaton()
+    for piece, where in owners.items():
+        finder.add_word(piece, where)
+    finder.make_automaton()
+    return finder
+
+
 def _matches(text: str, items: list[tuple], finder: ahocorasick.Automaton) -> dict[int, tuple[int, int]]:
     """For each item found in the plain text, the fewest edits and the place where the match ends."""
     found: dict[int, tuple[int, int]] = {}
     seen: dict[int, int] = {}  # the start that an item was last looked for at
     for last, owners in finder.iter(text):
-        for number, offset in owners:
+        for number, offset, near in owners:
+            if near and not any(text.find(half, max(last - 1 + away, 0), max(last + 3 + away + len(half), 0)) >= 0 for away, half in near):
+                continue
             _, item, budget, bits = items[number]
             start = last + 1 - offset  # where the item begins if nothing was edited before the piece
             # Hits of one copy point to starts within the budget, so one wide look covers them all.
@@ -84,7 +123,7 @@ def _matches(text: str, items: list[tuple], finder: ahocorasick.Automaton) -> di
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                      item_col: str = "item_id", item_text_col: str = "text", error_rate: float = 0.07,
+                      item_col: str = "item_id", item_text_col: str = "text", error_rate: float = 0.1,
                       min_chars: int = 20) -> DataFrame:
     """One row per document and benchmark item found in it: ``doc_id, item_id, edits, match_end``.
 
@@ -119,15 +158,8 @@ def _searcher(wanted: list[tuple], schema):
 
         kind = to_arrow_type(schema[0].dataType)
         items = [(key, item, budget, letter_bits(item)) for key, item, budget in wanted]
-        owners: dict[str, list[tuple[int, int]]] = {}
-        for number, (_, item, budget, _) in enumerate(items):
-            for place, piece in pieces(item, budget):
-                owners.setdefault(piece, []).append((number, place + len(piece)))
-        finder = ahocorasick.Automaton()
-        for piece, where in owners.items():
-            finder.add_word(piece, where)
-        finder.make_automaton()
-        for part in slices(batches) if owners else ():
+        finder = piece_finder(items)
+        for part in slices(batches) if items else ():
             rows = [(i, items[n][0], edits, end) for i, text in enumerate(part.column(1).to_pylist())
                     for n, (edits, end) in _matches(plain(text), items, finder).items()]
             if rows:

@@ -129,7 +129,7 @@ def test_benchmark_matches(spark):
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = decontaminate.benchmark_matches(table(spark, texts), benchmark).collect()
     expected = {(d, i, e) for d, t in texts for i, b in set(items) if t and b and len(b) >= 20
-                and (e := edits(decontaminate.plain(b), decontaminate.plain(t))) <= int(len(b) * 0.07)}
+                and (e := edits(decontaminate.plain(b), decontaminate.plain(t))) <= int(len(b) * 0.1)}
     assert {(r["doc_id"], r["item_id"], r["edits"]) for r in found} == expected
     assert len(found) == len(expected) and {r["doc_id"] for r in found} == {20, 21, 23}
     left = decontaminate.drop_contaminated(table(spark, texts), benchmark)
@@ -137,6 +137,22 @@ def test_benchmark_matches(spark):
     assert decontaminate.benchmark_matches(table(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_copies_with_a_tenth_of_edits_are_found(spark):
+    # Copies are corrupted on purpose: a tenth of the characters is replaced, dropped or doubled.
+    random = np.random.default_rng(3)
+    items, texts = [], []
+    for i in range(150):
+        item = prose(1000 + i, int(random.integers(4, 45)))
+        copy = list(item)
+        for at in random.choice(len(item), int(len(item) * 0.1), replace=False):
+            copy[at] = ("", "#", f"{copy[at]}#")[random.integers(3)]
+        items.append((i, item))
+        texts.append((i, f"{prose(i)} {''.join(copy)} {prose(i + 500)}"))
+    found = decontaminate.benchmark_matches(table(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    same = {r["doc_id"]: r["edits"] for r in found if r["doc_id"] == r["item_id"]}
+    assert same == {i: edits(item, text) for (i, item), (_, text) in zip(items, texts) if len(item) >= 20}
+
+
 def test_best_match_is_the_edit_distance():
     random = np.random.default_rng(0)
     for _ in range(60):
