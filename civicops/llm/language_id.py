@@ -22,8 +22,8 @@ from civicops.llm.common import slices
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Characters per n-gram, positions per n-gram, and the most languages a mask can hold.
-GRAM, HASHES, MAX_LANGUAGES = 4, 3, 63
+#: Characters per n-gram, positions per n-gram, and the languages that a mask can hold; more have several filters.
+GRAM, HASHES, MASK_LANGUAGES = 4, 3, 64
 UNKNOWN = "und"
 #: Code points from here on are no letters; the last entry of the letter table stands for them.
 LETTER_LIMIT = 0x40000
@@ -62,9 +62,9 @@ def positions(hashes: np.ndarray, bits: int) -> list[np.ndarray]:
 
 @dataclass
 class LanguageFilter:
-    """The masks, the languages in the order of their bits, and each one's false-positive rate."""
+    """The masks of each 64 languages, the languages in the order of their bits, and each one's false-positive rate."""
 
-    masks: np.ndarray
+    masks: list[np.ndarray]
     languages: list[str]
     wrong: np.ndarray
 
@@ -73,11 +73,15 @@ class LanguageFilter:
         found = grams(text or "", letters)
         if not len(found) or not self.languages:
             return UNKNOWN, 0.0
-        places = positions(found, len(self.masks).bit_length() - 1)
-        masks = self.masks[places[0]]
-        for p in places[1:]:
-            masks &= self.masks[p]
-        hits = np.array([np.count_nonzero(masks & masks.dtype.type(1 << i)) for i in range(len(self.languages))])
+        hits = np.zeros(len(self.languages), np.int64)
+        for first, filled in zip(range(0, len(hits), MASK_LANGUAGES), self.masks):
+            places = positions(found, len(filled).bit_length() - 1)
+            masks = filled[places[0]]
+            for p in places[1:]:
+                masks &= filled[p]
+            if masks.any():
+                for i in range(min(len(hits) - first, MASK_LANGUAGES)):
+                    hits[first + i] = np.count_nonzero(masks & masks.dtype.type(1 << i))
         share = (hits / len(found) - self.wrong) / (1 - self.wrong)
         best = int(share.argmax())
         return self.languages[best], float(min(max(share[best], 0.0), 1.0))
@@ -85,13 +89,19 @@ class LanguageFilter:
 
 def build_filter(languages: list[str], gram: np.ndarray, language: np.ndarray) -> LanguageFilter:
     """Fill a filter with pairs of an n-gram's hash and the number of a language that contains it."""
-    kind = np.min_scalar_type((1 << max(len(languages), 1)) - 1)
-    bits = max(int(max(len(gram), 1) * 12).bit_length(), 16)
-    masks = np.zeros(1 << bits, kind)
-    for place in positions(gram.astype(np.uint64), bits):
-        np.bitwise_or.at(masks, place, (np.uint64(1) << language.astype(np.uint64)).astype(kind))
-    full = np.array([np.count_nonzero(masks & kind.type(1 << i)) for i in range(len(languages))]) / len(masks)
-    return LanguageFilter(masks, languages, full ** HASHES)
+    filters, wrong = [], [np.empty(0)]
+    for first in range(0, len(languages), MASK_LANGUAGES):
+        n = min(len(languages) - first, MASK_LANGUAGES)
+        mine = (language >= first) & (language < first + n)
+        kind = np.min_scalar_type((1 << n) - 1)
+        bits = max(int(max(np.count_nonzero(mine), 1) * 12).bit_length(), 16)
+        masks = np.zeros(1 << bits, kind)
+        for place in positions(gram[mine].astype(np.uint64), bits):
+            np.bitwise_or.at(masks, place, (np.uint64(1) << (language[mine] - first).astype(np.uint64)).astype(kind))
+        full = np.array([np.count_nonzero(masks & kind.type(1 << i)) for i in range(n)]) / len(masks)
+        filters.append(masks)
+        wrong.append(full ** HASHES)
+    return LanguageFilter(filters, languages, np.concatenate(wrong))
 
 
 def held_out(id_col: str) -> Column:
@@ -106,21 +116,18 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     About ``per_language`` documents of each language are read, chosen by a hash
     of their identifier. An n-gram belongs to a language if at least ``min_share``
     of these contain it, and two at least. That bounds the n-grams by the length of a
-    text over ``min_share``, whatever the size of the corpus.
+    text over ``min_share``, whatever the size of the corpus. Labels without any
+    n-gram, such as those of a single document, are not learned beside others.
     """
     train = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                         held_out(id_col).alias("held")).where("id IS NOT NULL AND lang IS NOT NULL AND NOT held")
-    counts = train.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(counts) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
-    languages = [r["lang"] for r in counts]
-    if not languages:
+    counts = train.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()  # one row per label
+    if not counts:
         return build_filter([], np.empty(0, np.uint64), np.empty(0, np.int64))
-    number, chosen = F.lit(None).cast("int"), F.lit(False)
-    for i, r in enumerate(counts):
-        number = F.when(F.col("lang") == r["lang"], i).otherwise(number)
-        chosen = F.when(F.col("lang") == r["lang"], F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * r["count"]
-                        < 1_000_000 * per_language).otherwise(chosen)
+    known = docs.sparkSession.createDataFrame(
+        [(r["lang"], i, r["count"], max(2.0, min_share * min(r["count"], per_language))) for i, r in enumerate(counts)],
+        f"lang {dict(train.dtypes)['lang']}, number int, n long, least double")
+    chosen = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) * F.col("n") < 1_000_000 * per_language
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = letter_table()
@@ -132,13 +139,13 @@ def learn_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(gram), n, np.int32)), pa.array(gram.view(np.int64)),
                                                   pa.array(texts.astype(np.int64))], ["lang", "gram", "texts"])
 
-    least = F.lit(0.0)
-    for i, r in enumerate(counts):
-        least = F.when(F.col("lang") == i, max(2.0, min_share * min(r["count"], per_language))).otherwise(least)
-    kept = (train.where(chosen).select(number.alias("lang"), "text").mapInArrow(run, "lang int, gram long, texts long")
-            .groupBy("lang", "gram").agg(F.sum("texts").alias("texts")).where(F.col("texts") >= least)
-            .select("lang", "gram").toArrow())
-    return build_filter(languages, kept["gram"].to_numpy().view(np.uint64), kept["lang"].to_numpy())
+    found = (train.join(F.broadcast(known), "lang").where(chosen).select(F.col("number").alias("lang"), "text")
+             .mapInArrow(run, "lang int, gram long, texts long").groupBy("lang", "gram").agg(F.sum("texts").alias("texts")))
+    kept = (found.join(F.broadcast(known.select("number", "least")), F.col("lang") == F.col("number"))
+            .where(F.col("texts") >= F.col("least")).select("lang", "gram").toArrow())
+    numbers = kept["lang"].to_numpy()
+    learned = np.unique(numbers) if len(numbers) else np.zeros(1, np.int64)
+    return build_filter([counts[i]["lang"] for i in learned], kept["gram"].to_numpy().view(np.uint64), np.searchsorted(learned, numbers))
 
 
 def predict_languages(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -175,6 +175,19 @@ def test_languages(spark):
     assert {r["lang_pred"] for r in language_id.predict_languages(docs, unlabelled).collect()} == {"und"}
 
 
+def test_many_languages(spark):
+    # Made-up languages with letters of their own, and stray labels of one document each.
+    def text(language, seed):
+        letters = [chr(0x4E00 + 8 * language + k) for k in range(8)]
+        return " ".join("".join(letters[(w + k) % 8] for k in range(5)) for w in np.random.default_rng(seed).integers(0, 8, 20))
+
+    texts = {i: text(i % 150, i) for i in range(1500)}
+    langs = {i: f"l{i % 150}" for i in texts} | {2000 + i: f"stray{i}" for i in range(300)}
+    docs = table(spark, [*texts.items(), *((2000 + i, prose(i, 5)) for i in range(300))], langs)
+    found = {r["doc_id"]: r["lang_pred"] for r in language_id.predict_languages(docs, language_id.learn_languages(docs)).collect()}
+    assert all(found[i] == langs[i] for i in texts) and len(found) == 1800
+
+
 def test_secrets_are_scanned_once(spark, scratch_dir):
     # All credentials here are made up for the test.
     key = "AKIA" + "Q7" * 8
