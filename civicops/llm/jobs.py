@@ -57,7 +57,7 @@ def page_archive(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     out_dir = out_dir or run_dir(spark, "page-archive")
     warc.write_archives(_table(spark, base_dir, "pages"), out_dir)
     captures = warc.assemble_captures(warc.read_records(spark, out_dir, keep_payload=False))
-    page = F.regexp_extract("response.refers_to", r"urn:capture:(.*):response", 1)
+    page = F.regexp_extract("response.refers_to", r"urn:capture:[^:]*:(.*):response", 1)
     return captures.select(F.col("metadata")["captureId"].try_cast("long").alias("page_id"), "response.payload_bytes",
                            "response.payload_digest", "response.record_type", page.try_cast("long").alias("refers_to"))
 

@@ -41,21 +41,30 @@ def write_archives(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_
 
     Of equal payloads of at least ``min_revisit_bytes``, the one with the largest
     identifier is stored and the others revisit it. A null page is stored as an empty
-    one, a null address as an empty address. The identifier tells captures apart.
+    one, a null address as an empty address. Each row is a capture with record names of
+    its own, also where identifiers repeat or are null; metadata has the row's identifier.
+    A payload that only stands in rows with an equal twin is stored with each of them.
     """
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]", " ").alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
     # Only payloads that repeat are looked up, so pages stay where they are unless these are very many.
-    copied = (rows.where(F.col("size") >= min_revisit_bytes).groupBy(F.col("digest").alias("copied"))
-              .agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
+    # The stored one is named by its digest, so it must be a single row.
+    copied = (rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "id", "url").agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(F.col("digest").alias("copied"))
+              .agg(F.max(F.when(F.col("n") == 1, F.struct("id", "url"))).alias("stored"), F.sum("n").alias("n"))
+              .where("n > 1 AND stored IS NOT NULL").drop("n"))
     rows = rows.join(broadcast_if_small(copied, 500_000), F.col("digest") == F.col("copied"), "left")
-    capture = F.coalesce(F.col("id").cast("string"), F.lit("none"))
-    revisit = F.coalesce(F.col("stored") != F.col("id"), F.lit(False))
+    is_stored = F.col("id").eqNullSafe(F.col("stored.id")) & (F.col("url") == F.col("stored.url"))
+    rows = rows.withColumn("revisit", F.col("stored").isNotNull() & ~is_stored)
+    rows = rows.withColumn("name", F.when(F.col("stored").isNotNull() & is_stored, F.col("digest")).otherwise(F.expr("uuid()")))
+    revisit, page = F.col("revisit"), F.coalesce(F.col("id").cast("string"), F.lit(""))
+    capture = F.concat("name", F.lit(":"), page)
     target = F.concat(F.lit("WARC-Target-URI: "), F.col("url"), F.lit("\r\n"))
     response_id = F.concat(F.lit("WARC-Concurrent-To: <urn:capture:"), capture, F.lit(":response>\r\n"))
-    refers = F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:capture:"), F.col("stored").cast("string"), F.lit(
+    refers = F.when(revisit, F.concat(F.lit("WARC-Refers-To: <urn:capture:"), F.col("digest"), F.lit(":"),
+                                       F.coalesce(F.col("stored.id").cast("string"), F.lit("")), F.lit(
         ":response>\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest\r\n"))).otherwise("")
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\nContent-Length: "),
                     F.col("size").cast("string"), F.lit(END))
@@ -66,7 +75,7 @@ def write_archives(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_
                 [target, refers, F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), F.lit("\r\n"))],
                 "application/http;msgtype=response", F.concat(head, F.when(revisit, "").otherwise(F.col("html")))),
         _record("metadata", capture, "metadata", stamp, [target, response_id], "application/warc-fields",
-                F.concat(F.lit("captureId: "), capture, F.lit("\r\n"))))
+                F.concat(F.lit("captureId: "), page, F.lit("\r\n"))))
     # A record ends with two line breaks, so the text writer with that separator writes WARC.
     rows.select(F.explode(records)).write.option("lineSep", END).option("compression", "gzip").text(out_dir)
 

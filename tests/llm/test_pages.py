@@ -93,6 +93,23 @@ def test_archive_round_trip(spark, scratch_dir):
     assert warc.assemble_captures(warc.read_records(spark, f"{scratch_dir}-empty")).count() == 0
 
 
+def test_captures_without_an_identifier_of_their_own(spark, scratch_dir):
+    long, twin = "tea " * 400, "cake " * 400
+    rows = [(None, "http://a", "one"), (None, "http://a", "two"), (None, None, "three"), (1, "http://b", "four"), (1, "http://b", "five"),
+            (1, "http://b", "five"), (None, "http://c", long), (None, "http://d", long), (2, "http://e", long), (2, "http://f", long),
+            (3, "http://g", twin), (3, "http://g", twin)]
+    warc.write_archives(pages(spark, rows), scratch_dir)
+    records = warc.read_records(spark, scratch_dir).collect()
+    assert len({r["record_id"] for r in records}) == len(records) == 3 * len(rows)
+    found = warc.assemble_captures(warc.read_records(spark, scratch_dir)).collect()
+    by_digest = {hashlib.sha1(h.encode()).hexdigest(): h for _, _, h in rows}
+    assert sorted((r["metadata"]["captureId"], r["target_uri"], by_digest[r["response"]["payload_digest"]]) for r in found) == sorted(
+        (str(i or ""), url or "", h) for i, url, h in rows)
+    stored = {r["response"]["record_id"]: r["response"]["payload"] for r in found if r["response"]["record_type"] == "response"}
+    revisits = [r["response"]["refers_to"] for r in found if r["response"]["record_type"] == "revisit"]
+    assert len(revisits) == 3 and {stored[r] for r in revisits} == {long.encode()}
+
+
 def test_licenses_are_inherited(spark):
     mit, apache = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
     files = [("LICENSE", mit), ("a/LICENSE.txt", f"Some project\n{apache}\n"), ("a/b/c/x.py", "print(1)"), ("a/y.py", f"text\n{mit}"),
