@@ -158,14 +158,15 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
     or 4 for vocabularies of over 65,536. Null and empty texts have the end id alone.
     Rows may repeat; extra columns are ignored.
 
-    Documents are dealt by identifier to groups of about ``GROUP_BYTES`` of text, each
-    packed by itself, so that all but one sequence of a group are full.
+    Runs of at most ``length`` ids are dealt by their document, place and content to groups
+    of about ``GROUP_BYTES`` of text, each packed by itself, so that all but one sequence of
+    a group are full. Documents that share an identifier, or have none, are spread like others.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     groups = size // GROUP_BYTES + 1
     tokens = tokenise(docs, id_col, text_col, tokenizer_path, end_id, length)
     width = 2 if Tokenizer.from_file(tokenizer_path).get_vocab_size() <= 65536 else 4
-    dealt = tokens.withColumn("number", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    dealt = tokens.withColumn("number", F.pmod(F.xxhash64("doc_id", "start", "ids"), F.lit(groups)))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("doc_id", "ascending"), ("start", "ascending")]).combine_chunks()

@@ -235,6 +235,16 @@ def test_packing_round_trip(spark):
     assert (row["ids_crc32"], row["length"]) == (zlib.crc32(ids.tobytes()), len(ids))
 
 
+def test_documents_without_identifier_are_packed_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_BYTES", 4000)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    found = packing.pack(table(spark, [(None, prose(i)) for i in range(200)]), path, length=512).collect()
+    sizes = defaultdict(int)
+    for r in found:
+        sizes[r["sequence_id"] >> 32] += len(r["ids"]) // 2
+    assert len(sizes) > 10 and max(sizes.values()) < sum(sizes.values()) / 4
+
+
 def test_packing_places_on_the_best_level():
     assert packing.place([6, 4, 10, 7], 10) == [[(0, 0, 6), (1, 0, 4)], [(2, 0, 10)], [(3, 0, 7)]]
     for seed in range(20):
