@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civicops.llm import decontaminate, exact_dedup, language_id, licenses, packing, secrets, simhash, site_style, toxicity, warc
+from civicops.llm import (decontaminate, exact_dedup, language_id, lexical_search, licenses, packing, secrets, simhash, site_style, spelling,
+                          toxicity, vector_search, warc)
 from civicops.session import run_dir
 
 
@@ -94,3 +95,21 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every benchmark item that stands in a document, also when slightly edited."""
     return decontaminate.benchmark_matches(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def benchmark_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return lexical_search.search(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def word_variants(words: DataFrame) -> DataFrame:
+    """Which of the words with 7 letters or more that occur twice or more are variants of a ten times as frequent one.
+
+    ``words`` has one row, ``word``, per occurrence.
+    """
+    return spelling.spelling_variants(spelling.word_counts(words))
+
+
+def embedding_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest of all embeddings for every twentieth one."""
+    return vector_search.nearest_vectors(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
