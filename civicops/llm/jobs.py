@@ -69,14 +69,8 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_dir: str | No
 
 
 def packed(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``packing.pack`` with the word vocabulary of ``tokenizer_dir`` (default: ``$TOKENIZER_DIR``), ids as a checksum.
-
-    The checksum is the CRC-32 of the ids as little-endian numbers of 4 bytes.
-    """
-    found = packing.pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    wide = F.regexp_replace(F.hex("ids"), "(....)", "$10000")  # this vocabulary's ids have 2 bytes
-    return found.select("doc_id", "start", (F.octet_length("ids") / 2).cast("long").alias("length"),
-                        F.crc32(F.unhex(wide)).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    """``packing.pack`` with the word vocabulary of ``tokenizer_dir`` (default: ``$TOKENIZER_DIR``), without the ids themselves."""
+    return packing.pack(docs, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).drop("ids")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:

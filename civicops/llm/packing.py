@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
+import zlib
 from array import array
 from collections.abc import Iterator
 
@@ -81,9 +82,12 @@ def tokenise(docs: DataFrame, id_col: str, text_col: str, tokenizer_path: str, e
     encoded once and their ids joined, which gives the ids of the whole text.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    # A Python worker loads a broadcast value once, so what one task puts in is known to the worker's next ones.
+    kept = docs.sparkSession.sparkContext.broadcast({})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokens(tokenizer_path)
+        words = kept.value.get("words") or WordTokens(tokenizer_path)
+        kept.value["words"] = words
         width = array(words.code).itemsize
         end, step = array(words.code, [end_id]).tobytes(), length * width
         for part in slices(batches):
@@ -150,12 +154,12 @@ def place(sizes: list[int], length: int) -> list[list[tuple[int, int, int]]]:
 
 def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", length: int = 4096,
          end_id: int = 2) -> DataFrame:
-    """One row per piece: ``doc_id, start, ids, doc_tokens, sequence_id, offset``.
+    """One row per piece: ``doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id, offset``.
 
     Each document's token ids, followed by ``end_id``, are in exactly one piece
     each. ``offset`` is the piece's place in its sequence; pieces leave no gap, and
     no sequence is longer than ``length``. ``ids`` are little-endian numbers of 2 bytes,
-    or 4 for vocabularies of over 65,536. Null and empty texts have the end id alone.
+    or 4 for vocabularies of over 65,536; ``ids_crc32`` is their checksum as numbers of 4 bytes. Null and empty texts have the end id alone.
     Rows may repeat; extra columns are ignored.
 
     Runs of at most ``length`` ids are dealt by their document, place and content to groups
@@ -180,9 +184,11 @@ def pack(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col:
                 offset += count
         item, start, piece, sequence, offset = zip(*rows)
         taken = table.take(pa.array(item))
-        return pa.table({"doc_id": taken["doc_id"], "start": pa.array(start, pa.int64()), "ids": pa.array(piece, pa.binary()),
-                         "doc_tokens": taken["doc_tokens"], "sequence_id": pa.array(sequence, pa.int64()),
+        checks = [zlib.crc32(np.frombuffer(x, f"<u{width}").astype("<u4")) for x in piece]
+        return pa.table({"doc_id": taken["doc_id"], "start": pa.array(start, pa.int64()),
+                         "length": pa.array([len(x) // width for x in piece], pa.int64()), "ids": pa.array(piece, pa.binary()),
+                         "ids_crc32": pa.array(checks, pa.int64()), "doc_tokens": taken["doc_tokens"], "sequence_id": pa.array(sequence, pa.int64()),
                          "offset": pa.array(offset, pa.int64())})
 
-    return dealt.groupBy("number").applyInArrow(run, f"doc_id {dict(tokens.dtypes)['doc_id']}, start long, ids binary, "
-                                                "doc_tokens long, sequence_id long, offset long")
+    return dealt.groupBy("number").applyInArrow(run, f"doc_id {dict(tokens.dtypes)['doc_id']}, start long, length long, ids binary, "
+                                                "ids_crc32 long, doc_tokens long, sequence_id long, offset long")
