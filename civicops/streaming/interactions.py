@@ -1,26 +1,25 @@
 """Reports kept current from the interaction stream.
 
 Each job bounds its state with a watermark of ``delay`` on event time: rows
-further behind may be dropped, every other row counts. Results are written as
+further behind may be dropped, every other row counts. Counts are written as
 update logs (see ``runner``) so the final value of every key can be read back
 after the stream drains, including windows still open.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import sys
-
-from collections import deque
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from civicops.functions.times import utc_date
+from civicops.operators.security import rate_limit
 
 # Helpers in this module run inside Python workers; ship them by value so
 # executors do not need this package installed.
@@ -49,80 +48,83 @@ def daily_unique_views(events: DataFrame, delay: str = "1 day") -> DataFrame:
     return counts.select("post_id", utc_date(F.col("w.start")).alias("day"), "sessions")
 
 
-DECISION_SCHEMA = T.StructType([
-    T.StructField("event_id", T.LongType()), T.StructField("user_id", T.StringType()),
-    T.StructField("event_time", T.TimestampType()), T.StructField("accepted", T.BooleanType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("accepted", T.ArrayType(T.LongType())),
-    T.StructField("buf_ids", T.ArrayType(T.LongType())),
-    T.StructField("buf_ts", T.ArrayType(T.LongType())),
-    T.StructField("buf_told", T.ArrayType(T.BooleanType())),
-])
-
-
-def _rate_limit_state(seconds: float, limit: int):
-    window = int(seconds * 1_000_000)
-
-    def decide(accepted: list[int], events: list[tuple[int, int]]) -> tuple[list[bool], list[int]]:
-        acc = deque(accepted)
-        out = []
-        for t, _ in events:
-            while acc and acc[0] <= t - window:
-                acc.popleft()
-            ok = len(acc) < limit
-            if ok:
-                acc.append(t)
-            out.append(ok)
-        return out, list(acc)
-
-    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        user = key[0]
-        if state.exists:
-            accepted, ids, ts, flags = state.get
-            accepted, buf, told = list(accepted or []), dict(zip(ids or [], ts or [])), dict(zip(ids or [], flags or []))
-        else:
-            accepted, buf, told = [], {}, {}
-        for pdf in pdfs:
-            micros = (pdf["event_time"].astype("int64") // 1000).tolist() if len(pdf) else []
-            for eid, t in zip(pdf["event_id"].tolist(), micros):
-                buf.setdefault(int(eid), int(t))
-        wm = state.getCurrentWatermarkMs() * 1000
-        ordered = sorted(((t, i) for i, t in buf.items()))
-        final = [e for e in ordered if e[0] < wm]
-        pending = [e for e in ordered if e[0] >= wm]
-        final_ok, accepted = decide(accepted, final)
-        pending_ok, _ = decide(accepted, pending)
-        keep_from = wm - window
-        accepted = [t for t in accepted if t > keep_from][-limit:]
-        changed = [(t, i, ok) for (t, i), ok in zip(final + pending, final_ok + pending_ok) if told.get(i) != ok]
-        if pending:
-            state.update((accepted, [i for _, i in pending], [t for t, _ in pending], pending_ok))
-            state.setTimeoutTimestamp(max(t for t, _ in pending) // 1000 + 1)
-        elif accepted:
-            state.update((accepted, [], [], []))
-            state.setTimeoutTimestamp(max(accepted) // 1000 + int(seconds * 1000) + 1)
+DECISION_SCHEMA = "event_id long, user_id string, event_time timestamp, accepted boolean"
+
+
+class RateLimiter(StatefulProcessor):
+    """Decides a user's events once the watermark has passed them, when no earlier one can still arrive.
+
+    ``waiting`` holds the events of each millisecond as an entry of its own, so an event
+    never rewrites those that wait already. A timer per entry calls them up in order.
+    ``accepted`` holds the latest accepted times, at most ``limit``.
+    """
+
+    def __init__(self, seconds: float, limit: int):
+        self.window, self.limit = int(seconds * 1_000_000), limit
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.waiting = handle.getMapState("waiting", "ms long", "ids array<long>, times array<long>")
+        self.accepted = handle.getValueState("accepted", "times array<long>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        for row in rows:
+            # The next full millisecond: when the watermark reaches it, this whole entry is complete.
+            due = (row["micros"] // 1000 + 1,)
+            ids, times = self.waiting.getValue(due) if self.waiting.containsKey(due) else ([], [])
+            if row["event_id"] not in ids:  # a redelivered event finds its first copy here
+                self.waiting.updateValue(due, ([*ids, row["event_id"]], [*times, row["micros"]]))
+                self.handle.registerTimer(due[0])
+        return iter(())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+        now = expiredTimerInfo.getExpiryTimeInMs()
+        accepted = list(self.accepted.get()[0]) if self.accepted.exists() else []
+        if self.waiting.containsKey((now,)):
+            ids, times = self.waiting.getValue((now,))
+            self.waiting.removeKey((now,))
+            for micros, event_id in sorted(zip(times, ids)):
+                accepted = [t for t in accepted if t > micros - self.window]
+                fits = len(accepted) < self.limit
+                if fits:
+                    accepted.append(micros)
+                    self.handle.registerTimer((micros + self.window) // 1000 + 1)  # forget it then
+                yield Row(event_id=event_id, user_id=key[0], event_time=dt.datetime.fromtimestamp(0, dt.timezone.utc)
+                          + dt.timedelta(microseconds=micros), accepted=fits)
+        accepted = [t for t in accepted if t > now * 1000 - 1000 - self.window]
+        if accepted:
+            self.accepted.update((accepted,))
         else:
-            state.remove()
-        if changed:
-            yield pd.DataFrame({
-                "event_id": [i for _, i, _ in changed], "user_id": [user] * len(changed),
-                "event_time": pd.to_datetime([t for t, _, _ in changed], unit="us", utc=True),
-                "accepted": [ok for _, _, ok in changed]})
+            self.accepted.clear()
 
-    return fn
+    def close(self) -> None:
+        pass
 
 
 def stream_rate_limit(events: DataFrame, seconds: float = 30, limit: int = 3, delay: str = "1 day") -> DataFrame:
-    """Accepted-events rate limit per user on a stream, matching the batch rule for non-late events.
+    """Accepted-events rate limit per user on a stream, with the decisions of the batch rule.
 
-    Per user the state holds the last accepted times and the events not yet
-    behind the watermark. Events behind it are decided for good; newer ones are
-    decided provisionally from that state and sent out again when the decision
-    changes, so the newest decision per event equals the batch decision once the
-    stream drains.
+    Each event is decided once, when the watermark has passed it. ``waiting_decisions``
+    gives those that still wait when a stream stops. State needs the RocksDB store.
     """
     likes = (events.where((F.col("action") == "like") & F.col("user_id").isNotNull())
-             .select("event_id", "user_id", "event_time").withWatermark("event_time", delay))
-    return likes.groupBy("user_id").applyInPandasWithState(
-        _rate_limit_state(seconds, limit), DECISION_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+             .select("event_id", "user_id", "event_time", F.unix_micros("event_time").alias("micros")).withWatermark("event_time", delay))
+    return likes.groupBy("user_id").transformWithState(RateLimiter(seconds, limit), DECISION_SCHEMA, "Append", "eventTime")
+
+
+def waiting_decisions(spark: SparkSession, checkpoint: str, seconds: float = 30, limit: int = 3) -> DataFrame:
+    """Decisions on the events that wait in a stopped stream's state, as if no earlier ones came any more.
+
+    The latest accepted times of the same users are decided with them: each was accepted
+    before, so it is again.
+    """
+    def state(name: str) -> DataFrame:
+        return spark.read.format("statestore").option("stateVarName", name).load(checkpoint)
+
+    waiting = state("waiting").select(F.col("key.user_id").alias("user_id"), F.explode(F.arrays_zip("user_map_value.ids", "user_map_value.times")).alias("e"))
+    waiting = waiting.select(F.col("e.ids").alias("event_id"), "user_id", F.timestamp_micros("e.times").alias("event_time"))
+    before = (state("accepted").select(F.col("key.user_id").alias("user_id"), F.explode("value.times").alias("micros"))
+              .join(waiting.select("user_id").distinct(), "user_id", "left_semi")
+              .select(F.lit(None).cast("long").alias("event_id"), "user_id", F.timestamp_micros("micros").alias("event_time")))
+    both = waiting.unionByName(before)
+    return rate_limit(both, "user_id", "event_time", "event_id", seconds, limit).where(F.col("event_id").isNotNull())

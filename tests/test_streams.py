@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import shutil
 
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -11,6 +12,7 @@ from pyspark.sql.window import Window
 from civicops.functions.times import utc_date
 from civicops.operators.security import rate_limit
 from civicops.plans import streams as P
+from civicops.session import ensure_stream_state
 from civicops.sources.tables import SCHEMAS, read_table
 from civicops.streaming import interactions as I
 from civicops.streaming import transit as TR
@@ -68,25 +70,56 @@ def test_daily_trend_over_micro_batches(spark, sf001, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/log").select("_batch_id").distinct().count() > 1
 
 
-def test_stream_rate_limit_equals_batch(spark, sf001, scratch_dir):
-    inter = read_table(spark, sf001, "interactions")
-    stage_in_chunks(inter, "ingest_time", f"{scratch_dir}/feed", 4)
-    stream = spark.readStream.schema(SCHEMAS["interactions"]).option("maxFilesPerTrigger", 1).option(
-        "recursiveFileLookup", "true").parquet(f"{scratch_dir}/feed")
-    decisions = I.stream_rate_limit(stream, seconds=86400, limit=3, delay="30 days")
+def likes_of(inter):
+    return inter.where("action = 'like' AND user_id IS NOT NULL").dropDuplicates(["event_id"]).select("event_id", "user_id", "event_time")
 
-    def append(batch, batch_id):
-        batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{scratch_dir}/log")
 
-    run_to_end(decisions.writeStream.outputMode("append").option("checkpointLocation", f"{scratch_dir}/cp")
-               .foreachBatch(append))
-    log = spark.read.parquet(f"{scratch_dir}/log")
-    before = F.lag("accepted").over(Window.partitionBy("event_id").orderBy("_batch_id"))
-    assert log.select("accepted", before.alias("before")).where("accepted = before").count() == 0  # only changes are sent again
-    got = compact_log(spark, f"{scratch_dir}/log", ["event_id"]).select("event_id", "user_id", "event_time", "accepted")
-    likes = inter.where("action = 'like' AND user_id IS NOT NULL").dropDuplicates(["event_id"]).select(
-        "event_id", "user_id", "event_time")
-    assert rows(got) == rows(rate_limit(likes, "user_id", "event_time", "event_id", seconds=86400, limit=3))
+def run_rate_limit(spark, feed, out, seconds, delay, schema=SCHEMAS["interactions"]):
+    """Drain a folder file by file; returns the final decisions and those on events that still wait."""
+    ensure_stream_state(spark)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(feed)
+    decisions = I.stream_rate_limit(stream, seconds=seconds, limit=3, delay=delay)
+    run_to_end(decisions.writeStream.format("parquet").option("path", f"{out}/decided").option("checkpointLocation", f"{out}/cp"))
+    return spark.read.parquet(f"{out}/decided"), I.waiting_decisions(spark, f"{out}/cp", seconds=seconds, limit=3)
+
+
+def test_stream_rate_limit_equals_batch(spark, sf001, scratch_dir):
+    """Over several batches and a restart, with one user who has a third of the events."""
+    hot = F.when(F.pmod("event_id", F.lit(3)) == 0, "busy").otherwise(F.col("user_id"))
+    inter = read_table(spark, sf001, "interactions").withColumn("user_id", hot)
+    stage_in_chunks(inter, "ingest_time", f"{scratch_dir}/all", 4)
+    feed, out = f"{scratch_dir}/feed", f"{scratch_dir}/out"
+    for chunks in ((1, 2), (3, 4)):
+        for i in chunks:
+            shutil.copytree(f"{scratch_dir}/all/chunk={i:03d}", f"{feed}/chunk={i:03d}")
+        decided, waiting = run_rate_limit(spark, feed, out, 86400, "15 days")
+    assert decided.count() > 0 and waiting.count() > 0 and decided.groupBy("event_id").count().where("count > 1").isEmpty()
+    expect = rate_limit(likes_of(inter), "user_id", "event_time", "event_id", seconds=86400, limit=3)
+    assert expect.where("user_id = 'busy' AND NOT accepted").count() > 50
+    assert rows(decided.unionByName(waiting)) == rows(expect)
+
+
+def test_an_event_that_waits_is_not_written_again(spark, scratch_dir):
+    """Events are decided in time order wherever they arrive, each has an entry of its own, and old state goes."""
+    start = dt.datetime(2026, 1, 1)
+    schema = "event_id long, user_id string, action string, event_time timestamp"
+
+    def arrive(*events):
+        made_up = [(i, "u", "like", start + dt.timedelta(seconds=s)) for i, s in events]
+        spark.createDataFrame(made_up, schema).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+        return run_rate_limit(spark, f"{scratch_dir}/feed", f"{scratch_dir}/out", 30, "1 minute", schema)
+
+    def entries():
+        return spark.read.format("statestore").option("stateVarName", "waiting").load(f"{scratch_dir}/out/cp").count()
+
+    decided, waiting = arrive((1, 0), (3, 2), (4, 3), (4, 3), (2, 1.0005), (5, 1.0007))
+    assert decided.count() == 0 and entries() == 4  # two events share a millisecond
+    assert {r["event_id"]: r["accepted"] for r in waiting.collect()} == {1: True, 2: True, 5: True, 3: False, 4: False}
+    decided, waiting = arrive((6, 30), (7, 0.5), (8, 10_000))
+    assert {r["event_id"]: r["accepted"] for r in decided.collect()} == {1: True, 7: True, 2: True, 5: False, 3: False, 4: False, 6: True}
+    assert [r["event_id"] for r in waiting.collect()] == [8] and entries() == 1
+    arrive((9, 10_001))  # timers that were set while others fired run with the next batch
+    assert spark.read.format("statestore").option("stateVarName", "accepted").load(f"{scratch_dir}/out/cp").isEmpty()
 
 
 def line_counts(events):
@@ -127,7 +160,6 @@ def test_stream_reports_resume_after_stop(spark, sf001, scratch_dir):
     inter = read_table(spark, sf001, "interactions")
     stage_in_chunks(inter, "ingest_time", f"{scratch_dir}/all", 4)
     feed = f"{scratch_dir}/feed"
-    import shutil
 
     def stream():
         return spark.readStream.schema(SCHEMAS["interactions"]).option("maxFilesPerTrigger", 1).option(
