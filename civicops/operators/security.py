@@ -3,24 +3,26 @@
 Per-account history questions are window functions partitioned by the account.
 ``keep_last_n`` relies on Spark's window group limit, which trims each key to
 ``n`` rows on the map side before the shuffle. The accepted-events rate limit
-is sequential by nature (a refusal changes later decisions), so it streams
-sorted rows of each key through an Arrow-batched function that keeps only the
-last ``limit`` accepted times per key.
+is sequential by nature (a refusal changes later decisions), so sorted chunks are
+decided in parallel from guessed states, again where a guess was wrong.
 """
 
 from __future__ import annotations
 
 import sys
-from collections import deque
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from civicops.session import shared_dir
+
 # Helpers in this module run inside Python workers; ship them by value so
 # executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -139,45 +141,99 @@ def call_frequency(calls: DataFrame, keys: Sequence[str], ts: str, seconds: int
     return counted.withColumn("level", level).drop("_c", "_own")
 
 
-def _decide(batches: Iterator[pd.DataFrame], key: str, seconds: float, limit: int) -> Iterator[pd.DataFrame]:
-    current = None
-    accepted: deque = deque()
-    window = seconds * 1_000_000
-    for pdf in batches:
-        out = []
-        for k, seg, t in zip(pdf[key].tolist(), pdf["_seg"].tolist(), pdf["_t"].tolist()):
-            if (k, seg) != current:
-                current, accepted = (k, seg), deque()
-            while accepted and accepted[0] <= t - window:
-                accepted.popleft()
-            ok = len(accepted) < limit
-            if ok:
-                accepted.append(t)
-            out.append(ok)
-        yield pdf.drop(columns=["_t", "_b", "_seg"]).assign(accepted=out)
+def admit(times: list[int], latest: list[int], window: int, limit: int) -> tuple[list[int], list[int]]:
+    """Which of a key's next events are accepted, as places in their sorted ``times``, and the new latest accepted times.
+
+    ``latest`` are the up to ``limit`` times accepted last. While all are taken, nothing fits until the first of
+    them is ``window`` old, so refused events are skipped and not looked at one by one.
+    """
+    taken, i = [], 0
+    while i < len(times) and limit:
+        if len(latest) == limit:
+            i = bisect_left(times, latest[0] + window, i)
+            if i == len(times):
+                break
+            latest = latest[1:]
+        latest = [*latest, times[i]]
+        taken.append(i)
+        i += 1
+    return taken, latest
+
+
+def _runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, int, int]]:
+    """Key, start and end of each run of rows with one key."""
+    keys = pdf[key]
+    starts = np.flatnonzero((keys != keys.shift()).to_numpy()).tolist() if len(pdf) else []
+    for a, b in zip(starts, [*starts[1:], len(pdf)]):
+        yield keys.iloc[a], a, b
+
+
+def _last_states(starts: dict[int, list[int]], key: str, window: int, limit: int):
+    """Per chunk: its first and last key, whether these are one run, and the times accepted last for the last key."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        chunk = first = last = latest = None
+        whole = True
+        for pdf in batches:
+            for k, a, b in _runs(pdf, key):
+                if chunk is None:
+                    chunk, first, last = int(pdf["_chunk"].iloc[0]), k, k
+                    latest = starts.get(chunk, [])
+                elif k != last:
+                    last, latest, whole = k, [], False
+                latest = admit(pdf["_t"].iloc[a:b].tolist(), latest, window, limit)[1]
+        if chunk is not None:
+            yield pd.DataFrame({"chunk": [chunk], "first": [first], "last": [last], "whole": [whole], "latest": [latest]})
+    return run
+
+
+def _decisions(starts: dict[int, list[int]], key: str, window: int, limit: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last, latest = None, None
+        for pdf in batches:
+            accepted = np.zeros(len(pdf), bool)
+            for k, a, b in _runs(pdf, key):
+                if latest is None:
+                    latest = starts.get(int(pdf["_chunk"].iloc[0]), [])
+                elif k != last:
+                    latest = []
+                taken, latest = admit(pdf["_t"].iloc[a:b].tolist(), latest, window, limit)
+                accepted[[a + i for i in taken]] = True
+                last = k
+            yield pdf.drop(columns=["_t", "_chunk"]).assign(accepted=accepted)
+    return run
 
 
 def rate_limit(events: DataFrame, key: str, ts: str, tie: str, seconds: float = 30, limit: int = 3) -> DataFrame:
     """Add ``accepted``: fewer than ``limit`` accepted events of the key lie in ``(t - seconds, t]``.
 
-    Refused events never count, so decisions are sequential within a key. They
-    are independent across idle gaps, though: time is cut into buckets of
-    ``seconds``, and after a bucket with no events of the key no earlier
-    acceptance can count. Runs of consecutive non-empty buckets (found on the
-    small distinct ``(key, bucket)`` table) become segments; segments are
-    hash-partitioned, sorted and streamed through an Arrow-batched function
-    whose only state is the segment's last ``limit`` accepted times. A busy key
-    is thus spread over many tasks wherever it pauses, and memory stays bounded.
+    Refused events never count, so decisions are sequential within a key. All events are sorted by
+    key, time and ``tie`` into chunks of about equal size, so that a busy key is spread over many tasks.
+    Each chunk starts from a guess: that nothing was accepted before. Then it starts again from the state in
+    which the chunk before it ended, until no state changes. A chunk in which another key begins settles at once;
+    only those within one key's rows may take several rounds, at most one for each chunk of that key.
+    The driver sees ``limit`` times per chunk. Events without a key are left out.
     """
-    width = int(seconds * 1_000_000)
-    staged = (events.where(F.col(key).isNotNull()).withColumn("_t", F.unix_micros(F.col(ts)))
-              .withColumn("_b", F.floor(F.col("_t") / F.lit(width))))
-    buckets = staged.select(key, "_b").distinct()
-    step = F.when(F.col("_b") - F.lag("_b").over(Window.partitionBy(key).orderBy("_b")) == 1, 0).otherwise(1)
-    runs = buckets.withColumn("_start", step).withColumn(
-        "_seg", F.sum("_start").over(Window.partitionBy(key).orderBy("_b"))).drop("_start")
-    tagged = staged.join(runs, [key, "_b"])
-    ordered = tagged.repartition(key, "_seg").sortWithinPartitions(key, "_seg", "_t", tie)
+    shared_dir(events.sparkSession)
+    window = int(seconds * 1_000_000)
+    chunks = (events.where(F.col(key).isNotNull()).withColumn("_t", F.unix_micros(F.col(ts)))
+              .repartitionByRange(key, "_t", tie).sortWithinPartitions(key, "_t", tie)
+              .withColumn("_chunk", F.spark_partition_id()).checkpoint())
+    schema = T.StructType([T.StructField("chunk", T.IntegerType()), T.StructField("first", events.schema[key].dataType),
+                           T.StructField("last", events.schema[key].dataType), T.StructField("whole", T.BooleanType()),
+                           T.StructField("latest", T.ArrayType(T.LongType()))])
+    starts: dict[int, list[int]] = {}
+    ends: dict[int, Row] = {}
+    again = chunks
+    while True:
+        ran = again.select(key, "_t", "_chunk").mapInPandas(_last_states(starts, key, window, limit), schema).collect()
+        ends |= {r["chunk"]: r for r in ran}
+        order = sorted(ends)
+        before = {c: list(ends[p]["latest"]) for p, c in zip(order, order[1:]) if ends[p]["last"] == ends[c]["first"]}
+        # Where another key begins, the end does not depend on the start.
+        changed = [c for c in before if before[c] != starts.get(c, []) and ends[c]["whole"]]
+        starts = before
+        if not changed:
+            break
+        again = chunks.where(F.col("_chunk").isin(changed))
     schema = T.StructType(events.schema.fields + [T.StructField("accepted", T.BooleanType())])
-    return ordered.select(*events.columns, "_t", "_b", "_seg").mapInPandas(
-        lambda it: _decide(it, key, seconds, limit), schema)
+    return chunks.mapInPandas(_decisions(starts, key, window, limit), schema)

@@ -53,6 +53,33 @@ def test_rate_limit_matches_brute_force(spark, sf001):
     assert {r["comment_id"]: r["accepted"] for r in got.collect()} == expect
 
 
+@pytest.mark.parametrize("every_second", [True, False])
+def test_rate_limit_spreads_an_unbroken_burst(spark, every_second):
+    """A user who never pauses has a million made-up events, others a few between them."""
+    second = F.floor(F.col("id") / 10) if every_second else F.floor(F.rand(1) * 100_000)
+    user = F.when(F.col("id") < 1_000_000, "m").otherwise(F.concat(F.substring(F.lit("aelmnz"), 1, 1 + (F.col("id") % 6).cast("int")), F.lit("")))
+    events = spark.range(1_000_300).select("id", user.alias("user"), F.timestamp_seconds(second).alias("at")).repartition(5)
+    got = X.rate_limit(events, "user", "at", "id")
+    spread = got.where("user = 'm'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(spread) >= 6 and max(r["count"] for r in spread) < 400_000
+    found = got.select("user", F.unix_seconds("at").alias("at"), "id", "accepted").toPandas().sort_values(["user", "at", "id"])
+    accepted, last = [], None
+    expect = []
+    for user, at in zip(found["user"].tolist(), found["at"].tolist()):
+        accepted = [a for a in accepted if a > at - 30] if user == last else []
+        expect.append(len(accepted) < 3)
+        if expect[-1]:
+            accepted.append(at)
+        last = user
+    assert len(found) == 1_000_300 and found["accepted"].tolist() == expect
+
+
+def test_rate_limit_without_events_or_allowance(spark):
+    events = spark.createDataFrame([(1, "u", T0), (2, None, T0)], "id long, user string, at timestamp")
+    assert X.rate_limit(events.limit(0), "user", "at", "id").count() == 0
+    assert [r["accepted"] for r in X.rate_limit(events, "user", "at", "id", limit=0).collect()] == [False]
+
+
 @pytest.mark.parametrize("chunk_seconds", [60, 86_400, 10 ** 9])
 def test_failure_streak_brute_force(spark, sf001, chunk_seconds):
     logs = spark.read.parquet(f"{sf001}/login_log.parquet")
