@@ -206,13 +206,39 @@ def public_copy(accounts: DataFrame, secret_cols: Sequence[str] = ("email", "per
     return accounts.drop(*secret_cols).withColumn("mphone_num", mask_phone(F.col("mphone_num")))
 
 
+def _grams(text: Column) -> Column:
+    """Every three characters in a row of a text."""
+    return F.regexp_extract_all(text, F.lit("(?s)(?=(...))"), F.lit(1))
+
+
+def _texts_with_grams(keys: DataFrame, texts: DataFrame) -> DataFrame:
+    """``(owner_id, key, in_post)``: the texts of the owner that may hold a key, by the key's rarest three characters.
+
+    A text that holds a key holds all its characters in a row, so it is enough to look at the texts
+    with the three that fewest of the owner's texts have. Keys of one or two characters go by the first.
+    """
+    characters = lambda text: F.filter(F.split(text, ""), lambda c: c != "")
+    own = texts.join(keys.select(F.col("owner_id").alias("t_owner")).distinct(), "t_owner", "left_semi")
+    index = own.select("t_owner", "t_post", F.explode(F.array_distinct(F.concat(_grams(F.col("t_text")), characters(F.col("t_text"))))).alias("gram"))
+    lowered = F.lower("key")
+    parts = F.when(F.length(lowered) < 3, F.slice(characters(lowered), 1, 1)).otherwise(_grams(lowered))
+    wanted = keys.select("owner_id", "key", F.explode(F.array_distinct(parts)).alias("gram"))
+    shares = (index.join(wanted.select(F.col("owner_id").alias("t_owner"), "gram").distinct(), ["t_owner", "gram"], "left_semi")
+              .groupBy(F.col("t_owner").alias("owner_id"), "gram").agg(F.count(F.lit(1)).alias("texts")))
+    rarest = (wanted.join(shares, ["owner_id", "gram"], "left").groupBy("owner_id", "key")
+              .agg(F.min(F.struct(F.coalesce("texts", F.lit(0)).alias("texts"), "gram")).alias("rare")).where("rare.texts > 0"))
+    return rarest.join(index, (F.col("owner_id") == F.col("t_owner")) & (F.col("rare.gram") == F.col("gram"))).select(
+        "owner_id", "key", F.col("t_post").alias("in_post"))
+
+
 def orphan_uploads(posts: DataFrame) -> DataFrame:
     """Uploads (``imgs`` keys) not referenced in any post text of the same owner.
 
     A word inside a key, with other characters on both sides, is a whole word of
     any text that holds the key. So texts are looked up by the longest such word,
     and only those that have it are searched for the whole key. Keys without such
-    a word, like ``a.png``, are searched for in all texts of their owner.
+    a word, like ``a.png``, are looked up by their rarest three characters. An empty
+    key stands in any text.
     """
     uploads = posts.select(F.col("user_id").alias("owner_id"), "post_id",
                            F.explode("imgs").alias("img")).select("owner_id", "post_id", F.col("img.key").alias("key"))
@@ -220,15 +246,18 @@ def orphan_uploads(posts: DataFrame) -> DataFrame:
     inner = F.filter(F.slice(words, F.lit(2), F.greatest(F.size(words) - 2, F.lit(0))), lambda w: w != "")
     keys = (uploads.where("key IS NOT NULL").select("owner_id", "key").distinct()
             .withColumn("word", F.array_max(F.transform(inner, lambda w: F.struct(F.length(w), w.alias("word"))))["word"]))
-    texts = posts.select(F.col("user_id").alias("t_owner"), F.col("post_id").alias("t_post"), F.lower("content").alias("t_text"))
+    texts = (posts.where(F.col("content").isNotNull())
+             .select(F.col("user_id").alias("t_owner"), F.col("post_id").alias("t_post"), F.lower("content").alias("t_text")))
     text_words = texts.select("t_owner", "t_post", F.explode(F.array_distinct(F.split("t_text", WORD_BREAK))).alias("t_word"))
-    holds = F.instr(F.col("t_text"), F.lower(F.col("key"))) > 0
     by_word = (keys.join(text_words, (F.col("owner_id") == F.col("t_owner")) & (F.col("word") == F.col("t_word")))
-               .select("owner_id", "key", F.col("t_post").alias("in_post"))
-               .join(texts, (F.col("in_post") == F.col("t_post")) & holds, "left_semi").select("owner_id", "key"))
-    by_text = (keys.where("word IS NULL").join(texts, (F.col("owner_id") == F.col("t_owner")) & holds, "left_semi")
-               .select("owner_id", "key"))
-    referenced = by_word.unionByName(by_text).distinct().withColumn("referenced", F.lit(True))
+               .select("owner_id", "key", F.col("t_post").alias("in_post")))
+    by_grams = _texts_with_grams(keys.where("word IS NULL AND key <> ''").select("owner_id", "key"), texts)
+    holds = F.instr(F.col("t_text"), F.lower(F.col("key"))) > 0
+    found = (by_word.unionByName(by_grams)
+             .join(texts, (F.col("owner_id") == F.col("t_owner")) & (F.col("in_post") == F.col("t_post")) & holds, "left_semi"))
+    empty = keys.where("key = ''").join(texts, F.col("owner_id") == F.col("t_owner"), "left_semi")
+    referenced = (found.select("owner_id", "key").unionByName(empty.select("owner_id", "key")).distinct()
+                  .withColumn("referenced", F.lit(True)))
     return (uploads.join(referenced, ["owner_id", "key"], "left")
             .select("owner_id", "post_id", "key", F.col("referenced").isNull().alias("orphan")))
 

@@ -143,3 +143,16 @@ def test_orphan_uploads_match_plain_search(spark):
     expect = sorted((u, p, str(k), k is None or not any(k.lower() in t.lower() for _, o, t, _ in posts if o == u))
                     for p, u, _, ks in posts for k in ks)
     assert sorted((r["owner_id"], r["post_id"], str(r["key"]), r["orphan"]) for r in C.orphan_uploads(df).collect()) == expect
+
+
+def test_short_upload_keys_meet_few_texts(spark):
+    # Made-up posts of one owner: all speak of png files, one names the upload.
+    texts = [f"photo {i} as png, see b.png or \U0001f600{i}" for i in range(400)] + ["here: A.PNG", None, "x\ny"]
+    keys = ["a.png", "c.png", "\U0001f6007", "\n", "q", ".*", "x\ny"]
+    df = spark.createDataFrame([(f"p{i}", "u", t, [(k,) for k in keys] if i == 0 else None) for i, t in enumerate(texts)],
+                               "post_id string, user_id string, content string, imgs array<struct<key: string>>")
+    found = {r["key"]: r["orphan"] for r in C.orphan_uploads(df).collect()}
+    assert found == {k: not any(k in t.lower() for t in texts if t) for k in keys}
+    own = df.select(F.col("user_id").alias("t_owner"), F.col("post_id").alias("t_post"), F.lower("content").alias("t_text"))
+    pairs = C._texts_with_grams(spark.createDataFrame([("u", "a.png"), ("u", "c.png")], "owner_id string, key string"), own).collect()
+    assert [tuple(r) for r in pairs] == [("u", "a.png", "p400")]
