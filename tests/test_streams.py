@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import pathlib
 import shutil
 
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from civicops.operators.security import rate_limit
 from civicops.plans import streams as P
 from civicops.session import ensure_stream_state
 from civicops.sources.tables import SCHEMAS, read_table
+from civicops.streaming import event_table
 from civicops.streaming import interactions as I
 from civicops.streaming import transit as TR
 from civicops.streaming.runner import compact_log, run_to_end, update_log_writer
@@ -33,7 +35,7 @@ def stage_in_chunks(df, order_col, path, chunks):
 def test_ingest_equals_batch(spark, sf001, scratch_dir):
     streamed = P.transit_event_ingest(spark, sf001, out_dir=scratch_dir)
     assert rows(streamed) == rows(P.batch_events(spark, sf001).select(*P.EVENT_COLUMNS))
-    bad = spark.read.parquet(f"{scratch_dir}/quarantine")
+    bad = event_table.rejected_messages(spark, scratch_dir)
     reasons = {r[0] for r in bad.select("reason").distinct().collect()}
     assert "not_json" in reasons and bad.where("raw IS NULL").count() == 0
 
@@ -49,10 +51,10 @@ def test_ingest_restarts_without_loss_or_duplicates(spark, sf001, scratch_dir):
 
     # A second run with the same checkpoints finds nothing new and writes nothing twice.
     P.ingest_feed(source(1), out)
-    first = spark.read.parquet(f"{out}/events").count()
+    first = spark.read.parquet(f"{out}/arrived").count()
     P.ingest_feed(source(1), out)
-    assert spark.read.parquet(f"{out}/events").count() == first
-    assert rows(P.ingested_events(spark, out).select(*P.EVENT_COLUMNS)) == rows(
+    assert spark.read.parquet(f"{out}/arrived").count() == first == feed.count()
+    assert rows(event_table.stored_events(spark, out).select(*P.EVENT_COLUMNS)) == rows(
         P.batch_events(spark, sf001).select(*P.EVENT_COLUMNS))
 
 
@@ -132,8 +134,9 @@ def test_line_counts_equal_batch(spark, sf001, scratch_dir):
     assert rows(got.select("line_no", "window_start", "events")) == expect
     assert got.where("window_end <> window_start + INTERVAL 1 HOUR").count() == 0
     # The same over several micro-batches.
-    stage_in_chunks(spark.read.parquet(f"{scratch_dir}/job/ingest/events"), "event_time", f"{scratch_dir}/feed", 4)
-    schema = spark.read.parquet(f"{scratch_dir}/job/ingest/events").schema
+    events = spark.read.parquet(f"{scratch_dir}/job/ingest/arrived/valid=true")
+    stage_in_chunks(events, "event_time", f"{scratch_dir}/feed", 4)
+    schema = events.schema
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/feed")
     run_to_end(update_log_writer(TR.hourly_line_counts(stream, "30 days"), f"{scratch_dir}/log", f"{scratch_dir}/cp"))
     found = compact_log(spark, f"{scratch_dir}/log", ["line_no", "window_start"])
@@ -203,7 +206,40 @@ def test_late_and_odd_messages_are_not_lost(spark, scratch_dir):
     arrive((1, 1, 2, message("c")), (1, 2, 2, message("a")), (1, 3, 2, message("d", event_time="9" * 23)), (1, 4, 2, message("e", event_time="9" * 18)))
     found = {r["uid"]: r for r in P.transit_event_ingest(spark, scratch_dir, out).collect()}
     assert sorted(found) == ["a", "b", "c"] and found["a"]["partition"] == 0 and found["b"]["city_no"] is None
-    assert [r["reason"] for r in spark.read.parquet(f"{out}/quarantine").collect()] == ["bad_event_time"] * 2
+    assert [r["reason"] for r in event_table.rejected_messages(spark, out).collect()] == ["bad_event_time"] * 2
+
+
+def test_new_events_do_not_rewrite_earlier_ones(spark, scratch_dir, monkeypatch):
+    """Made-up batches with copies inside a batch and across batches, and more identifiers than the first filter is for."""
+    monkeypatch.setattr(event_table, "SEGMENT_IDS", 300)
+    out, sent = f"{scratch_dir}/table", []
+
+    def files():
+        return {f.name for f in pathlib.Path(out, "arrived").rglob("*.parquet")}
+
+    for batch in range(4):
+        values = [(batch % 2, batch * 1000 + i, message(f"e{(batch * 350 + i) if i % 10 else i}")) for i in range(400)] + [(1 - batch % 2, batch * 1000, "broken")]
+        rows_in = [("t", part, offset, dt.datetime(2026, 1, 1), value) for part, offset, value in values]
+        sent += rows_in[:1] + rows_in  # one message is stored twice at one place
+        parsed = TR.parse_messages(spark.createDataFrame(rows_in[:1] + rows_in, SCHEMAS["feed_raw"]).repartition(3))
+        earlier = files() if batch else set()
+        event_table.merge_batch(parsed, out, batch)
+        assert earlier < files()
+        merged = files()
+        event_table.merge_batch(parsed, out, batch)  # after a stop, a stream may give its last batch again
+        assert files() == merged
+        expect = TR.first_per_uid(TR.valid_events(TR.parse_messages(spark.createDataFrame(sent, SCHEMAS["feed_raw"]))))
+        columns = ["uid", "partition", "offset", "event_time", "line_no"]
+        assert rows(event_table.stored_events(spark, out).select(*columns)) == rows(expect.select(*columns))
+    assert event_table.rejected_messages(spark, out).count() == 4
+    assert len({b["segments"] for b in event_table._batches(spark, out)}) > 1
+
+
+def test_filter_knows_every_identifier(spark):
+    ids = spark.range(3000).select(F.col("id").cast("string").alias("uid"))
+    bitmaps = event_table._slots(ids.where("uid < 1000"), 1).groupBy("segment").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    seen = {int(r["uid"]) for r in event_table._seen_before(ids, bitmaps, 1).collect()}
+    assert set(range(1000)) <= seen and len(seen) < 1200
 
 
 def test_published_events_read_back(spark):
