@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from civicops.functions.times import utc_date
-from civicops.operators.security import rate_limit
+from civicops.operators.security import admit, rate_limit
 
 # Helpers in this module run inside Python workers; ship them by value so
 # executors do not need this package installed.
@@ -48,6 +48,7 @@ def daily_unique_views(events: DataFrame, delay: str = "1 day") -> DataFrame:
     return counts.select("post_id", utc_date(F.col("w.start")).alias("day"), "sessions")
 
 
+EPOCH = dt.datetime.fromtimestamp(0, dt.timezone.utc)
 DECISION_SCHEMA = "event_id long, user_id string, event_time timestamp, accepted boolean"
 
 
@@ -56,7 +57,7 @@ class RateLimiter(StatefulProcessor):
 
     ``waiting`` holds the events of each millisecond as an entry of its own, so an event
     never rewrites those that wait already. A timer per entry calls them up in order.
-    ``accepted`` holds the latest accepted times, at most ``limit``.
+    ``accepted`` holds the times accepted last, if later batches can still bring events that they count for.
     """
 
     def __init__(self, seconds: float, limit: int):
@@ -66,36 +67,43 @@ class RateLimiter(StatefulProcessor):
         self.handle = handle
         self.waiting = handle.getMapState("waiting", "ms long", "ids array<long>, times array<long>")
         self.accepted = handle.getValueState("accepted", "times array<long>")
+        # Of the users decided on in this batch: their latest accepted times, and whose are stored.
+        self.latest: dict[str, list[int]] = {}
+        self.stored: set[str] = set()
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
         for row in rows:
             # The next full millisecond: when the watermark reaches it, this whole entry is complete.
             due = (row["micros"] // 1000 + 1,)
-            ids, times = self.waiting.getValue(due) if self.waiting.containsKey(due) else ([], [])
+            ids, times = self.waiting.getValue(due) or ([], [])
             if row["event_id"] not in ids:  # a redelivered event finds its first copy here
                 self.waiting.updateValue(due, ([*ids, row["event_id"]], [*times, row["micros"]]))
-                self.handle.registerTimer(due[0])
+                if not ids:
+                    self.handle.registerTimer(due[0])
         return iter(())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        now = expiredTimerInfo.getExpiryTimeInMs()
-        accepted = list(self.accepted.get()[0]) if self.accepted.exists() else []
-        if self.waiting.containsKey((now,)):
-            ids, times = self.waiting.getValue((now,))
-            self.waiting.removeKey((now,))
-            for micros, event_id in sorted(zip(times, ids)):
-                accepted = [t for t in accepted if t > micros - self.window]
-                fits = len(accepted) < self.limit
-                if fits:
-                    accepted.append(micros)
-                    self.handle.registerTimer((micros + self.window) // 1000 + 1)  # forget it then
-                yield Row(event_id=event_id, user_id=key[0], event_time=dt.datetime.fromtimestamp(0, dt.timezone.utc)
-                          + dt.timedelta(microseconds=micros), accepted=fits)
-        accepted = [t for t in accepted if t > now * 1000 - 1000 - self.window]
-        if accepted:
-            self.accepted.update((accepted,))
-        else:
+        user, due = key[0], (expiredTimerInfo.getExpiryTimeInMs(),)
+        if user not in self.latest:
+            held = self.accepted.get()
+            self.latest[user] = list(held[0]) if held else []
+            self.stored |= {user} if held else set()
+        entry = self.waiting.getValue(due)
+        if entry:
+            self.waiting.removeKey(due)
+            events = sorted(zip(entry[1], entry[0]))
+            taken, self.latest[user] = admit([t for t, _ in events], self.latest[user], self.window, self.limit)
+            for i, (micros, event_id) in enumerate(events):
+                yield Row(event_id=event_id, user_id=user, event_time=EPOCH + dt.timedelta(microseconds=micros), accepted=i in taken)
+        # All events up to the watermark are decided in this batch.
+        lasts = max(self.latest[user], default=0) + self.window
+        if lasts > timerValues.getCurrentWatermarkInMs() * 1000:
+            self.accepted.update((self.latest[user],))
+            self.stored.add(user)
+            self.handle.registerTimer(lasts // 1000 + 1)  # forget them then
+        elif user in self.stored:
             self.accepted.clear()
+            self.stored.remove(user)
 
     def close(self) -> None:
         pass
