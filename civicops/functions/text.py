@@ -40,6 +40,11 @@ def strip_tags(c: Column) -> Column:
     return F.regexp_replace(c, "<[^>]*>", "")
 
 
+def plain_text(c: Column) -> Column:
+    """Text without tags and without white space around it."""
+    return strip_ws(strip_tags(c))
+
+
 def mask_phone(c: Column) -> Column:
     """First three characters, ``****``, last four; shorter than seven gives ``****``."""
     return (F.when(c.isNull(), F.lit(None).cast("string"))

@@ -7,6 +7,8 @@ Spark and returned as a scalar.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from civicops.functions.status import DEFAULT_THRESHOLD, is_issued, matching_statuses, status_predicate
-from civicops.functions.text import any_element_matches, contains_match, mask_phone, strip_tags, strip_ws
+from civicops.functions.text import any_element_matches, contains_match, mask_phone, plain_text, strip_ws
 
 ADMIN_ROLES = ("r_admin", "r_root")
 STAFF_ROLES = ("r_editor", "r_admin", "r_root")
@@ -144,7 +146,7 @@ def named_selections(posts: DataFrame, selections: Sequence[tuple[str, Sequence[
 def prepare_posts(posts: DataFrame, title_max: int = 50, content_max: int = 5000, tags_max: int = 5,
                   tag_len_max: int = 10, brief_len: int = 80) -> DataFrame:
     """Publishing clean-up with limit checks; ``reason`` names the first failed limit."""
-    plain = strip_ws(strip_tags(F.col("content")))
+    plain = plain_text(F.col("content"))
     title = strip_ws(F.col("title"))
     trimmed = F.transform(F.coalesce(F.col("tags"), F.array().cast("array<string>")), lambda t: strip_ws(t))
     cleaned = F.array_distinct(F.filter(trimmed, lambda t: t.isNotNull() & (t != "")))
@@ -262,20 +264,61 @@ def orphan_uploads(posts: DataFrame) -> DataFrame:
             .select("owner_id", "post_id", "key", F.col("referenced").isNull().alias("orphan")))
 
 
+#: Parts of a pattern that end a run of fixed characters: a class, a simple group, a repetition, an escaped letter.
+_PATTERN_PART = re.compile(r"\[\^?[^\[\]\\]+\]|\([^()\[\]\\?]*\)|\{[^}]*\}|\\.|.", re.S)
+#: More rules than this are looked up by their words.
+DIRECT_RULES = 50
+
+
+def fixed_words(rule: str) -> list[str] | None:
+    """For each alternative of a pattern, the longest text that stands in all its matches.
+
+    None if an alternative has no such text of three characters, or if the pattern has parts
+    that are not looked into, like nested groups and flags.
+    """
+    words, runs = [], [""]
+    for part in [*_PATTERN_PART.findall(rule), "|"]:
+        if part in ("[", "(", ")", "\\Q", "\\E", "\\"):
+            return None
+        if part == "|":
+            words.append(max(runs, key=len))
+            runs = [""]
+        elif part in ("*", "?") or part[0] == "{" and len(part) > 1:
+            runs[-1] = runs[-1][:-1]  # the character before may be missing
+            runs.append("")
+        elif part in (".", "^", "$", "+") or len(part) > 1 and (part[0] != "\\" or part[1].isalnum()):
+            runs.append("")
+        else:
+            runs[-1] += part[-1]
+    return words if min(map(len, words)) >= 3 else None
+
+
 def rule_screen(comments: DataFrame, accounts: DataFrame, rules: Sequence[str],
                 exempt_roles: Sequence[str] = STAFF_ROLES) -> DataFrame:
     """(comment_id, rule) for every stored block rule matching ``^rule$`` (case-sensitive).
 
-    The rules are a parameter list, so each becomes a literal pattern in one
-    projection: no join, and each regex compiles once per task. Comments by
-    staff accounts are exempt; comments by unknown accounts are screened.
+    Comments by staff accounts are exempt; comments by unknown accounts are screened.
+    A few rules are each tried on every comment, as literal patterns that compile once per
+    task. Of many rules, those with fixed words are tried only on comments that have three
+    characters in a row of such a word, then the word.
     """
     staff = accounts.where(F.col("role_id").isin(*exempt_roles)).select("user_id")
     screened = comments.join(staff, "user_id", "left_anti")
+    words = {r: fixed_words(r) for r in rules} if len(rules) > DIRECT_RULES else {}
     # (?d): only \n ends a line, so '.' and '$' follow the platform's regex semantics.
     hits = F.array_compact(F.array(*[
-        F.when(F.coalesce(F.col("content").rlike("(?d)^" + r + "$"), F.lit(False)), F.lit(r)) for r in rules]))
-    return screened.select("comment_id", F.explode(hits).alias("rule"))
+        F.when(F.coalesce(F.col("content").rlike("(?d)^" + r + "$"), F.lit(False)), F.lit(r)) for r in rules if not words.get(r)]))
+    direct = screened.select("comment_id", F.explode(hits.cast("array<string>")).alias("rule"))
+    if not any(words.values()):
+        return direct
+    grams = {w: {w[i:i + 3] for i in range(len(w) - 2)} for found in words.values() for w in found or []}
+    shared = Counter(g for found in grams.values() for g in found)
+    looked_up = [(r, w, min(grams[w], key=lambda g: (shared[g], g)), f"(?d)^{r}$") for r, found in words.items() for w in found or []]
+    # As small as the list of rules that was given.
+    index = F.broadcast(comments.sparkSession.createDataFrame(looked_up, "rule string, word string, gram string, pattern string"))
+    found = (screened.select("comment_id", "content", F.explode(F.array_distinct(_grams(F.col("content")))).alias("gram"))
+             .join(index, "gram").where(F.contains("content", "word") & F.rlike("content", "pattern")))
+    return direct.unionByName(found.select("comment_id", "rule").distinct())
 
 
 def permission_audit(accounts: DataFrame, resources: Sequence[tuple[str, int]]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civicops.functions.text import plain_text
 from civicops.operators import lookups as L
 from civicops.operators import maintenance as M
 from civicops.operators import settings as S
@@ -148,19 +149,27 @@ def settings_version_snapshot(spark: SparkSession, base: str, keep: int = 15, ou
 
 
 def post_upsert(spark: SparkSession, base: str) -> DataFrame:
-    """Posts after all waiting edits. Edits by others than the owner are refused; a new post belongs to its first editor."""
+    """Posts after all waiting edits, as if each had been applied in turn.
+
+    Edits by others than the owner are refused; a new post belongs to its first editor. The first
+    edit that publishes a post sets its issue time, also if a later one makes it a draft again.
+    An edit sets the word count anew; who edited a post first stays its ``editor``.
+    """
     posts, edits = _t(spark, base, "posts"), _t(spark, base, "post_edits")
     order = F.struct("edit_time", "edit_id")
     owners = (edits.groupBy("post_id").agg(F.min_by("user_id", order).alias("first_editor"))
               .join(posts.select("post_id", F.col("user_id").alias("stored_owner")), "post_id", "left")
               .select("post_id", F.coalesce("stored_owner", "first_editor").alias("owner")))
-    changes = edits.join(owners, "post_id").where("user_id = owner").select(
-        "post_id", "user_id", "title", "content", "category", "tags", "issued", F.col("edit_time").alias("update_time"),
-        F.when(F.col("issued") == 1, F.col("edit_time")).alias("issue_time"), order.alias("edited"))
+    allowed = edits.join(owners, "post_id").where("user_id = owner")
+    firsts = allowed.groupBy("post_id").agg(F.min(F.when(F.col("issued") == 1, F.col("edit_time"))).alias("issue_time"),
+                                            F.min_by("editor", order).alias("made_with"))
+    changes = allowed.join(firsts, "post_id").select(
+        "post_id", "user_id", "title", "content", "category", "tags", "issued", "issue_time", "made_with",
+        F.col("edit_time").alias("update_time"), F.length(plain_text(F.col("content"))).cast("long").alias("word_num"), order.alias("edited"))
     none = F.lit(0)
     defaults = {c: none.cast(posts.schema[c].dataType) for c in ("like", "comment_num", "pv", "is_delete", "audited", "audit_score")}
-    defaults["imgs"] = F.array().cast(posts.schema["imgs"].dataType)
-    return M.upsert(posts, changes, "post_id", "edited", keep_from_target=("like", "comment_num", "pv"),
+    defaults |= {"imgs": F.array().cast(posts.schema["imgs"].dataType), "editor": F.col("made_with")}
+    return M.upsert(posts, changes, "post_id", "edited", keep_from_target=("like", "comment_num", "pv", "editor"),
                     insert_defaults=defaults, first_nonzero=("issue_time",))
 
 

@@ -156,3 +156,23 @@ def test_short_upload_keys_meet_few_texts(spark):
     own = df.select(F.col("user_id").alias("t_owner"), F.col("post_id").alias("t_post"), F.lower("content").alias("t_text"))
     pairs = C._texts_with_grams(spark.createDataFrame([("u", "a.png"), ("u", "c.png")], "owner_id string, key string"), own).collect()
     assert [tuple(r) for r in pairs] == [("u", "a.png", "p400")]
+
+
+def test_fixed_words_of_rules():
+    cases = {"river.*": ["river"], ".*market signal.*": ["market signal"], "的.*|.*理": None, "abc|.*defg": ["abc", "defg"], "colou?r": ["colo"],
+             "ab+cde": ["cde"], "x{2}yzzy": ["yzzy"], "[abc]word": ["word"], "(a|b)word": ["word"], "((a)|b)word": None, "(?i)word": None,
+             r"a\.b\dcde": ["a.b"], r"\Qabc": None, ".*": None, "": None, "abc|": None}
+    assert {r: C.fixed_words(r) for r in cases} == cases
+
+
+def test_many_rules_equal_trying_each(spark):
+    # Made-up comments and 10,000 rules, some of them without a fixed word.
+    texts = [f"buy item{i % 700} now" + "!" * (i % 3) for i in range(900)] + [None, "", "a\nitem3 x", "ITEM5", "zz", "line\nend"]
+    rules = [f".*item{i}[ !].*" for i in range(9_900)] + [f"buy item{i}1? now|zz{i}" for i in range(60)] + [
+        "z.", ".*", "", "(?i).*item5", "a.item3 x", r"line\nend|item3 x"] + [f".{{{i}}}" for i in range(14, 40)]
+    comments = spark.createDataFrame([(f"c{i}", "u", t) for i, t in enumerate(texts)], "comment_id string, user_id string, content string")
+    accounts = spark.createDataFrame([("staff", "r_admin")], "user_id string, role_id string")
+    python = [(r, re.compile(f"^{r}$" if not r.startswith("(?i)") else f"(?i)^{r[4:]}$")) for r in rules]
+    expect = {(f"c{i}", r) for i, t in enumerate(texts) if t is not None for r, p in python if p.search(t)}
+    found = [tuple(r) for r in C.rule_screen(comments, accounts, rules).collect()]
+    assert len(found) == len(set(found)) and set(found) == expect and len({r for _, r in found}) > 700

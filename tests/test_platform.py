@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import base64
 import hashlib
 
@@ -75,20 +77,23 @@ def test_avatars_are_decoded_or_refused(spark, sf001):
 
 
 def test_post_edits_follow_plain_rules(spark, sf001):
-    posts = {r["post_id"]: r for r in spark.read.parquet(f"{sf001}/posts.parquet").collect()}
-    last: dict = {}
-    owner = {p: r["user_id"] for p, r in posts.items()}
+    """The same as applying the edits one by one."""
+    stored = {r["post_id"]: r.asDict() for r in spark.read.parquet(f"{sf001}/posts.parquet").collect()}
+    posts, action = {k: dict(r) for k, r in stored.items()}, dict.fromkeys(stored, "keep")
     edits = spark.read.parquet(f"{sf001}/post_edits.parquet").collect()
     for e in sorted(edits, key=lambda e: (e["edit_time"], e["edit_id"])):
-        if owner.setdefault(e["post_id"], e["user_id"]) == e["user_id"]:
-            last[e["post_id"]] = e
-    rows = {r["post_id"]: r for r in P.post_upsert(spark, sf001).collect()}
-    assert set(rows) == set(posts) | set(last)
-    for post_id, row in rows.items():
-        old, edit = posts.get(post_id), last.get(post_id)
-        assert row["action"] == ("keep" if edit is None else "update" if old else "insert")
-        assert (row["title"], row["tags"]) == ((edit or old)["title"], (edit or old)["tags"])
-        for c in ("like", "pv", "comment_num", "is_delete", "imgs", "audit_score"):
-            assert row[c] == (old[c] if old else [] if c == "imgs" else 0)
-        if old and old["issue_time"]:
-            assert row["issue_time"] == old["issue_time"]
+        old = posts.get(e["post_id"])
+        if old and old["user_id"] != e["user_id"]:
+            continue
+        new = old or {"post_id": e["post_id"], "user_id": e["user_id"], "editor": e["editor"], "issue_time": None, "imgs": [], "audit_label": None,
+                      **dict.fromkeys(("like", "comment_num", "pv", "is_delete", "audited", "audit_score"), 0)}
+        new |= {c: e[c] for c in ("title", "content", "category", "tags", "issued")}
+        new |= {"update_time": e["edit_time"], "word_num": len(re.sub("<[^>]*>", "", e["content"]).strip())}
+        if e["issued"] and not new["issue_time"]:
+            new["issue_time"] = e["edit_time"]
+        posts[e["post_id"]] = new
+        action[e["post_id"]] = "update" if e["post_id"] in stored else "insert"
+    found = {r["post_id"]: r.asDict() for r in P.post_upsert(spark, sf001).collect()}
+    assert {k: r.pop("action") for k, r in found.items()} == action
+    assert found == posts
+    assert sum(a == "insert" and bool(posts[k]["issue_time"]) for k, a in action.items()) > 2
