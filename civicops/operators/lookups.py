@@ -1,7 +1,7 @@
 """Lookups that the platform did one row at a time, re-expressed as joins and windows.
 
 * ``latest_match``: as-of join of attempts to the newest earlier issued record.
-* ``geo_enrich``: address-range join through an equi-join on a /16 bucket.
+* ``geo_enrich``: address ranges by the leading bits of their networks.
 * ``unreferenced_rows``: parents no live child refers to (anti join).
 * ``role_access``: which roles meet a rule's bit mask.
 * ``unread_counts`` and ``named_counters``: message counters in one pass.
@@ -9,14 +9,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import ipaddress
+import sys
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from civicops.operators.joins import broadcast_if_small
 
+# Helpers in this module run inside Python workers; ship them by value so
+# executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def latest_match(attempts: DataFrame, issued: DataFrame, key: str, ts: str, value: str, attempt_id: str,
                  ttl_seconds: int = 600, chunk_seconds: int = 86_400) -> DataFrame:
@@ -58,31 +68,45 @@ def latest_match(attempts: DataFrame, issued: DataFrame, key: str, ts: str, valu
                          (age / 1_000_000).alias("age_s"), valid.alias("valid"))
 
 
-def ipv4_number(c: Column) -> Column:
-    """Dotted IPv4 text as a number; malformed text gives NULL."""
-    parts = F.split(c, r"\.")
-    ok = c.rlike(r"^\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}$")
-    num = (parts[0].cast("long") * 16777216 + parts[1].cast("long") * 65536 + parts[2].cast("long") * 256
-           + parts[3].cast("long"))
-    return F.when(ok, num)
+def _address(text: str | None) -> int | None:
+    """An IPv4 or IPv6 address as a number of 128 bits, an IPv4 one as its IPv6 form; None if malformed."""
+    try:
+        found = ipaddress.ip_address(text or "")
+    except ValueError:
+        return None
+    return int(found) if found.version == 6 else int(found) + (0xFFFF << 32)
+
+
+def _network_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Ranges with each of the networks that make them up: the bits that its addresses share."""
+    for pdf in batches:
+        place, rows = [], []
+        for i, (first, last) in enumerate(zip(map(_address, pdf["first_ip"]), map(_address, pdf["last_ip"]))):
+            if first is None or last is None or first > last:
+                continue
+            for network in ipaddress.summarize_address_range(ipaddress.IPv6Address(first), ipaddress.IPv6Address(last)):
+                place.append(i)
+                rows.append((f"{int(network.network_address):0128b}"[:network.prefixlen], f"{last - first:039d}", f"{first:039d}"))
+        columns = {c: pdf[c].to_numpy(object)[place] for c in pdf}
+        yield pd.DataFrame(columns | {c: np.array([r[i] for r in rows], object) for i, c in enumerate(("_bits", "_width", "_first"))})
 
 
-def geo_enrich(logins: DataFrame, ranges: DataFrame, ip_col: str = "ip", bucket_bits: int = 16) -> DataFrame:
+def geo_enrich(logins: DataFrame, ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
     """Attach the geo columns of the narrowest address range holding each login's IP; no match gives NULL.
 
-    Each different address is looked up once. Ranges are expanded into the /16
-    buckets they touch, so the lookup is an equi-join on the bucket plus a
-    ``between`` residual instead of a nested-loop join over all ranges.
+    ``ranges`` has ``first_ip`` and ``last_ip``, IPv4 or IPv6, both included. A range of any width is a few
+    networks at most (254), each known by the leading bits of its addresses. Each different address is looked up
+    once, by its leading bits of every length that some network has.
     """
-    geo_cols = [c for c in ranges.columns if c not in ("start_num", "end_num")]
-    shift = 2 ** (32 - bucket_bits)
-    r = ranges.where("start_num <= end_num").withColumn(
-        "_b", F.explode(F.sequence(F.floor(F.col("start_num") / shift), F.floor(F.col("end_num") / shift))))
-    ips = (logins.select(F.col(ip_col).alias("_ip")).distinct().withColumn("_n", ipv4_number(F.col("_ip")))
-           .withColumn("_b", F.floor(F.col("_n") / shift)))
-    width = (F.col("end_num") - F.col("start_num")).alias("width")
-    found = (ips.join(r, "_b").where(F.col("_n").between(F.col("start_num"), F.col("end_num"))).groupBy("_ip")
-             .agg(F.min(F.struct(width, "start_num", *geo_cols)).alias("_geo")))
+    geo_cols = [c for c in ranges.columns if c not in ("first_ip", "last_ip")]
+    schema = T.StructType([*ranges.schema.fields, *[T.StructField(c, T.StringType()) for c in ("_bits", "_width", "_first")]])
+    networks = ranges.mapInPandas(_network_rows, schema)
+    lengths = sorted(r[0] for r in networks.select(F.length("_bits")).distinct().collect())  # 129 at most
+    to_bits = F.pandas_udf(lambda ips: ips.map(lambda ip: None if (n := _address(ip)) is None else f"{n:0128b}"), "string")
+    ips = logins.select(F.col(ip_col).alias("_ip")).distinct().withColumn("_all", to_bits("_ip")).where("_all IS NOT NULL")
+    leading = F.array(*[F.left("_all", F.lit(n)) for n in lengths]).cast("array<string>")
+    found = (ips.select("_ip", F.explode(leading).alias("_bits")).join(networks, "_bits").groupBy("_ip")
+             .agg(F.min(F.struct("_width", "_first", *geo_cols)).alias("_geo")))
     return logins.join(found, F.col(ip_col) == F.col("_ip"), "left").select(
         *logins.columns, *[F.col(f"_geo.{c}").alias(c) for c in geo_cols])
 

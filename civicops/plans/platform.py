@@ -93,9 +93,7 @@ def code_verify_match(spark: SparkSession, base: str) -> DataFrame:
 
 def login_geo_enrich(spark: SparkSession, base: str) -> DataFrame:
     """Sign-ins with the region, country and continent of the narrowest range that holds their address."""
-    ranges = _items(spark, base, "ip_range").select(
-        L.ipv4_number(F.col("first_ip")).alias("start_num"), L.ipv4_number(F.col("last_ip")).alias("end_num"),
-        "region", "country", "continent")
+    ranges = _items(spark, base, "ip_range").select("first_ip", "last_ip", "region", "country", "continent")
     return L.geo_enrich(_t(spark, base, "login_log").select("login_id", "user_id", "time", "ip"), ranges)
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-import re
-
 import base64
 import hashlib
+import ipaddress
+import re
 
 import pytest
 
 from civicops.plans import dashboard
+from civicops.operators import lookups as L
 from civicops.plans import platform as P
 from civicops.sources import files
 from tests.compare import assert_same
@@ -97,3 +98,25 @@ def test_post_edits_follow_plain_rules(spark, sf001):
     assert {k: r.pop("action") for k, r in found.items()} == action
     assert found == posts
     assert sum(a == "insert" and bool(posts[k]["issue_time"]) for k, a in action.items()) > 2
+
+
+def test_addresses_meet_their_narrowest_range(spark):
+    # Made-up ranges: wide, nested, odd borders, a single address, IPv6, all of IPv6, and two that are no ranges.
+    ranges = [("0.0.0.0", "127.255.255.255"), ("10.0.0.3", "10.9.7.250"), ("10.1.1.1", "10.1.1.1"), ("10.1.0.0", "10.1.255.255"),
+              ("2001:db8::5", "2001:db8:0:9::1"), ("::", "ffff:ffff:ffff:ffff:ffff:ffff:ffff:ffff"), ("10.1.1.9", "10.1.1.2"), ("x", None)]
+    ips = ["10.0.0.2", "10.0.0.3", "10.1.1.1", "10.1.1.2", "10.9.7.250", "10.9.7.251", "200.1.2.3", "2001:db8::4", "2001:DB8::5", "2001:db8:0:3::",
+           "2001:db8:0:9::2", "::ffff:10.1.1.1", "10.1.1", "", None, "10.1.1.1"]
+    numbers = [(i, *[int(ipaddress.ip_address(a if ":" in a else f"::ffff:{a}")) for a in r]) for i, r in enumerate(ranges[:7])]
+
+    def narrowest(ip):
+        try:
+            n = int(ipaddress.ip_address(ip if ":" in ip else f"::ffff:{ip}"))
+        except (ValueError, TypeError):
+            return None
+        return min(((b - a, i) for i, a, b in numbers if a <= n <= b), default=(0, None))[1]
+
+    frame = spark.createDataFrame([(a, b, i) for i, (a, b) in enumerate(ranges)], "first_ip string, last_ip string, region int")
+    logins = spark.createDataFrame(list(enumerate(ips)), "id int, ip string")
+    found = {r["id"]: r["region"] for r in L.geo_enrich(logins, frame).collect()}
+    assert found == {i: narrowest(ip) for i, ip in enumerate(ips)} and len(set(found.values())) == 7
+    assert {r["region"] for r in L.geo_enrich(logins, frame.limit(0)).collect()} == {None}
