@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import functools
 import hashlib
 import ipaddress
 import re
@@ -39,12 +40,34 @@ def test_files_of_a_folder(spark, tmp_path):
     for name, content in {"a.txt": b"one", "docs/b c.png": b"b", "docs/d.txt": b"two"}.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content)
-    found = files.folder_files(spark, str(root))
-    assert {r["key"]: (r["size"], r["sha256"]) for r in files.file_inventory(found).collect()} == {
-        "a.txt": (3, hashlib.sha256(b"one").hexdigest()), "docs/b c.png": (1, hashlib.sha256(b"b").hexdigest()),
-        "docs/d.txt": (3, hashlib.sha256(b"two").hexdigest())}
-    assert [r["key"] for r in files.file_inventory(found, r"\.txt$", prefix="docs/").collect()] == ["docs/d.txt"]
-    assert {r["key"] for r in files.file_inventory(found, r"\.txt$", keep=False).collect()} == {"docs/b c.png"}
+    (root / "docs" / "empty").write_bytes(b"")
+    long = bytes(range(256)) * 4000
+    (root / "long").write_bytes(long)
+    read = functools.partial(files.folder_inventory, spark, block_bytes=1000)
+    assert {r["key"]: (r["size"], r["sha256"]) for r in read(str(root)).collect()} == {
+        k: (len(v), hashlib.sha256(v).hexdigest())
+        for k, v in {"a.txt": b"one", "docs/b c.png": b"b", "docs/d.txt": b"two", "docs/empty": b"", "long": long}.items()}
+    assert [r["key"] for r in read(f"{root}/", r"\.txt$", prefix="docs/").collect()] == ["docs/d.txt"]
+    assert {r["key"] for r in read(f"file://{root}", r"\.txt$", keep=False).collect()} == {
+        "docs/b c.png", "docs/empty", "long"}
+
+
+def test_a_task_hashes_a_file_block_by_block(tmp_path, monkeypatch):
+    sizes = []
+
+    class Digest:
+        def update(self, block):
+            sizes.append(len(block))
+
+        def hexdigest(self):
+            return ""
+
+    (tmp_path / "long").write_bytes(b"x" * 2500)
+    (tmp_path / "other").write_bytes(b"x" * 10)
+    reader = files.FolderDigestReader({"path": str(tmp_path), "blockBytes": "1000", "taskBytes": "2000"})
+    parts = reader.partitions()
+    monkeypatch.setattr(files.hashlib, "sha256", Digest)
+    assert len(parts) == 2 and sum(len(list(reader.read(p))) for p in parts) == 2 and max(sizes) == 1000 and sum(sizes) == 2510
 
 
 def test_settings_map_holds_the_newest_values(spark, sf001):
