@@ -26,9 +26,10 @@ from civicops.operators.joins import broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Comments, declarations and tags; a quoted attribute value may hold ">".
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*)>""", re.S)
-ATTRIBUTE = re.compile(r"""([^\s"'=<>/]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+#: Comments, declarations and tags; a quoted attribute value may hold ">". What never closes reaches to the end of the page,
+#: so that no part of it is read twice.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*"|'[^']*')|[^>])*+)(?:>|\Z)""", re.S)
+ATTRIBUTE = re.compile(r"""([^\s"'=<>/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]++)))?+""")
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stand inside a line; all others begin and end a block.
@@ -37,6 +38,8 @@ INLINE = frozenset(
     "samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements whose content is no text of the page.
 RAW = frozenset("script style template noscript iframe object svg math textarea title select canvas audio video".split())
+#: Of these, a slash at the end of the start tag closes only the following.
+SELF_CLOSING = frozenset(("svg", "math"))
 #: Elements and roles that are never part of the main text.
 APART = frozenset("nav footer aside form button dialog menu".split())
 APART_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert alertdialog menu menubar toolbar form".split())
@@ -45,6 +48,8 @@ APART_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu sidebar footer "
     "notice notices alert cookie cookies consent gdpr comment comments respond disqus share sharing social related breadcrumb "
     "breadcrumbs newsletter subscribe signup popup modal overlay pagination pager toolbar widget masthead".split())
+#: Those of them that take an element out of a line of text.
+ADVERT_WORDS = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion".split())
 #: Those of them that name readers' replies, which may be longer than the text they reply to.
 REPLY_WORDS = frozenset("comment comments respond disqus".split())
 #: With one of these, a name tells how the page is laid out or set, as in "no-sidebar" and "comments-open".
@@ -53,6 +58,10 @@ STATE_WORDS = frozenset("no has with without open closed enabled disabled".split
 STORY_CHARS = 200
 #: What the importance of a node in or under a branch with a hint is multiplied by.
 HINTED = 0.5
+#: Elements nested deeper than this, as in pages that never close any, stand beside the deepest, as browsers have it.
+MAX_DEPTH = 512
+#: Longer names of a node, its classes and id, are hashed.
+MAX_NAME = 200
 #: Start tags that end an open element of the same row, but none outside its container.
 ENDS = {"p": ({"p"}, ()), "li": ({"p", "li"}, ("ul", "ol", "menu")), "dt": ({"p", "dt", "dd"}, ("dl",)),
         "dd": ({"p", "dt", "dd"}, ("dl",)), "tr": ({"p", "td", "th", "tr"}, ("table",)), "td": ({"p", "td", "th"}, ("tr", "table")),
@@ -69,6 +78,16 @@ def hints(marks: str) -> frozenset[str]:
     return frozenset(found)
 
 
+def attributes_of(tag: str) -> dict[str, str]:
+    """The attributes in a start tag, without values where it gives none; the first of equal names counts."""
+    return {k.lower(): a or b or c for k, a, b, c in reversed(ATTRIBUTE.findall(tag))}
+
+
+def _left_out(attributes: dict[str, str]) -> bool:
+    """Whether an element inside a line is hidden or an advert."""
+    return "hidden" in attributes or not ADVERT_WORDS.isdisjoint(hints(f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()))
+
+
 def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[tuple[str, frozenset[str], tuple[int, ...]]]]:
     """The blocks of text of a page and its branches of note, without elements that HTML marks as apart.
 
@@ -80,8 +99,11 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
     branches: list[tuple[str, frozenset[str], tuple[int, ...]]] = []
     stack: list[tuple[str, str, bool, bool, tuple[int, ...]]] = [("", "", False, False, ())]  # tag, path, whether apart, in the main part, branches
     words: list[str] = []
+    muted: list = []  # an advert or hidden element inside a line: its tag, how many of these are open, where its text begins
 
     def flush() -> None:
+        if muted:
+            del words[muted[2]:], muted[:]
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
         _, path, apart, _, around = stack[-1]
@@ -98,7 +120,7 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
         if not name:
             continue
         if name in RAW:
-            if not tag[1] and not tag[3].endswith("/"):
+            if not tag[1] and not (name in SELF_CLOSING and tag[3].endswith("/")):
                 if skipped is None or skipped[0] != name:
                     skipped = name, re.compile(rf"</{re.escape(name)}\s*>", re.I)
                 end = skipped[1].search(page, at)
@@ -107,6 +129,12 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
         if name in INLINE:
             if name == "br":
                 words.append(" ")
+            elif muted and name == muted[0]:
+                muted[1] += -1 if tag[1] else 1
+                if not muted[1]:
+                    del words[muted[2]:], muted[:]
+            elif not muted and not tag[1] and name not in VOID and tag[3].strip() and _left_out(attributes_of(tag[3])):
+                muted[:] = name, 1, len(words)
             continue
         flush()
         if tag[1]:
@@ -125,12 +153,14 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
         del stack[depth:]
         if name in VOID:
             continue
-        attributes = {k.lower(): a or b or c for k, a, b, c in ATTRIBUTE.findall(tag[3])} if tag[3].strip() else {}
+        attributes = attributes_of(tag[3]) if tag[3].strip() else {}
+        if len(stack) > MAX_DEPTH:
+            stack.pop()
         _, path, apart, inside, around = stack[-1]
         marks = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower()
         role, hinted = attributes.get("role", "").lower(), frozenset()
         if name not in ("html", "body", "main"):
-            apart = (apart or name in APART or name == "header" and not inside or "hidden" in tag[3].lower().split()
+            apart = (apart or name in APART or name == "header" and not inside or "hidden" in attributes
                      or role in APART_ROLES)
             hinted = hints(marks)
         kind = "article" if name == "article" else "main" if name == "main" or role == "main" else ""
@@ -139,6 +169,8 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
             branches.append((kind, hinted, around))
         if marks.strip():
             name_path = f"{name}.{'.'.join(re.sub(r'[0-9]+', '0', marks).split())}"
+            if len(name_path) > MAX_NAME:
+                name_path = f"{name}.{xxhash.xxh64_hexdigest(name_path)}"
         else:
             name_path = name
         stack.append((name, f"{path}/{'!' if hinted else ''}{name_path}", apart, inside or bool(kind), around))

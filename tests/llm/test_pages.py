@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import time
 
 from civicops.llm import licenses, site_style, warc
 
@@ -26,6 +27,25 @@ def test_blocks_of_a_full_page():
     assert text == ["Tea & cake", "First line second", "Third — <p>", "one", "two"]
 
 
+def test_odd_tags_are_read_as_browsers_do():
+    assert told('<p>One<script src="a.js"/>var x=1;</script> two') == ["One two"]
+    assert told('<p>One<svg/> two') == ["One two"]
+    assert told('<div class="a"">Story <b title="x>y">goes</b> on') == ["Story goes on"]
+    assert told('<p>Buy <a href=x>this</a> now') == ["Buy this now"]
+    assert told('<p>One <span class="ad">Buy <span>it</span> now</span>two <i hidden>three</i><span class="word">four</span>') == ["One two four"]
+    assert told('<p>One <span hidden="">never closed<p>two') == ["One", "two"]
+    assert told("<p>One <a href='never closed>two") == ["One two"] and told("<p>One <b") == ["One"]
+
+
+def test_broken_pages_take_no_long():
+    """Made-up long pages in which nothing closes."""
+    for part in ("<a ", "<a x=\"", "<a x='\"", "<!", "<!--", "<p", "<", "<script>", "a=", "<b a", "<span hidden>", "</p", "<div>x", "<article>x", "<div class='ad'>x"):
+        for page in (part * (300_000 // len(part)), "<p " + part * (300_000 // len(part)) + ">"):
+            began = time.process_time()
+            site_style.page_blocks(page)
+            assert time.process_time() - began < 10, part
+
+
 STORY = "The ferry to the island leaves at nine. " * 12
 
 
