@@ -5,7 +5,7 @@ fingerprint and keys its children by their Hamming distance to it, so a search
 follows only the branches whose key is within the radius of its own distance.
 Trees are built per shard. Two fingerprints within ``r`` bits agree in at least
 ``j`` of ``r + j`` blocks of bits, so a shard is one choice of ``j`` blocks and
-their value, and every close pair meets in some shard.
+the value of their leading bits, and every close pair meets in some shard.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 from itertools import combinations
-from math import comb
+from math import ceil, comb, log2
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEED = 42
 #: Fingerprints that a tree's leaf compares directly.
-LEAF = 64
-#: Mean number of fingerprints per shard above which shards are keyed by more bits.
+LEAF = 8
+#: Mean number of fingerprints per shard at most; shards are keyed by no more bits than that takes.
 SHARD_MEAN = 256
 #: Fingerprints that one tree may hold; a larger shard is divided.
 SHARD_MAX = 8192
@@ -99,12 +99,12 @@ def _compare(prints: np.ndarray, asked: np.ndarray, leaf: np.ndarray, radius: in
             groups.merge(leaf[i], leaf[j])
 
 
-def _grow(prints: np.ndarray, items: np.ndarray) -> tuple[int, dict] | np.ndarray:
+def grow(prints: np.ndarray, items: np.ndarray) -> tuple[int, dict] | np.ndarray:
     """A BK-tree of the items: ``(item, {distance: subtree})``, or a leaf's items."""
     if len(items) <= LEAF:
         return items
     away = np.bitwise_count(prints[items[1:]] ^ prints[items[0]])
-    return int(items[0]), {int(d): _grow(prints, items[1:][away == d]) for d in np.unique(away)}
+    return int(items[0]), {int(d): grow(prints, items[1:][away == d]) for d in np.unique(away)}
 
 
 def _search(tree, prints: np.ndarray, asked: np.ndarray, radius: int, groups: Groups) -> None:
@@ -123,19 +123,25 @@ def _search(tree, prints: np.ndarray, asked: np.ndarray, radius: int, groups: Gr
 def close_groups(prints: np.ndarray, radius: int) -> np.ndarray:
     """For distinct fingerprints, the index of each one's group under links within the radius."""
     groups, items = Groups(len(prints)), np.arange(len(prints))
-    _search(_grow(prints, items), prints, items, radius, groups)
+    _search(grow(prints, items), prints, items, radius, groups)
     return groups.root
 
 
-def _shard_masks(count: int, radius: int) -> list[int]:
-    """Bit masks that key the shards, of as few bits as keep the mean shard small."""
+def shard_masks(count: int, radius: int) -> list[int]:
+    """Bit masks that key the shards of ``count`` fingerprints; a single shard of all has the mask 0."""
+    wanted = ceil(log2(max(count / SHARD_MEAN, 1)))
+    if not wanted:
+        return [0]
     for j in range(1, 64 - radius):
         blocks = radius + j
-        if count / 2 ** (64 * j / blocks) <= SHARD_MEAN or comb(blocks + 1, j + 1) > 500:
+        if wanted <= j * (64 // blocks) or comb(blocks + 1, j + 1) > 500:
             break
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    each = [(1 << edges[i + 1]) - (1 << edges[i]) for i in range(blocks)]
-    return [sum(chosen) for chosen in combinations(each, j)]
+    masks = []
+    for chosen in combinations(range(blocks), j):
+        bits = [min((wanted + i) // j, edges[b + 1] - edges[b]) for i, b in enumerate(chosen)]
+        masks.append(sum((1 << edges[b + 1]) - (1 << edges[b + 1] - n) for b, n in zip(chosen, bits)))
+    return masks
 
 
 def _signed(value: int) -> int:
@@ -149,7 +155,7 @@ def close_links(prints: DataFrame, radius: int) -> DataFrame:
     fingerprints of a shard over ``SHARD_MAX`` are dealt into parts, and every
     two parts meet in a task of their own.
     """
-    masks = _shard_masks(prints.count(), radius)
+    masks = shard_masks(prints.count(), radius)
     keyed = prints.select("fingerprint", F.explode(F.array(*[
         F.struct(F.lit(i).alias("mask"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("value"))
         for i, m in enumerate(masks)])).alias("s")).select("fingerprint", "s.mask", "s.value")
@@ -211,7 +217,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = (prints.join(groups, prints["fingerprint"] == groups["node"], "left")
               .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")))
     lowest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(lowest, "component").select(F.col("fingerprint").alias("print"), "component_id")
+    # The complement makes both sides shuffle anew, so adaptive execution can split a very large component.
+    lowest = lowest.select(F.bitwise_not("component").alias("key"), "component_id")
+    named = (placed.withColumn("key", F.bitwise_not("component")).join(lowest, "key")
+             .select(F.col("fingerprint").alias("print"), "component_id"))
     return (marked.join(named, marked["fingerprint"] == named["print"])
             .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 

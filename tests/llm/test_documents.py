@@ -96,6 +96,30 @@ def test_trees_find_all_links(radius):
     assert (simhash.close_groups(prints, radius) == expected).all()
 
 
+@pytest.mark.parametrize("count", [1, 256, 257, 10_000, 3_000_000, 10**9, 10**12])
+def test_close_fingerprints_share_a_shard(count):
+    random = np.random.default_rng(count % 97)
+    masks = simhash.shard_masks(count, 4)
+    assert all(count / 2 ** m.bit_count() <= simhash.SHARD_MEAN for m in masks) or len(masks) > 50
+    for _ in range(300):
+        a = int(random.integers(0, 1 << 64, dtype=np.uint64))
+        b = a ^ sum(1 << int(i) for i in random.choice(64, 4, replace=False))
+        assert any(a & m == b & m for m in masks)
+
+
+def test_stored_documents_grow_trees(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    found = simhash.fingerprints(docs).select("fingerprint").distinct().toPandas()["fingerprint"].to_numpy().view(np.uint64)
+    masks, inner = simhash.shard_masks(len(found), 4), 0
+    for mask in masks:
+        _, shard = np.unique(found & np.uint64(mask), return_inverse=True)
+        for i in range(shard.max() + 1):
+            prints = found[shard == i]
+            tree = simhash.grow(prints, np.arange(len(prints)))
+            inner += not isinstance(tree, np.ndarray) and any(not isinstance(t, np.ndarray) for t in tree[1].values())
+    assert inner > 0.9 * sum(len(np.unique(found & np.uint64(m))) for m in masks)
+
+
 def test_crowded_shards_are_divided(spark, monkeypatch):
     monkeypatch.setattr(simhash, "SHARD_MAX", 16)
     prints = [sum(1 << b for b in (i % 20, 20 + i % 19, 40 + i % 23)) for i in range(120)]
