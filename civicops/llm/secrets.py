@@ -76,9 +76,13 @@ def scan_versions(versions: DataFrame, ledger_dir: str, path_col: str = "path",
     # Of the versions with one blob, that with the first path is read. The others, and known blobs, are left out
     # by key: these are the fewer rows, so the texts themselves mostly stay where they are.
     paths = rows.select("path", "blob")
-    readers = paths.groupBy(F.col("blob").alias("of")).agg(F.min("path").alias("reader"))
-    seen = (paths.join(readers, F.col("blob") == F.col("of")).join(ledger(), F.col("blob") == F.col("known"), "left")
-            .where(~F.col("path").eqNullSafe(F.col("reader")) | F.col("known").isNotNull()))
+    # What is grouped by blob meets the versions on the reversed hash: both sides then shuffle anew, so adaptive
+    # execution can split a blob with very many versions.
+    readers = (paths.groupBy(F.col("blob").alias("of")).agg(F.min("path").alias("reader"))
+               .join(ledger().select("known").distinct(), F.col("of") == F.col("known"), "left")
+               .select(F.reverse("of").alias("of"), "reader", F.col("known").isNotNull().alias("scanned")))
+    seen = (paths.join(readers, F.reverse("blob") == F.col("of"))
+            .where(~F.col("path").eqNullSafe(F.col("reader")) | F.col("scanned")))
     key = F.concat_ws(" ", "blob", F.col("path").cast("string"))
     unseen = without_keys(rows.select(key.alias("key"), "blob", "text"), seen.select(key.alias("key")), "key", MAX_BROADCAST_BLOBS)
 
@@ -90,6 +94,6 @@ def scan_versions(versions: DataFrame, ledger_dir: str, path_col: str = "path",
 
     (unseen.select("blob", "text").mapInArrow(run, f"blob string, spans {SPANS}")
      .select(F.lit(rules_version).alias("rules"), "blob", "spans").write.mode("append").parquet(ledger_dir))
-    found = ledger().where(F.size("spans") > 0).dropDuplicates(["known"])
-    return (paths.join(found, F.col("blob") == F.col("known"), "left")
+    found = ledger().where(F.size("spans") > 0).dropDuplicates(["known"]).select(F.reverse("known").alias("known"), "spans")
+    return (paths.join(found, F.reverse("blob") == F.col("known"), "left")
             .select("path", "blob", F.coalesce("spans", F.array().cast(SPANS)).alias("spans")))
