@@ -1,8 +1,9 @@
 """Licences of files: notices matched to templates, and inheritance from folders above.
 
 A notice in a file, or a licence file, is compared with licence templates by the
-cosine of sparse TF-IDF vectors. Files without a notice take the licence of the
-nearest folder at or above them that has a licence file.
+cosine of sparse TF-IDF vectors. Close relatives, such as two versions of a licence,
+are told apart by the words and numbers that name them. Files without a notice take the
+licence of the nearest folder at or above them that has a licence file.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import re
 import sys
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import ahocorasick
 import pyarrow as pa
@@ -25,30 +26,60 @@ from civicops.operators.joins import broadcast_if_small
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Short notices by SPDX licence identifier, as they stand in file headers and at the start of licence files.
-TEMPLATES: tuple[tuple[str, str], ...] = (
+#: GNU licences: identifier, title, version.
+GNU = (("GPL-2.0", "GNU General Public License", "2"), ("GPL-3.0", "GNU General Public License", "3"),
+       ("LGPL-2.1", "GNU Lesser General Public License", "2.1"), ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+       ("AGPL-3.0", "GNU Affero General Public License", "3"))
+#: Creative Commons licences: the letters and the title of each.
+CREATIVE_COMMONS = (("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+                    ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+                    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"))
+BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+             "following conditions are met")
+BSD_CONDITIONS = (f"{BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+                  "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions "
+                  "and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+#: Notices by SPDX licence identifier, as they stand in file headers and at the start of licence files.
+NOTICES: tuple[tuple[str, str], ...] = (
     ("MIT", "Released under the MIT License."),
-    ("MIT", "The MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-            "and associated documentation files, to deal in the Software without restriction."),
+    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation "
+            "files, to deal in the Software without restriction."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
                    "compliance with the License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License. Redistribution and use in source and binary forms, with or "
-                     "without modification, are permitted provided that the following conditions are met."),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    # The grant alone stands in both BSD licences; the one with three clauses is the usual one.
+    ("BSD-3-Clause", f"{BSD_GRANT}."),
+    ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+                     "or promote products derived from this software without specific prior written permission."),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", BSD_CONDITIONS),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+            "provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    *((name, text) for name, title, version in GNU for text in (
+        f"{title}, version {version}.", f"This work is licensed under the {title}, version {version}.",
+        f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} as published by the "
+        f"Free Software Foundation, either version {version} of the License, or (at your option) any later version.")),
+    *((f"CC-{letters}-4.0", text) for letters, title in CREATIVE_COMMONS for text in (
+        f"Licensed under CC {letters} 4.0.", f"This work is licensed under a Creative Commons {title} 4.0 International License.")),
 )
+#: The notices, and the line that names each of their licences by its identifier.
+TEMPLATES = (*NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES)))
+#: Words that name a licence: a text is like a template only if it has all of these, and all numbers, that the template has.
+NAMES = frozenset("mit apache bsd isc mozilla mpl gnu gpl lgpl agpl cc creative spdx".split())
+#: Words that make another licence of one: a text that has one of these is like no template without it.
+VARIANTS = frozenset("lesser affero endorse sa nc nd sharealike noncommercial noderivatives".split())
 TERM = re.compile(r"[a-z]+|[0-9]+(?:\.[0-9]+)*")
 #: Terms in less than this share of the texts weigh no more than those at it, whatever the number of texts.
 LEAST_SHARE = 0.001
 #: Terms in a row that are searched for wherever a template has them, however common they are.
 PHRASE = 3
+#: Of templates whose cosine is this close to the highest, the longest tells most about the text.
+CLOSE = 0.05
 #: Base names, without an ending, of files that license their folder.
 LICENSE_FILES = ("license", "licence", "copying")
 
@@ -57,21 +88,25 @@ def terms(text: str) -> Counter:
     return Counter(TERM.findall(text.lower()))
 
 
+def marks(found: Iterable[str]) -> frozenset[str]:
+    """The terms that name a licence, its variant or its version, 2.0 being the same as 2."""
+    return frozenset(t.removesuffix(".0") for t in found if t in NAMES or t in VARIANTS or t[0].isdigit())
+
+
 class Matcher:
     """Finds notices in texts. ``seen`` has the number of texts with each template term, of ``total`` texts."""
 
-    def __init__(self, templates: Sequence[tuple[str, str]], seen: dict[str, int], total: int, rare: float = 0.05):
+    def __init__(self, templates: Sequence[tuple[str, str]], seen: dict[str, int], total: int):
         self.foreign = 1 - math.log(LEAST_SHARE)
         self.weights = {t: 1 - math.log(max(n / max(total, 1), LEAST_SHARE)) for t, n in seen.items()}
-        self.unit = [(name, self.vector(terms(text))) for name, text in templates]
+        self.unit = [(name, self.vector(terms(text)), marks(terms(text)), len(TERM.findall(text.lower()))) for name, text in templates]
         self.words, self.runs = ahocorasick.Automaton(), ahocorasick.Automaton()
         places: dict[tuple[str, ...], list[tuple[int, int, int]]] = {}  # of each searched run: template, place there, template's length
         for number, (_, text) in enumerate(templates):
             row = TERM.findall(text.lower())
             for at, term in enumerate(row):
-                if len(term) > 3 and seen.get(term, 0) <= max(rare * total, 1) or term.startswith("licen"):
+                if len(term) > 3 and term in NAMES or term.startswith("licen"):
                     self.words.add_word(term, term)
-                    places.setdefault((term,), []).append((number, at, len(row)))
                 if at <= max(len(row) - PHRASE, 0):
                     places.setdefault(tuple(row[at:at + PHRASE]), []).append((number, at, len(row)))
         for run, where in places.items():
@@ -88,45 +123,44 @@ class Matcher:
     def best(self, text: str) -> tuple[str | None, float]:
         """The template most like a part of the text, and their cosine.
 
-        Parts are the lines with a searched term or run of terms, neighbouring ones also
-        together, and for each template as many terms as it has, laid over the place of the
-        hit, so that what stands before and after a notice does not matter.
+        Parts are the lines with a word that licences are named by, neighbouring ones also
+        together, and for each template as many terms as it has, laid over every place that
+        shares a run of terms with it, so that what stands before and after a notice does not matter.
         """
-        low, name, score = text.lower(), None, 0.0
+        low, cosines = text.lower(), {}
+
+        def compare(part: Sequence[str], numbers: Iterable[int]) -> None:
+            named, mine = marks(part), None
+            for number in numbers:
+                _, unit, needed, _ = self.unit[number]
+                if needed <= named and not (named - needed) & VARIANTS:
+                    mine = mine or self.vector(Counter(part))
+                    cosines[number] = max(cosines.get(number, 0.0), sum(v * mine.get(t, 0.0) for t, v in unit.items()))
+
         row = TERM.findall(low)
-        joined, at, count = f" {' '.join(row)} ", 0, 0
-        windows, hits = set(), set()
+        joined, at, count, windows = f" {' '.join(row)} ", 0, 0, set()
         for end, (size, where) in self.runs.iter(joined) if len(self.runs) else ():
             count, at = count + joined.count(" ", at, end), end
-            hits.add(count - size)
-            windows.update((number, count - size - place, length) for number, place, length in where)
-        ends = {end for end, _ in self.words.iter(low)} if len(self.words) else set()
-        if hits:
-            ends.update(m.start() for i, m in enumerate(TERM.finditer(low)) if i in hits)
-        if not ends:
+            windows.update((max(count - size - place, 0), count - size - place + length, number) for number, place, length in where)
+        for start, end, number in windows:
+            compare(row[start:end], (number,))
+        if ends := {end for end, _ in self.words.iter(low)} if len(self.words) else ():
+            breaks = [m.start() for m in re.finditer("\n", low)]
+            ends = sorted({bisect_left(breaks, end) for end in ends})
+            lines, runs = low.split("\n"), [[ends[0], ends[0]]]
+            for e in ends[1:]:
+                if e <= runs[-1][1] + 1:
+                    runs[-1][1] = e
+                else:
+                    runs.append([e, e])
+            for a, b in runs:
+                for part in {"\n".join(lines[a:b + 1]), *lines[a:b + 1]}:
+                    compare(TERM.findall(part), range(len(self.unit)))
+        if not cosines:
             return None, 0.0
-        breaks = [m.start() for m in re.finditer("\n", low)]
-        ends = sorted({bisect_left(breaks, end) for end in ends})
-        lines, runs = low.split("\n"), [[ends[0], ends[0]]]
-        for e in ends[1:]:
-            if e <= runs[-1][1] + 1:
-                runs[-1][1] = e
-            else:
-                runs.append([e, e])
-        for a, b in runs:
-            for part in {"\n".join(lines[a:b + 1]), *lines[a:b + 1]}:
-                mine = self.vector(terms(part))
-                for template, unit in self.unit:
-                    cosine = sum(v * mine.get(t, 0.0) for t, v in unit.items())
-                    if cosine > score + 1e-9:
-                        name, score = template, cosine
-        for number, start, length in sorted(windows):
-            template, unit = self.unit[number]
-            mine = self.vector(Counter(row[max(start, 0):start + length]))
-            cosine = sum(v * mine.get(t, 0.0) for t, v in unit.items())
-            if cosine > score + 1e-9:
-                name, score = template, cosine
-        return name, min(score, 1.0)
+        least = max(cosines.values()) - CLOSE
+        number = max((n for n, c in cosines.items() if c >= least), key=lambda n: (self.unit[n][3], cosines[n], -n))
+        return self.unit[number][0], min(cosines[number], 1.0)
 
 
 def term_counts(files: DataFrame, text_col: str, wanted: list[str]) -> tuple[dict[str, int], int]:
@@ -183,7 +217,9 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     nearest = (above.join(broadcast_if_small(licensed, 100_000), F.col("above") == F.col("source")).groupBy(F.col("folder").alias("of"))
                .agg(F.max(F.struct("depth", "source", "license")).alias("near")))
     own = F.col("notice").isNotNull()
-    return (marked.join(nearest, F.col("folder") == F.col("of"), "left")
+    # The longer key makes both sides shuffle anew, so adaptive execution can split a folder with very many files.
+    nearest = nearest.select(F.concat("of", F.lit("/")).alias("below"), "near")
+    return (marked.join(nearest, F.concat("folder", F.lit("/")) == F.col("below"), "left")
             .select("path", *[F.col(f"keep_{i}").alias(c) for i, c in enumerate(keep)],
                     F.coalesce("notice", "near.license").alias("license"), "cosine", own.alias("own"),
                     F.when(~own, F.col("near.source")).alias("inherited_from")))

@@ -2,10 +2,11 @@
 
 The pages of a host share a template. Their element trees are merged into one
 style tree; a node that looks the same and says the same on most pages has low
-entropy and belongs to the template. Such branches are removed from each page,
-as are the elements that HTML itself marks as menus, forms and the like. A class or
-id that speaks of an advert or a sidebar only makes a branch less important, as
-wrappers of the main text often have such names too.
+entropy and belongs to the template. Such branches are removed from each page.
+Elements that HTML itself marks as menus, forms and the like are part of the tree, and
+also go where a site has too few pages to show its template. A class or id that speaks
+of an advert or a sidebar only makes a branch less important, as wrappers of the main
+text often have such names too.
 """
 
 from __future__ import annotations
@@ -89,11 +90,12 @@ def _left_out(attributes: dict[str, str]) -> bool:
 
 
 def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[tuple[str, frozenset[str], tuple[int, ...]]]]:
-    """The blocks of text of a page and its branches of note, without elements that HTML marks as apart.
+    """The blocks of text of a page and its branches of note.
 
     A block is ``(path in the element tree, text, branches around it)``. A branch of note
     is an article, a main element or one with hints: ``(kind, hints, branches around it and itself)``.
-    In a path, "!" stands before an element with hints.
+    In a path, "!" stands before an element with hints and "~" before one that HTML marks as apart;
+    the latter has no branches of note.
     """
     blocks: list[tuple[str, str, tuple[int, ...]]] = []
     branches: list[tuple[str, frozenset[str], tuple[int, ...]]] = []
@@ -106,8 +108,8 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
             del words[muted[2]:], muted[:]
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
-        _, path, apart, _, around = stack[-1]
-        if text and not apart:
+        _, path, _, _, around = stack[-1]
+        if text:
             blocks.append((path, text, around))
 
     at, skipped = 0, None
@@ -173,7 +175,7 @@ def page_tree(page: str) -> tuple[list[tuple[str, str, tuple[int, ...]]], list[t
                 name_path = f"{name}.{xxhash.xxh64_hexdigest(name_path)}"
         else:
             name_path = name
-        stack.append((name, f"{path}/{'!' if hinted else ''}{name_path}", apart, inside or bool(kind), around))
+        stack.append((name, f"{path}/{'~' if apart else '!' if hinted else ''}{name_path}", apart, inside or bool(kind), around))
     words.append(page[at:])
     flush()
     return blocks, branches
@@ -214,8 +216,7 @@ def main_blocks(blocks: list[tuple[str, str, tuple[int, ...]]], branches: list[t
     Articles are the main part if one of them has more text than all that stands
     outside articles, else the main element if it has more than the rest, else the body.
     """
-    if template:
-        blocks = [b for b in blocks if b[0] not in template]
+    blocks = [b for b in blocks if b[0] not in template and "/~" not in b[0]]
     kinds = [kind for kind, _, _ in branches]
     if any(hinted for _, hinted, _ in branches):
         apart = beside(blocks, branches)
@@ -246,8 +247,8 @@ def template_nodes(pages: DataFrame, host: Column, html_col: str, min_pages: int
     * the entropy of its looks, with logarithms to base ``m``;
     * the mean over its different texts of ``1 - log_m(pages with the text)``.
 
-    Its importance is the greater of both, and less where a class or id hints at a
-    part beside the main text. Pages with the same main part count once.
+    Its importance is the greater of both, and less where HTML, a class or an id tells
+    of a part beside the main text. Pages with the same main part count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -274,7 +275,7 @@ def template_nodes(pages: DataFrame, host: Column, html_col: str, min_pages: int
         F.avg(F.when(texts, F.log("n"))).alias("repeated")).where(F.col("m") >= min_pages)
     look = 1 - F.col("alike") / F.col("m") / F.log("m")
     said = 1 - F.col("repeated") / F.log("m")
-    weight = F.when(F.col("node").contains("/!"), HINTED).otherwise(1.0)
+    weight = F.when(F.col("node").rlike("/[!~]"), HINTED).otherwise(1.0)
     return node.where(F.greatest(look, said) * weight < min_importance).groupBy("host").agg(F.collect_set("node").alias("nodes"))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from civicops.llm.common import slices
 from civicops.operators.joins import broadcast_if_small
+from civicops.session import shared_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,22 +44,30 @@ def write_archives(pages: DataFrame, out_dir: str, id_col: str = "page_id", url_
     identifier is stored and the others revisit it. A null page is stored as an empty
     one, a null address as an empty address. Each row is a capture with record names of
     its own, also where identifiers repeat or are null; metadata has the row's identifier.
-    A payload that only stands in rows with an equal twin is stored with each of them.
+    Of rows that are equal in all three columns, one is stored.
     """
+    shared_dir(pages.sparkSession)
     stamp = (date or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select(F.col(id_col).alias("id"), F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), r"[\r\n]", " ").alias("url"),
                         F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
     # Only payloads that repeat are looked up, so pages stay where they are unless these are very many.
-    # The stored one is named by its digest, so it must be a single row.
     copied = (rows.where(F.col("size") >= min_revisit_bytes).groupBy("digest", "id", "url").agg(F.count(F.lit(1)).alias("n"))
               .groupBy(F.col("digest").alias("copied"))
-              .agg(F.max(F.when(F.col("n") == 1, F.struct("id", "url"))).alias("stored"), F.sum("n").alias("n"))
-              .where("n > 1 AND stored IS NOT NULL").drop("n"))
+              .agg(F.max(F.struct("id", "url", "n")).alias("stored"), F.sum("n").alias("n")).where("n > 1").drop("n").checkpoint())
     rows = rows.join(broadcast_if_small(copied, 500_000), F.col("digest") == F.col("copied"), "left")
-    is_stored = F.col("id").eqNullSafe(F.col("stored.id")) & (F.col("url") == F.col("stored.url"))
-    rows = rows.withColumn("revisit", F.col("stored").isNotNull() & ~is_stored)
-    rows = rows.withColumn("name", F.when(F.col("stored").isNotNull() & is_stored, F.col("digest")).otherwise(F.expr("uuid()")))
+    is_stored = F.col("stored").isNotNull() & F.col("id").eqNullSafe(F.col("stored.id")) & F.col("url").eqNullSafe(F.col("stored.url"))
+    rows = rows.withColumn("is_stored", is_stored)
+    if not copied.where("stored.n > 1").isEmpty():
+        # Nothing tells equal rows apart: one is taken for all, and numbered copies of it follow.
+        repeated = F.col("is_stored") & (F.col("stored.n") > 1)
+        copies = (rows.where(repeated).dropDuplicates(["digest", "id", "url"])
+                  .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "stored.n"))))
+        rows = rows.where(F.coalesce(~repeated, F.lit(True))).unionByName(
+            copies.withColumn("is_stored", F.col("copy") == 1).drop("copy"))
+    rows = rows.withColumn("revisit", F.col("stored").isNotNull() & ~F.col("is_stored"))
+    # The stored one is named by its digest, so that the others can refer to it.
+    rows = rows.withColumn("name", F.when(F.col("is_stored"), F.col("digest")).otherwise(F.expr("uuid()")))
     revisit, page = F.col("revisit"), F.coalesce(F.col("id").cast("string"), F.lit(""))
     capture = F.concat("name", F.lit(":"), page)
     target = F.concat(F.lit("WARC-Target-URI: "), F.col("url"), F.lit("\r\n"))

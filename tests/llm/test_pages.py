@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import time
+from collections import Counter, defaultdict
 
-from civicops.llm import licenses, site_style, warc
+from pyspark.sql import functions as F
+
+from civicops.llm import jobs, licenses, site_style, warc
 
 PAGES = "page_id long, url string, html string, host string, nodes string"
 
@@ -89,6 +93,39 @@ def test_main_text(spark):
     assert site_style.main_text(pages(spark, [])).count() == 0
 
 
+def plain_template(pages, min_pages, min_importance):
+    """The nodes of low importance of one site, computed page by page."""
+    looks, texts = defaultdict(Counter), defaultdict(Counter)
+    for page in set(pages):
+        blocks, _ = site_style.page_tree(page)
+        for path, n in Counter(path for path, _, _ in blocks).items():
+            looks[path][n] += 1
+        for path, text in {(path, text) for path, text, _ in blocks}:
+            texts[path][text] += 1
+    found = set()
+    for path, seen in looks.items():
+        if (m := seen.total()) >= min_pages:
+            look = -sum(n / m * math.log(n / m, m) for n in seen.values())
+            said = sum(1 - math.log(n, m) for n in texts[path].values()) / len(texts[path])
+            if max(look, said) * (0.5 if "/!" in path or "/~" in path else 1) < min_importance:
+                found.add(path)
+    return found
+
+
+def test_the_tree_finds_menus_footers_and_adverts(spark):
+    # A made-up site: every page has its own story, and some have a longer menu or another advert.
+    site = [f"<nav><ul><li>Home<li>News{'<li>Shop' if i % 9 == 0 else ''}</ul></nav><div class='ad'>Buy {'tea' if i % 8 else 'cake'}</div>"
+            f"<div class='top'>Welcome</div><main><h1>Story {i}</h1><p>It was day {i}.{'<p>And more.' if i % 2 else ''}</main><footer>Us</footer>"
+            for i in range(40)]
+    rows = pages(spark, [(i, "http://a.example", p) for i, p in enumerate(site)])
+    found = site_style.template_nodes(rows, F.lit("a"), "html", 10, 0.2).collect()
+    nodes = set(found[0]["nodes"])
+    assert len(found) == 1 and nodes == plain_template(site, 10, 0.2)
+    assert {"/~nav/~ul/~li", "/div.top", "/!div.ad", "/~footer"} <= nodes and not any("main" in n for n in nodes)
+    for i, page in enumerate(site):
+        assert [t for p, t, _ in site_style.page_tree(page)[0] if p not in nodes][:2] == [f"Story {i}", f"It was day {i}."]
+
+
 def test_copies_of_a_page_are_no_template(spark):
     page = "<article><h1>Same</h1><p>News</article>"
     found = site_style.main_text(pages(spark, [(i, "http://a.example", page) for i in range(30)])).collect()
@@ -127,7 +164,18 @@ def test_captures_without_an_identifier_of_their_own(spark, scratch_dir):
         (str(i or ""), url or "", h) for i, url, h in rows)
     stored = {r["response"]["record_id"]: r["response"]["payload"] for r in found if r["response"]["record_type"] == "response"}
     revisits = [r["response"]["refers_to"] for r in found if r["response"]["record_type"] == "revisit"]
-    assert len(revisits) == 3 and {stored[r] for r in revisits} == {long.encode()}
+    assert sorted(stored[r] for r in revisits) == sorted([long.encode()] * 3 + [twin.encode()])
+
+
+def test_the_largest_identifier_is_stored_also_if_repeated(spark, scratch_dir):
+    long = "tea " * 400
+    rows = [(9, "http://a", long), (9, "http://a", long), (2, "http://b", long), (9, None, "short"), (9, None, "short")]
+    for row in rows:
+        spark.createDataFrame([row], "page_id long, url string, html string").write.mode("append").parquet(f"{scratch_dir}/pages.parquet")
+    found = sorted(map(tuple, jobs.page_archive(spark, scratch_dir, f"{scratch_dir}/archive").collect()), key=str)
+    digest, short = (hashlib.sha1(t.encode()).hexdigest() for t in (long, "short"))
+    assert found == sorted([(9, 1600, digest, "response", None), (9, 1600, digest, "revisit", 9), (2, 1600, digest, "revisit", 9),
+                            (9, 5, short, "response", None), (9, 5, short, "response", None)], key=str)
 
 
 def test_licenses_are_inherited(spark):
@@ -163,3 +211,49 @@ def test_common_wording_is_still_found():
         for share in (0.01, 0.3):
             found = matcher(1000, dict.fromkeys(shares, share)).best(f"x = 1\n{text}\ny = 2")
             assert found[0] == name and found[1] > 0.7
+
+
+GPL_HEADER = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation; either version {} of the License, or
+ * (at your option) any later version."""
+BSD = """Copyright (c) 2020, A. Maker
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND
+ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED."""
+THIRD = """3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+
+
+def test_close_licences_are_told_apart():
+    shares = {"the": 0.6, "under": 0.03, "license": 0.02, "version": 0.014, "apache": 0.006, "software": 0.1}
+    expected = {
+        BSD.format(""): "BSD-2-Clause", BSD.format(THIRD): "BSD-3-Clause",
+        "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007\n\nCopyright (C) 2007": "GPL-3.0",
+        "GNU Lesser General Public License, version 2.1": "LGPL-2.1", "GNU Lesser General Public License, version 3": "LGPL-3.0",
+        "This work is licensed under the GNU Affero General Public License, version 3.": "AGPL-3.0",
+        "Apache License, Version 1.1": "Apache-1.1", "Apache License, Version 2.0": "Apache-2.0", "Apache License, Version 7.5": None,
+        "CC BY-ND 4.0": "CC-BY-ND-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0", "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        GPL_HEADER.format(2): "GPL-2.0", GPL_HEADER.format(3): "GPL-3.0",
+        GPL_HEADER.format("2.1").replace("General", "Lesser General"): "LGPL-2.1",
+        "// SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: Apache-2.0\nimport os": "Apache-2.0",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0", "SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "SPDX-License-Identifier: Zlib": None, "The licensed ferry leaves at nine.": None, "": None}
+    for files in (1000, 10_000_000):
+        found = matcher(files, shares)
+        answers = {text: name if cosine >= 0.7 else None for text in expected for name, cosine in [found.best(text)]}
+        assert answers == expected
+
+
+def test_long_texts_full_of_notices_take_no_long():
+    found, text = matcher(1000, {}), GPL_HEADER.format(3) * 2000
+    began = time.process_time()
+    assert found.best(text)[0] == "GPL-3.0" and time.process_time() - began < 20
