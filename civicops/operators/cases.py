@@ -69,7 +69,11 @@ def case_join(applications: DataFrame, acceptances: DataFrame, completions: Data
     ``projid`` and hash-partitioned on it by their aggregates, so the joins reuse
     that partitioning.
     """
-    apps = latest_applications(applications)
+    return join_current(latest_applications(applications), acceptances, completions)
+
+
+def join_current(apps: DataFrame, acceptances: DataFrame, completions: DataFrame) -> DataFrame:
+    """``case_join`` of applications that are already one current record per case."""
     acc = first_acceptance(acceptances)
     done = pick_per_key(completions.where(F.col("projid").isNotNull()), "projid",
                         [F.col("transact_time")], highest=False).select(*completions.columns)

@@ -77,31 +77,31 @@ def retract_comments(comments: DataFrame, accounts: DataFrame, posts: DataFrame)
 
 
 def cascade_purge(posts: DataFrame, comments: DataFrame, interactions: DataFrame, states: Sequence[int] = (2, 3)):
-    """Remove posts in the given delete states with their comments and interactions.
+    """Take out posts in the given delete states, and mark their comments and interactions.
 
-    Returns ``(kept_posts, kept_comments, kept_interactions, manifest)``. The
-    manifest has one row per purged post with removed counts and its file keys.
+    Returns ``(kept_posts, comments, interactions)``; the last two have all rows and a boolean
+    column ``purged``, so that one pass can write kept and removed rows apart.
     """
-    purged = posts.where(F.col("is_delete").isin(*states))
-    ids = purged.select("post_id")
-    c_ids = ids.withColumnRenamed("post_id", "target_id")
-    on_posts = F.col("target_type") == "post"
-    kept_posts = posts.join(ids, "post_id", "left_anti")
-    kept_comments = comments.join(c_ids, "target_id", "left_anti")
-    post_rows = interactions.where(on_posts)
-    kept_interactions = post_rows.join(c_ids, "target_id", "left_anti").unionByName(
-        interactions.where(~on_posts | F.col("target_type").isNull()))
-    c_counts = comments.join(c_ids, "target_id", "left_semi").groupBy(F.col("target_id").alias("post_id")).agg(
-        F.count(F.lit(1)).alias("comments_removed"))
-    i_counts = post_rows.join(c_ids, "target_id", "left_semi").groupBy(F.col("target_id").alias("post_id")).agg(
-        F.count(F.lit(1)).alias("interactions_removed"))
-    manifest = (purged.select("post_id", F.coalesce(F.transform("imgs", lambda i: i.getField("key")),
-                                                    F.array().cast("array<string>")).alias("files"))
-                .join(c_counts, "post_id", "left").join(i_counts, "post_id", "left")
-                .select("post_id", F.coalesce("comments_removed", F.lit(0)).cast("long").alias("comments_removed"),
-                        F.coalesce("interactions_removed", F.lit(0)).cast("long").alias("interactions_removed"),
-                        "files"))
-    return kept_posts, kept_comments, kept_interactions, manifest
+    purged = F.coalesce(F.col("is_delete").isin(*states), F.lit(False))
+    ids = posts.where(purged).select(F.col("post_id").alias("_gone")).distinct()
+
+    def marked(rows: DataFrame, on: Column) -> DataFrame:
+        return rows.join(ids, on & (F.col("target_id") == F.col("_gone")), "left").withColumn("purged", F.col("_gone").isNotNull()).drop("_gone")
+
+    return posts.where(~purged), marked(comments, F.lit(True)), marked(interactions, F.col("target_type") == "post")
+
+
+def purge_manifest(posts: DataFrame, removed_comments: DataFrame, removed_interactions: DataFrame, states: Sequence[int] = (2, 3)) -> DataFrame:
+    """One row per purged post with its file keys and the number of comments and interactions removed with it."""
+    def counts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(F.col("target_id").alias("post_id")).agg(F.count(F.lit(1)).alias(name))
+
+    files = F.coalesce(F.transform("imgs", lambda i: i.getField("key")), F.array().cast("array<string>"))
+    return (posts.where(F.col("is_delete").isin(*states)).select("post_id", files.alias("files"))
+            .join(counts(removed_comments, "comments_removed"), "post_id", "left")
+            .join(counts(removed_interactions, "interactions_removed"), "post_id", "left")
+            .select("post_id", F.coalesce("comments_removed", F.lit(0)).cast("long").alias("comments_removed"),
+                    F.coalesce("interactions_removed", F.lit(0)).cast("long").alias("interactions_removed"), "files"))
 
 
 def expire_rows(df: DataFrame, ts: str, ttl: dt.timedelta, as_of) -> tuple[DataFrame, DataFrame]:

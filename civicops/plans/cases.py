@@ -184,8 +184,8 @@ def run_case_reports(spark: SparkSession, base: str, out_dir: str, parallel: int
 
     Reads the case tables with declared schemas, writes the joined case table
     (``out_dir/case_join``), then overwrites one table per report
-    (``out_dir/<report>``). Every report reads the written join, and the current
-    applications are checkpointed once, so neither is recomputed per report.
+    (``out_dir/<report>``). The current applications are computed and checkpointed
+    once, for the join and for the reports, and every report reads the written join.
     Reports are written by ``parallel`` concurrent jobs. Returns
     ``(report, row_count)`` counted from the written tables; a rerun replaces
     every table.
@@ -194,9 +194,9 @@ def run_case_reports(spark: SparkSession, base: str, out_dir: str, parallel: int
     shared_dir(spark)
     apply, accept, transact = _tables(spark, base)
     ratings = read_table(spark, base, "case_rating")
-    C.case_join(apply, accept, transact).write.mode("overwrite").parquet(f"{out_dir}/case_join")
-    cases = spark.read.parquet(f"{out_dir}/case_join")
     apps = C.latest_applications(apply).checkpoint()
+    C.join_current(apps, accept, transact).write.mode("overwrite").parquet(f"{out_dir}/case_join")
+    cases = spark.read.parquet(f"{out_dir}/case_join")
     return write_reports(spark, report_frames(apps, cases, ratings), out_dir, parallel)
 
 

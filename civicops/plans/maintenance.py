@@ -46,13 +46,19 @@ def comment_retract(spark: SparkSession, base: str, out_dir: str | None = None)
 
 
 def post_cascade_purge(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Write the next posts, comments and interactions, and what was removed with each purged post.
+
+    Comments and interactions are read once: the next ones lie under ``purged=false``, the removed ones under ``purged=true``.
+    """
     out = out_dir or run_dir(spark, "post_cascade_purge")
-    posts, comments, inter, manifest = M.cascade_purge(
-        _t(spark, base, "posts"), _t(spark, base, "comments"), _t(spark, base, "interactions"))
-    _save(posts, f"{out}/posts")
-    _save(comments, f"{out}/comments")
-    _save(inter, f"{out}/interactions")
-    return _save(manifest, f"{out}/manifest")
+    posts = _t(spark, base, "posts")
+    kept, comments, interactions = M.cascade_purge(posts, _t(spark, base, "comments"), _t(spark, base, "interactions"))
+    _save(kept, f"{out}/posts")
+    removed = []
+    for name, rows in (("comments", comments), ("interactions", interactions)):
+        rows.write.mode("errorifexists").partitionBy("purged").parquet(f"{out}/{name}")
+        removed.append(spark.read.schema(rows.schema).parquet(f"{out}/{name}").where("purged"))
+    return _save(M.purge_manifest(posts, *removed), f"{out}/manifest")
 
 
 def interaction_expire(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, ttl_days: int = 90,

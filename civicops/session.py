@@ -55,6 +55,12 @@ def ensure_stream_state(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+def is_remote(path: str) -> bool:
+    """Whether a path names a file system other than the machine's own."""
+    scheme = path.partition(":/")[0] if ":/" in path else "file"
+    return scheme != "file"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -62,11 +68,15 @@ def shared_dir(spark: SparkSession) -> str:
     with ``checkpoint()`` into it. When the session names no such folder, one is
     placed under the session's warehouse folder (``spark.sql.warehouse.dir``),
     which a cluster configures as shared storage, and registered as the
-    checkpoint folder.
+    checkpoint folder. On a cluster whose warehouse has a plain local path there is no
+    such folder, and this raises an error before any work is done.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local") and not is_remote(warehouse):
+            raise ValueError(f"spark.checkpoint.dir is not set and the warehouse folder {warehouse} is local to one machine: "
+                             "name a folder that the driver and all executors share in spark.checkpoint.dir")
         path = f"{warehouse}/_civicops_checkpoints"
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

@@ -72,3 +72,20 @@ def test_upsert_keeps_counters(spark):
                                              first_nonzero=("issue_time",)).collect()}
     assert out["p1"]["title"] == "newer" and out["p1"]["like"] == 5 and out["p1"]["issue_time"] == t(2026, 1, 1)
     assert out["p2"]["like"] == 0 and out["p2"]["action"] == "insert" and out["p1"]["action"] == "update"
+
+
+def test_purge_writes_every_row_once(spark, sf001, scratch_dir):
+    gone = {r["post_id"]: r for r in P.post_cascade_purge(spark, sf001, out_dir=scratch_dir).collect()}
+    assert gone and spark.read.parquet(f"{scratch_dir}/posts").where(F.col("post_id").isin(*gone)).count() == 0
+    for name, counted in (("comments", "comments_removed"), ("interactions", "interactions_removed")):
+        stored, written = spark.read.parquet(f"{sf001}/{name}.parquet"), spark.read.parquet(f"{scratch_dir}/{name}").withColumn("purged", F.col("purged").cast("boolean"))
+        assert stored.exceptAll(written.select(*stored.columns)).isEmpty() and stored.count() == written.count()
+        assert written.where("purged").count() == sum(r[counted] for r in gone.values()) > 0
+        on_posts = F.lit(True) if name == "comments" else F.col("target_type") == "post"
+        assert written.where(~F.col("purged") & on_posts & F.col("target_id").isin(*gone)).count() == 0
+
+
+def test_purge_reads_interactions_once(spark, sf001):
+    tables = [spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("posts", "comments", "interactions")]
+    plan = M.cascade_purge(*tables)[2]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2  # posts and interactions
