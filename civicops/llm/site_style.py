@@ -22,8 +22,8 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civicops.llm.common import slices
-from civicops.operators.joins import broadcast_if_small
+from civicops.llm.common import MAX_BROADCAST_KEYS, slices
+from civicops.session import shared_dir
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -279,6 +279,12 @@ def template_nodes(pages: DataFrame, host: Column, html_col: str, min_pages: int
     return node.where(F.greatest(look, said) * weight < min_importance).groupBy("host").agg(F.collect_set("node").alias("nodes"))
 
 
+def node_hash(path: str) -> int:
+    """What Spark's ``xxhash64`` gives for a path."""
+    value = xxhash.xxh64_intdigest(path, 42)
+    return value - (1 << 64) if value >> 63 else value
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_pages: int = 10,
               min_importance: float = 0.2) -> DataFrame:
     """One row per page: ``page_id, url, text, n_chars``.
@@ -290,15 +296,23 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     pages have them. Pages without an address form one host. Rows may repeat.
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]+)", 1))
-    templates = template_nodes(pages, host, html_col, min_pages, min_importance).withColumnRenamed("host", "of")
+    shared_dir(pages.sparkSession)
+    # Nodes are sent as hashes, 8 bytes each, and only as many as fit every task.
+    templates = (template_nodes(pages, host, html_col, min_pages, min_importance)
+                 .select(F.col("host").alias("of"), F.transform("nodes", lambda n: F.xxhash64(n)).alias("nodes")).checkpoint())
+    if (templates.agg(F.sum(F.size("nodes") + 8)).first()[0] or 0) <= MAX_BROADCAST_KEYS:
+        templates = F.broadcast(templates)
     rows = pages.select(F.col(id_col).alias("page_id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"), host.alias("host"))
-    rows = (rows.join(broadcast_if_small(templates, 100_000), F.col("host") == F.col("of"), "left")
+    rows = (rows.join(templates, F.col("host") == F.col("of"), "left")
             .select("page_id", "url", "html", "nodes"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            texts = ["\n".join(text for _, text in page_blocks(page or "", frozenset(nodes or ())))
-                     for page, nodes in zip(part.column(2).to_pylist(), part.column(3).to_pylist())]
+            texts = []
+            for page, nodes in zip(part.column(2).to_pylist(), part.column(3).to_pylist()):
+                (blocks, branches), hashes = page_tree(page or ""), frozenset(nodes or ())
+                template = {path for path in {b[0] for b in blocks} if node_hash(path) in hashes} if hashes else ()
+                texts.append("\n".join(text for _, text in main_blocks(blocks, branches, template)))
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
