@@ -160,7 +160,7 @@ def admit(times: list[int], latest: list[int], window: int, limit: int) -> tuple
     return taken, latest
 
 
-def _runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, int, int]]:
+def key_runs(pdf: pd.DataFrame, key: str) -> Iterator[tuple[object, int, int]]:
     """Key, start and end of each run of rows with one key."""
     keys = pdf[key]
     starts = np.flatnonzero((keys != keys.shift()).to_numpy()).tolist() if len(pdf) else []
@@ -174,7 +174,7 @@ def _last_states(starts: dict[int, list[int]], key: str, window: int, limit: int
         chunk = first = last = latest = None
         whole = True
         for pdf in batches:
-            for k, a, b in _runs(pdf, key):
+            for k, a, b in key_runs(pdf, key):
                 if chunk is None:
                     chunk, first, last = int(pdf["_chunk"].iloc[0]), k, k
                     latest = starts.get(chunk, [])
@@ -191,7 +191,7 @@ def _decisions(starts: dict[int, list[int]], key: str, window: int, limit: int):
         last, latest = None, None
         for pdf in batches:
             accepted = np.zeros(len(pdf), bool)
-            for k, a, b in _runs(pdf, key):
+            for k, a, b in key_runs(pdf, key):
                 if latest is None:
                     latest = starts.get(int(pdf["_chunk"].iloc[0]), [])
                 elif k != last:

@@ -102,7 +102,7 @@ def test_stream_rate_limit_equals_batch(spark, sf001, scratch_dir):
 
 
 def test_an_event_that_waits_is_not_written_again(spark, scratch_dir):
-    """Events are decided in time order wherever they arrive, each has an entry of its own, and old state goes."""
+    """Events are decided in time order wherever they arrive, those of one slot share an entry, and old state goes."""
     start = dt.datetime(2026, 1, 1)
     schema = "event_id long, user_id string, action string, event_time timestamp"
 
@@ -124,6 +124,24 @@ def test_an_event_that_waits_is_not_written_again(spark, scratch_dir):
     assert spark.read.format("statestore").option("stateVarName", "accepted").load(f"{scratch_dir}/out/cp").isEmpty()
 
 
+def test_events_older_than_the_delay_are_decided_without_state(spark, scratch_dir):
+    """Months of events cost few changes of state, and copies that come right after them are not decided again."""
+    made_up = spark.range(5000).selectExpr("id AS event_id", "concat('u', id % 20) AS user_id", "'like' AS action",
+                                           "TIMESTAMP '2026-01-01 00:00:00' + make_interval(0, 0, 0, 0, 0, 20 * id) AS event_time")
+    for _ in range(2):
+        made_up.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/feed")
+    ensure_stream_state(spark)
+    stream = spark.readStream.schema(made_up.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/feed")
+    decisions = I.stream_rate_limit(stream, seconds=86400, limit=3)
+    query = (decisions.writeStream.format("parquet").option("path", f"{scratch_dir}/decided").option("checkpointLocation", f"{scratch_dir}/cp")
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["stateOperators"]) < 1000
+    got = spark.read.parquet(f"{scratch_dir}/decided").unionByName(I.waiting_decisions(spark, f"{scratch_dir}/cp", seconds=86400, limit=3))
+    expect = rate_limit(likes_of(made_up), "user_id", "event_time", "event_id", seconds=86400, limit=3)
+    assert not expect.where("NOT accepted").isEmpty() and rows(got) == rows(expect)
+
+
 def line_counts(events):
     return events.groupBy("line_no", F.date_trunc("hour", "event_time").alias("window_start")).agg(F.count(F.lit(1)).alias("events"))
 
