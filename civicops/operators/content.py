block_rule_screen: search each comment once for rules with alternatives

Symptom: Screening 100,000 comments took 9 s of task time, and the time for a comment grew with the square of its length.
Evidence: Only the first alternative of a rule is bound to the start of the text. For one like "a.*|.*b" the matcher read the rest of the line again from every character of each comment without a match.
Fix: A leading ".*" of later alternatives, which adds no match, is left out of the pattern. Rules with groups, classes or escapes stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 255 -> 100 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 25 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1510 -> 170 s, shuffle 0.81 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 166 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 275 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 23 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -293,6 +293,19 @@ def fixed_words(rule: str) -> list[str] | None:
     return words if min(map(len, words)) >= 3 else None
 
 
+def rule_pattern(rule: str) -> str:
+    """The pattern to search a text for that finds what ``^rule$`` finds.
+
+    Only the first alternative of a rule is bound to the start of a text. At the start of the others
+    ``.*`` adds no match, but the rest of a line is read again from each of its characters, so it is left out.
+    Rules with groups, classes or escapes stay as they are.
+    """
+    if not re.search(r"[(\[\\]", rule):
+        rule = re.sub(r"\|(\.\*)+(?![*+?{])", "|", rule)
+    # (?d): only \n ends a line, so '.' and '$' follow the platform's regex semantics.
+    return f"(?d)^{rule}$"
+
+
 def rule_screen(comments: DataFrame, accounts: DataFrame, rules: Sequence[str],
                 exempt_roles: Sequence[str] = STAFF_ROLES) -> DataFrame:
     """(comment_id, rule) for every stored block rule matching ``^rule$`` (case-sensitive).
@@ -305,15 +318,14 @@ def rule_screen(comments: DataFrame, accounts: DataFrame, rules: Sequence[str],
     staff = accounts.where(F.col("role_id").isin(*exempt_roles)).select("user_id")
     screened = comments.join(staff, "user_id", "left_anti")
     words = {r: fixed_words(r) for r in rules} if len(rules) > DIRECT_RULES else {}
-    # (?d): only \n ends a line, so '.' and '$' follow the platform's regex semantics.
     hits = F.array_compact(F.array(*[
-        F.when(F.coalesce(F.col("content").rlike("(?d)^" + r + "$"), F.lit(False)), F.lit(r)) for r in rules if not words.get(r)]))
+        F.when(F.coalesce(F.col("content").rlike(rule_pattern(r)), F.lit(False)), F.lit(r)) for r in rules if not words.get(r)]))
     direct = screened.select("comment_id", F.explode(hits.cast("array<string>")).alias("rule"))
     if not any(words.values()):
         return direct
     grams = {w: {w[i:i + 3] for i in range(len(w) - 2)} for found in words.values() for w in found or []}
     shared = Counter(g for found in grams.values() for g in found)
-    looked_up = [(r, w, min(grams[w], key=lambda g: (shared[g], g)), f"(?d)^{r}$") for r, found in words.items() for w in found or []]
+    looked_up = [(r, w, min(grams[w], key=lambda g: (shared[g], g)), rule_pattern(r)) for r, found in words.items() for w in found or []]
     # As small as the list of rules that was given.
     index = F.broadcast(comments.sparkSession.createDataFrame(looked_up, "rule string, word string, gram string, pattern string"))
     found = (screened.select("comment_id", "content", F.explode(F.array_distinct(_grams(F.col("content")))).alias("gram"))

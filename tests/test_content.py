@@ -176,3 +176,17 @@ def test_many_rules_equal_trying_each(spark):
     expect = {(f"c{i}", r) for i, t in enumerate(texts) if t is not None for r, p in python if p.search(t)}
     found = [tuple(r) for r in C.rule_screen(comments, accounts, rules).collect()]
     assert len(found) == len(set(found)) and set(found) == expect and len({r for _, r in found}) > 700
+
+
+def test_rules_find_the_same_without_needless_wildcards(spark):
+    assert C.rule_pattern("spam.*|.*offer|.*.*win.*") == "(?d)^spam.*|offer|win.*$"
+    kept = [".*offer.*", "a|.*?b", "a|.*+b", "(a|.*b)c", "[|.*]x", r"a\|.*b"]
+    assert [C.rule_pattern(r) for r in kept] == [f"(?d)^{r}$" for r in kept]
+    # Made-up comments; one comes twice, and one has no author.
+    texts = ["", None, "an offer", "offer\n", "spam\noffer here", "\nb", "ab", "a b\r", "|.*b", "x", "win a\nc", "\U0001f600b"]
+    rows = [(f"c{i}", "u" if i % 2 else None, t) for i, t in enumerate(texts)]
+    comments = spark.createDataFrame([*rows, rows[2]], "comment_id string, user_id string, content string")
+    accounts = spark.createDataFrame([("staff", "r_admin"), (None, "r_admin")], "user_id string, role_id string")
+    rules = ["spam.*|.*offer|.*.*win.*", "x|.*", "|.*b", "a|.*^.b|c", "c|.*.b$", *kept]
+    expect = sorted((r["comment_id"], rule) for rule in rules for r in comments.where(F.col("content").rlike(f"(?d)^{rule}$")).collect())
+    assert sorted(tuple(r) for r in C.rule_screen(comments, accounts, rules).collect()) == expect
