block_rule_screen: look up the authors of matching comments only

Symptom: Once the staff list is too large to broadcast, every comment was shuffled with its text, so costs rose by more than the data did.
Evidence: The join that leaves out staff came before the rules: 100,000 comments shuffled nothing, a million (repeated rows with new keys, broadcast limit 256 KB) 141 MB.
Fix: Comments without a hit are dropped before that join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 255 -> 100 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 25 -> 2 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1510 -> 170 s, shuffle 0.81 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 166 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 275 -> 111 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 23 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -320,7 +320,8 @@ def rule_screen(comments: DataFrame, accounts: DataFrame, rules: Sequence[str],
     words = {r: fixed_words(r) for r in rules} if len(rules) > DIRECT_RULES else {}
     hits = F.array_compact(F.array(*[
         F.when(F.coalesce(F.col("content").rlike(rule_pattern(r)), F.lit(False)), F.lit(r)) for r in rules if not words.get(r)]))
-    direct = screened.select("comment_id", F.explode(hits.cast("array<string>")).alias("rule"))
+    # This filter runs before the join, so only comments with a hit are shuffled for it.
+    direct = screened.where(F.size(hits) > 0).select("comment_id", F.explode(hits.cast("array<string>")).alias("rule"))
     if not any(words.values()):
         return direct
     grams = {w: {w[i:i + 3] for i in range(len(w) - 2)} for found in words.values() for w in found or []}

@@ -190,3 +190,15 @@ def test_rules_find_the_same_without_needless_wildcards(spark):
     rules = ["spam.*|.*offer|.*.*win.*", "x|.*", "|.*b", "a|.*^.b|c", "c|.*.b$", *kept]
     expect = sorted((r["comment_id"], rule) for rule in rules for r in comments.where(F.col("content").rlike(f"(?d)^{rule}$")).collect())
     assert sorted(tuple(r) for r in C.rule_screen(comments, accounts, rules).collect()) == expect
+
+
+def test_only_comments_with_a_hit_are_checked_for_staff(spark):
+    # Made-up comments. The patterns must stand below the join, on the side of the comments.
+    comments = spark.createDataFrame([("c1", "u", "spam here"), ("c2", "staff", "spam"), ("c3", None, "spam"), ("c4", "u", None), ("c5", "u", "")],
+                                     "comment_id string, user_id string, content string")
+    accounts = spark.createDataFrame([("staff", "r_admin"), ("u", "r_user")], "user_id string, role_id string")
+    found = C.rule_screen(comments, accounts, ["spam.*", ".*here"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "RLIKE" in plan.partition("Join LeftAnti")[2]
+    assert sorted(map(tuple, found.collect())) == [("c1", ".*here"), ("c1", "spam.*"), ("c3", "spam.*")]
+    assert C.rule_screen(comments, accounts, []).count() == 0
