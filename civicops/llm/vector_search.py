op13 (embedding_neighbours): look codes up by bitmaps and sum exactly for the nearest vectors only

Symptom: The search spent four fifths of its CPU time in Python, about 3 ms for a query in a shard of 8,500 vectors.
Evidence: A profile shows two causes. The index read some 500 short lists of rows one by one for each query, and every vector within the radius was converted, multiplied and summed in double precision to find 20.
Fix: Each byte's index holds a bitmap of near codes for every value, so a query joins eight of them. Quick sums in the vectors' own precision choose the leading vectors, with a bound on their error, and only these are summed exactly.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 225 -> 198 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.03 -> 0.03 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 5117 -> 979 s, shuffle 0.49 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 610 -> 112 s, peak JVM execution memory of a task 241 -> 241 MB; with hot keys, at 0.6 GB of input CPU 229 -> 194 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -24,13 +24,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BITS = 64
 BYTES = BITS // 8
-#: All byte values, those with few bits first, and how many have up to so many bits.
-BYTE_VALUES = np.array(sorted(range(256), key=int.bit_count), np.uint8)
-WITHIN = np.cumsum(np.bincount([i.bit_count() for i in range(256)]))
+#: In how many bits each two byte values differ.
+BITS_APART = np.bitwise_count(np.bitwise_xor.outer(np.arange(256, dtype=np.uint8), np.arange(256, dtype=np.uint8)))
 #: Vectors of an index shard, and queries that meet it at a time; together they must fit into a task's memory.
 SHARD_ROWS, GROUP_QUERIES = 131_072, 65_536
 #: A smaller index is cut into shards of this size while cores are idle.
 SMALL_SHARD = 4_096
+#: Vectors that are indexed at a time; their bitmaps take 256 bytes each.
+BLOCK_ROWS = 32_768
 
 
 @dataclass
@@ -59,12 +60,18 @@ def learn_codes(sample: np.ndarray, rounds: int = 50, seed: int = 0) -> Codes:
 
 
 class ByteIndex:
-    """Codes indexed by each of their bytes."""
+    """Codes indexed by each of their bytes: bitmaps tell which codes have a value near a given one there."""
 
     def __init__(self, codes: np.ndarray):
         self.codes = np.ascontiguousarray(codes).view(np.uint64).ravel()
-        self.rows = [np.argsort(codes[:, j], kind="stable") for j in range(BYTES)]
-        self.starts = [np.concatenate(([0], np.cumsum(np.bincount(codes[:, j], minlength=256)))) for j in range(BYTES)]
+        self.columns = np.ascontiguousarray(codes.T)
+        self.bitmaps: dict[tuple[int, int], np.ndarray] = {}
+
+    def near(self, j: int, bits: int) -> np.ndarray:
+        """For each byte value the bitmap of the codes whose byte ``j`` differs from it in at most ``bits`` bits."""
+        if (j, bits) not in self.bitmaps:
+            self.bitmaps[j, bits] = np.stack([np.packbits(near.take(self.columns[j])) for near in BITS_APART <= bits])
+        return self.bitmaps[j, bits]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """The rows of all codes that differ from ``code`` in at most ``radius`` bits.
@@ -72,14 +79,12 @@ class ByteIndex:
         Were the first ``radius % 8 + 1`` bytes all further than ``radius // 8`` and the others
         at least that far, the bits would add up to more than ``radius``.
         """
-        seen = np.zeros(len(self.codes), bool)
+        seen = np.zeros(-(-len(self.codes) // 8), np.uint8)
         for j in range(BYTES):
-            near = radius // BYTES - (j > radius % BYTES)
-            if near >= 0:
-                starts, rows = self.starts[j], self.rows[j]
-                for value in (BYTE_VALUES[:WITHIN[min(near, 8)]] ^ code[j]).tolist():
-                    seen[rows[starts[value]:starts[value + 1]]] = True
-        rows = np.flatnonzero(seen)
+            bits = radius // BYTES - (j > radius % BYTES)
+            if bits >= 0:
+                seen |= self.near(j, bits)[code[j]]
+        rows = np.flatnonzero(np.unpackbits(seen, count=len(self.codes)))
         return rows[np.bitwise_count(self.codes[rows] ^ code.view(np.uint64)[0]) <= radius]
 
 
@@ -89,16 +94,38 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(column), -1)
 
 
-def nearest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and inner products of the ``top`` nearest vectors, equal ones by ascending ``ids``."""
+def longest(vectors: np.ndarray) -> float:
+    """The length of the longest vector."""
+    return float(np.sqrt(np.einsum("ij,ij->i", vectors, vectors, dtype=np.result_type(vectors, np.float32)).max(initial=0)))
+
+
+def leading(vectors: np.ndarray, query: np.ndarray, top: int, length: float) -> np.ndarray:
+    """Rows among which are the ``top`` nearest vectors and all as near as these, by quick sums in the vectors' own precision.
+
+    ``length`` is the most that a vector has. It bounds how far such a sum can be off.
+    """
+    if len(vectors) <= top:
+        return np.arange(len(vectors))
+    kind = np.result_type(vectors, np.float32)
+    score = vectors @ query.astype(kind)
+    slack = 4 * len(query) * (np.finfo(kind).eps * length * np.linalg.norm(query) + np.finfo(kind).tiny)
+    return np.flatnonzero(~(score < np.partition(score, len(score) - top)[len(score) - top] - slack))
+
+
+def nearest(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, top: int, length: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and inner products of the ``top`` nearest vectors, equal ones by ascending ``ids``; for ``length`` see ``leading``."""
+    rows = leading(vectors, query, top, length)
     # Summed row by row, so that equal vectors have equal scores wherever they stand.
-    score = (vectors * query).sum(axis=1)
-    if len(score) > top:
-        rows = np.flatnonzero(score >= np.partition(score, len(score) - top)[len(score) - top])
-    else:
-        rows = np.arange(len(score))
-    rows = rows[np.lexsort((ids[rows], -score[rows]))[:top]]
-    return rows, score[rows]
+    score = (vectors[rows] * query).sum(axis=1)
+    order = np.lexsort((ids[rows], -score))[:top]
+    return rows[order], score[order]
+
+
+def _best(ids: np.ndarray, score: np.ndarray, more_ids: np.ndarray, more_score: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``top`` highest of two lists of scores, with their ``ids``."""
+    ids, score = np.concatenate((ids, more_ids)), np.concatenate((score, more_score))
+    order = np.lexsort((ids, -score))[:top]
+    return ids[order], score[order]
 
 
 FOUND = "query long, vec_id long, score double"
@@ -116,14 +143,17 @@ def _prober(radius: int, top: int):
         if not index.num_rows or not queries.num_rows:
             return _found([], [])
         codes = lambda t: np.frombuffer(b"".join(t["code"].to_pylist()), np.uint8).reshape(-1, BYTES)
-        table, own, ids = ByteIndex(codes(index)), index["row"].to_numpy(), index["vec_id"].to_numpy()
+        index_codes, own, ids = codes(index), index["row"].to_numpy(), index["vec_id"].to_numpy()
         floats = index["vector"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
-        numbers, parts = queries["row"].to_pylist(), []
-        for number, code, query in zip(numbers, codes(queries), matrix(queries["vector"])):
-            rows = table.within(code, radius)
-            rows = rows[own[rows] != number]
-            best, score = nearest(floats[rows].astype(float), ids[rows], query, top)
-            parts.append((ids[rows[best]], score))
+        numbers, query_codes, vectors = queries["row"].to_pylist(), codes(queries), matrix(queries["vector"])
+        length, parts = longest(floats), [(ids[:0], np.empty(0))] * len(numbers)
+        for start in range(0, len(own), BLOCK_ROWS):
+            table = ByteIndex(index_codes[start:start + BLOCK_ROWS])
+            for i, number in enumerate(numbers):
+                rows = start + table.within(query_codes[i], radius)
+                rows = rows[own[rows] != number]
+                best, score = nearest(floats.take(rows, axis=0), ids[rows], vectors[i], top, length)
+                parts[i] = _best(*parts[i], ids[rows[best]], score, top) if start else (ids[rows[best]], score)
         return _found(numbers, parts)
     return run
 
@@ -163,11 +193,11 @@ def _exact(vectors: DataFrame, chosen: pa.Table, codes: Codes, top: int) -> Data
         for batch in batches:
             own, floats = batch["row"].to_numpy(), matrix(batch["vector"])
             bits = codes.encode(floats).view(np.uint64).ravel()
-            parts = []
+            length, parts = longest(floats), []
             for number, query, code in zip(numbers, queries, query_codes):
-                rows = np.flatnonzero(own != number)
-                best, score = nearest(floats[rows], own[rows], query, top)
-                parts.append((np.bitwise_count(bits[rows[best]] ^ code).astype(np.int64), score))
+                best, score = nearest(floats, own, query, top + 1, length)
+                others = np.flatnonzero(own[best] != number)[:top]
+                parts.append((np.bitwise_count(bits[best[others]] ^ code).astype(np.int64), score[others]))
             yield from _found(numbers.tolist(), parts).to_batches()
 
     return _ranked(vectors.select("row", "vector").mapInArrow(run, FOUND), top)

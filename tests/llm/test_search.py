@@ -8,6 +8,8 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -167,6 +169,39 @@ def test_byte_index_finds_every_code_within_a_radius():
             assert index.within(code, radius).tolist() == np.flatnonzero(bits <= radius).tolist()
 
 
+def test_quick_sums_lose_no_near_vector():
+    rng = np.random.default_rng(4)
+    for kind, scale in ((np.float32, 1), (np.float32, 1e-20), (np.float32, 1e25), (np.float64, 1e-9), (np.int32, 40_000)):
+        vectors = (scale * rng.normal(size=(3000, 24))).astype(kind)
+        vectors[500:560] = vectors[500]  # equal vectors, so ties
+        ids, query = rng.permutation(3000), vectors[500].astype(float)
+        with np.errstate(all="ignore"):
+            rows, score = vector_search.nearest(vectors, ids, query, 20, vector_search.longest(vectors))
+        exact = (vectors.astype(float) * query).sum(axis=1)
+        expected = np.lexsort((ids, -exact))[:20]
+        assert rows.tolist() == expected.tolist() and score.tolist() == exact[expected].tolist()
+    assert len(vector_search.leading(vectors, rng.normal(size=24), 20, vector_search.longest(vectors))) < 40
+
+
+def test_an_index_in_blocks_finds_the_same(monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(700, 16)).astype(np.float32)
+    vectors[90:300] = vectors[90]
+    codes = vector_search.learn_codes(vectors.astype(float)).encode(vectors)
+    index = pa.table({"row": np.arange(700), "vec_id": np.arange(700) // 2, "vector": list(vectors), "code": [c.tobytes() for c in codes]})
+    queries = index.take([0, 90, 91, 699])
+    whole = vector_search._prober(5, 20)(index, queries)
+    monkeypatch.setattr(vector_search, "BLOCK_ROWS", 64)
+    assert vector_search._prober(5, 20)(index, queries).equals(whole)
+    assert vector_search._prober(5, 20)(index.slice(0, 0), queries).num_rows == 0
+    for query, number in ((0, 0), (1, 90)):
+        near = np.flatnonzero((np.unpackbits(codes ^ codes[number], axis=1).sum(axis=1) <= 5) & (np.arange(700) != number))
+        score = (vectors[near].astype(float) * vectors[number]).sum(axis=1)
+        best = np.lexsort((near // 2, -score))[:20]
+        found = whole.filter(pc.field("query") == number)
+        assert found["vec_id"].to_pylist() == (near[best] // 2).tolist() and found["score"].to_pylist() == score[best].tolist()
+
+
 def test_nearest_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SMALL_SHARD", 500)
     monkeypatch.setattr(vector_search, "GROUP_QUERIES", 40)
