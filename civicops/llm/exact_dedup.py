op3 (document_copies): normalise whole texts once, where they are compared

Symptom: Finding exact copies took 283 CPU seconds a GB, nearly all of it to even out white space.
Evidence: Each text went through the pattern four times or more: to count very common texts (there twice, as the join added a filter on the hash), to sample the ranges, to deal the rows out and to compare them.
Fix: Rows are dealt out by a hash of their text's first 256 characters. Whole texts are hashed before that only if many others begin alike. The hash is declared never null, so that no such filter is added.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 406 -> 284 s, shuffle 0.72 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 2.42 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2368 -> 1301 s, shuffle 7.23 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 24.16 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 0.6 GB of input CPU 217 -> 221 s, shuffle 0.23 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.71 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 #: Runs of white space that are not already a single space.
 UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
-#: Leading characters that splitters compare; equal starts are told apart by a hash.
+#: Leading characters that splitters compare; equal ones are told apart by a hash of the beginning.
 SPLITTER_CHARS = 64
+#: Characters in the beginning of a text.
+BEGINNING_CHARS = 256
 
 
 def normalised(text: Column) -> Column:
@@ -21,30 +23,49 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), UNEVEN_SPACE, " ")
 
 
+def _with_head(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``row, id, text``, the ``beginning`` of the normalised text and its hash ``head``.
+
+    Only if white space fills much of a text's start, more than that is normalised.
+    """
+    return (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .withColumn("first", normalised(F.substring("text", 1, 2 * BEGINNING_CHARS)))
+            .withColumn("beginning", F.substring(F.when(F.length("first") >= BEGINNING_CHARS, F.col("first"))
+                                                 .otherwise(normalised(F.col("text"))), 1, BEGINNING_CHARS))
+            .withColumn("head", F.xxhash64("beginning")).drop("first"))
+
+
 def _content_sorted(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Every row as ``row``, with its place among the rows of equal text.
 
+    Rows are dealt to ranges by the beginnings of their texts, so that whole texts are
+    normalised only once, where they are compared. Beginnings that many texts share
+    are counted first (one small row per beginning and task); such texts are told apart
+    by their SHA-256.
+
     Copies of one text would all meet in one range. Texts with more copies than
-    half a partition's share are counted first (one small row per text and
-    task), and their copies are spread over several ranges.
+    half a partition's share are counted too, and their copies are spread over several ranges.
     """
-    text = normalised(F.col(text_col))
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # At most 2 * parts texts can each hold over 1 / (2 * parts) of the rows, so the list fits a broadcast.
+    # At most 2 * parts texts can each hold over 1 / (2 * parts) of the rows, and 16 * parts beginnings
+    # over an eighth of that, so both lists fit a broadcast.
     share = max(docs.count() // (2 * parts), 1)
-    common = (docs.groupBy(F.sha2(text, 256).alias("common_sha"))
-              .agg(F.count(F.lit(1)).alias("common_size"), F.min(id_col).alias("common_id"))
+    texts = _with_head(docs, id_col, text_col)
+    shared = F.broadcast(texts.groupBy("head").agg(F.count(F.lit(1)).alias("sharing")).where(F.col("sharing") > share // 8))
+    # Never null, and said so: else the join below adds a filter that hashes every text as soon as it is read.
+    sha = F.coalesce(F.sha2(normalised(F.col("text")), 256), F.lit(""))
+    common = (texts.join(shared, "head").groupBy(sha.alias("common_sha"))
+              .agg(F.count(F.lit(1)).alias("common_size"), F.min("id").alias("common_id"))
               .where(F.col("common_size") > share))
-    rows = (docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-            .withColumn("norm", normalised(F.col("text"))).withColumn("sha", F.sha2("norm", 256))
-            .join(F.broadcast(common), F.col("sha") == F.col("common_sha"), "left")
+    rows = (texts.join(shared, "head", "left").withColumn("shared_sha", F.when(F.col("sharing").isNotNull(), sha))
+            .join(F.broadcast(common), F.col("shared_sha") == F.col("common_sha"), "left")
             .withColumn("spread", F.when(F.col("common_size").isNotNull(),
                                          F.pmod(F.xxhash64("id"), F.ceil(F.col("common_size") / share))).otherwise(0))
-            .select("row", "id", "sha", "common_size", "common_id", F.substring("norm", 1, SPLITTER_CHARS).alias("start"),
-                    F.xxhash64("norm").alias("tie"), "spread"))
+            .select("row", "id", "common_size", "common_id", F.substring("beginning", 1, SPLITTER_CHARS).alias("start"),
+                    F.when(F.col("sharing").isNull(), F.col("head")).otherwise(F.xxhash64("shared_sha")).alias("tie"), "spread"))
     # The range partitioning also serves the window, which sorts each range and compares neighbours.
     ranged = (rows.repartitionByRange("start", "tie", "spread")
-              .withColumn("norm", normalised(F.col("row").getField(text_col))))
+              .withColumn("norm", normalised(F.col("row").getField(text_col))).withColumn("sha", F.sha2("norm", 256)))
     equal = Window.partitionBy("start", "tie", "spread", "norm").orderBy(F.col("id").asc_nulls_last())
     whole = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (ranged.withColumn("place", F.row_number().over(equal))

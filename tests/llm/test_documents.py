@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 import zlib
@@ -323,6 +324,28 @@ def test_exact_duplicates_plan_is_native(spark):
     assert "rangepartitioning" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
+def test_texts_are_dealt_out_by_their_beginnings(spark):
+    plan = exact_dedup.exact_duplicates(table(spark, ODD))._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"regexp_replace\(coalesce\(substring\(text#\d+, 1, 512\)", plan)
+    assert not re.search(r"Filter.*sha2", plan)  # would hash every text
+
+
+def test_exact_duplicates_with_equal_beginnings(spark):
+    # Made-up texts: some begin alike and end otherwise, others begin with much white space or hold only that.
+    header, wide = prose(7, 80), " \n" * 700
+    bodies = [f"{header} {i}" for i in range(90)] + [wide + header, "\t" + header, header, header.replace(" ", "  "), wide, " ", wide + "a", " a",
+                                                     header[:256], header[:256] + " ", header[:255] + wide, header[:255] + " ", header[:255] + " b"]
+    texts = list(enumerate(bodies + bodies[:40:3] + [bodies[5]] * 200))
+    found = exact_dedup.exact_duplicates(table(spark, texts)).collect()
+    groups = defaultdict(list)
+    for i, t in texts:
+        groups[normal(t)].append(i)
+    expected = {i: (min(g), len(g), i == min(g)) for g in groups.values() for i in g}
+    assert len(found) == len(texts)
+    assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in found} == expected
+    assert all(r["text_sha256"] == hashlib.sha256(normal(texts[r["doc_id"]][1]).encode()).hexdigest() for r in found)
+
+
 def test_toxicity_agrees_with_held_out_labels(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     grades = toxicity.severity_grades(spark.read.parquet(f"{data_root}/sf0.1/labels.parquet"))
